@@ -1,0 +1,228 @@
+"""Reference SQL for the jobs, in DuckDB's dialect, over the project's tables
+registered as views under their own names.
+
+Each constant states what a job returns in plain SQL, independently of the
+Spark plan, and the test suite compares the two. Building blocks are shared
+as common table expressions.
+"""
+
+# Both deliveries appended, eight export columns.
+ACTIVITY_CTE = """
+activity AS (
+    SELECT timestamp, user_id, age_gender, application, time_spent, times_opened,
+           notifications_received, times_opened_after_notification
+    FROM activity_batch1
+    UNION ALL
+    SELECT timestamp, user_id, age_gender, application, time_spent, times_opened,
+           notifications_received, times_opened_after_notification
+    FROM activity_batch2
+)"""
+
+SPLIT_CTE = ACTIVITY_CTE + """,
+split AS (
+    SELECT timestamp, user_id, application, time_spent, times_opened,
+           notifications_received, times_opened_after_notification,
+           TRY_CAST(NULLIF(regexp_extract(string_split(age_gender, '-')[1],
+                    '^\\s*\\+?([0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS INTEGER) AS age,
+           string_split(age_gender, '-')[2] AS gender
+    FROM activity
+)"""
+
+CLEANED_CTE = SPLIT_CTE + """,
+cleaned AS (
+    SELECT timestamp, user_id, application, time_spent, times_opened,
+           notifications_received, times_opened_after_notification, age,
+           CASE gender WHEN 'm' THEN 'M' WHEN 'H' THEN 'M' WHEN 'f' THEN 'F'
+                ELSE gender END AS gender
+    FROM split
+)"""
+
+HOURLY_CTE = CLEANED_CTE + """,
+hourly AS (
+    SELECT timestamp, gender, age, application,
+           avg(time_spent) AS mean_time_spent,
+           avg(times_opened) AS mean_times_opened,
+           avg(notifications_received) AS mean_notifications_received,
+           avg(times_opened_after_notification) AS mean_times_opened_after_notifications
+    FROM cleaned
+    GROUP BY timestamp, gender, age, application
+)"""
+
+ENRICHED_CTE = HOURLY_CTE + """,
+joined AS (
+    SELECT h.application, h.timestamp, h.gender, h.age, h.mean_time_spent,
+           h.mean_times_opened, h.mean_notifications_received,
+           h.mean_times_opened_after_notifications, c.category
+    FROM hourly h LEFT JOIN app_categories c ON h.application = c.application
+),
+enriched AS (
+    SELECT CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, *
+    FROM joined
+)"""
+
+BAND_SQL = """CASE WHEN {a} <= 14 THEN 'moins de 15 ans' WHEN {a} <= 25 THEN '15-25 ans'
+     WHEN {a} <= 35 THEN '26-35 ans' WHEN {a} <= 45 THEN '35-45 ans'
+     WHEN {a} > 45 THEN 'plus de 45 ans' END"""
+
+COMPARISONS_CTE = ENRICHED_CTE + """,
+by_age AS (
+    SELECT day AS timestamp, 0 AS dim, age AS exact_age,
+           """ + BAND_SQL.format(a="age") + """ AS variable,
+           avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, age
+),
+by_gender AS (
+    SELECT day AS timestamp, 1 AS dim, CAST(NULL AS INTEGER) AS exact_age,
+           gender AS variable, avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, gender
+),
+by_category AS (
+    SELECT day AS timestamp, 2 AS dim, CAST(NULL AS INTEGER) AS exact_age,
+           category AS variable, avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, category
+),
+comparisons AS (
+    SELECT timestamp, dim, exact_age,
+           CASE WHEN variable IS NOT NULL THEN
+                CASE dim WHEN 0 THEN 'age' WHEN 1 THEN 'gender' ELSE 'category' END
+           END AS criterion,
+           variable, value
+    FROM (SELECT * FROM by_age UNION ALL SELECT * FROM by_gender
+          UNION ALL SELECT * FROM by_category)
+)"""
+
+INDEXED_CTE = COMPARISONS_CTE + """,
+indexed AS (
+    SELECT *, lag(value) OVER (
+        PARTITION BY criterion, variable
+        ORDER BY timestamp NULLS FIRST, dim, exact_age NULLS FIRST) AS index
+    FROM comparisons
+)"""
+
+TRENDS_CTE = INDEXED_CTE + """,
+trends AS (
+    SELECT *, avg(index) OVER (
+        ORDER BY timestamp NULLS FIRST, criterion NULLS FIRST, variable NULLS FIRST,
+                 dim, exact_age NULLS FIRST
+        ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg
+    FROM indexed
+)"""
+
+USAGE_TRENDS = "WITH " + TRENDS_CTE + """
+SELECT timestamp, criterion, variable, value, index, moving_avg FROM trends"""
+
+SERIES_SMOOTHED_TRENDS = "WITH " + INDEXED_CTE + """
+SELECT timestamp, criterion, variable, value, index,
+       avg(index) OVER (
+           PARTITION BY criterion, variable
+           ORDER BY timestamp NULLS FIRST, dim, exact_age NULLS FIRST
+           ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM indexed"""
+
+BAND_GRAIN_TRENDS = "WITH " + ENRICHED_CTE + """,
+by_band AS (
+    SELECT day AS timestamp, 0 AS dim, """ + BAND_SQL.format(a="age") + """ AS variable,
+           avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, 3
+),
+by_gender AS (
+    SELECT day AS timestamp, 1 AS dim, gender AS variable, avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, gender
+),
+by_category AS (
+    SELECT day AS timestamp, 2 AS dim, category AS variable, avg(mean_time_spent) AS value
+    FROM enriched GROUP BY day, category
+),
+comparisons AS (
+    SELECT timestamp, dim,
+           CASE WHEN variable IS NOT NULL THEN
+                CASE dim WHEN 0 THEN 'age' WHEN 1 THEN 'gender' ELSE 'category' END
+           END AS criterion,
+           variable, value
+    FROM (SELECT * FROM by_band UNION ALL SELECT * FROM by_gender
+          UNION ALL SELECT * FROM by_category)
+),
+indexed AS (
+    SELECT *, lag(value) OVER (PARTITION BY criterion, variable
+                               ORDER BY timestamp NULLS FIRST, dim) AS index
+    FROM comparisons
+)
+SELECT timestamp, criterion, variable, value, index,
+       avg(index) OVER (
+           ORDER BY timestamp NULLS FIRST, criterion NULLS FIRST, variable NULLS FIRST, dim
+           ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM indexed"""
+
+UNION_SHARDS = "WITH " + ACTIVITY_CTE + "\nSELECT * FROM activity"
+
+SPLIT_AGE_GENDER = "WITH " + SPLIT_CTE + "\nSELECT * FROM split"
+
+CLEAN_ACTIVITY = "WITH " + CLEANED_CTE + "\nSELECT * FROM cleaned"
+
+LOCAL_DAY = "WITH " + ACTIVITY_CTE + """
+SELECT DISTINCT timestamp, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day
+FROM activity"""
+
+AGE_BAND = "WITH " + CLEANED_CTE + """
+SELECT DISTINCT age, """ + BAND_SQL.format(a="age") + """ AS band FROM cleaned"""
+
+HOURLY_MEANS = "WITH " + HOURLY_CTE + "\nSELECT * FROM hourly"
+
+JOIN_CATEGORIES = "WITH " + ENRICHED_CTE + "\nSELECT * FROM joined"
+
+COMPARE_BY_AGE = "WITH " + COMPARISONS_CTE + """
+SELECT timestamp, criterion, variable, value FROM comparisons WHERE dim = 0"""
+
+COMPARE_BY_GENDER = "WITH " + COMPARISONS_CTE + """
+SELECT timestamp, criterion, variable, value FROM comparisons WHERE dim = 1"""
+
+COMPARE_BY_CATEGORY = "WITH " + COMPARISONS_CTE + """
+SELECT timestamp, criterion, variable, value FROM comparisons WHERE dim = 2"""
+
+COMPARE_BY_GENDER_NEW_YORK = "WITH " + HOURLY_CTE + """,
+joined AS (
+    SELECT h.*, c.category
+    FROM hourly h LEFT JOIN app_categories c ON h.application = c.application
+)
+SELECT CAST(timezone('America/New_York', timestamp) AS DATE) AS timestamp,
+       CASE WHEN gender IS NOT NULL THEN 'gender' END AS criterion,
+       gender AS variable, avg(mean_time_spent) AS value
+FROM joined GROUP BY 1, gender"""
+
+COMBINE_COMPARISONS = "WITH " + COMPARISONS_CTE + """
+SELECT timestamp, criterion, variable, value FROM comparisons"""
+
+COMPARISONS_WITH_DIMENSION = "WITH " + COMPARISONS_CTE + """
+SELECT timestamp,
+       CASE dim WHEN 0 THEN 'age' WHEN 1 THEN 'gender' ELSE 'category' END AS dimension,
+       exact_age, criterion, variable, value
+FROM comparisons"""
+
+LAG_INDEX = "WITH " + INDEXED_CTE + """
+SELECT timestamp, criterion, variable, value, index FROM indexed"""
+
+AGE_BAND_COUNTS = "WITH " + TRENDS_CTE + """
+SELECT variable, count(variable) AS count FROM trends
+WHERE criterion = 'age' AND variable IS NOT NULL GROUP BY variable"""
+
+AGE_ROWS = "WITH " + TRENDS_CTE + """
+SELECT timestamp, criterion, variable, value, index, moving_avg FROM trends
+WHERE criterion = 'age'"""
+
+GENDER_M_TREND = "WITH " + TRENDS_CTE + """
+SELECT timestamp, index, moving_avg FROM trends
+WHERE criterion = 'gender' AND variable = 'M'"""
+
+LATEST_TWENTY = "WITH " + TRENDS_CTE + """
+SELECT timestamp, criterion, variable, value, index, moving_avg FROM trends
+ORDER BY timestamp DESC NULLS LAST, criterion DESC NULLS LAST, variable DESC NULLS LAST,
+         dim DESC, exact_age DESC NULLS LAST
+LIMIT 20"""
+
+USAGE_REPORT = "WITH " + TRENDS_CTE + """
+SELECT 'age_counts' AS chart, variable AS label, count(*) AS n, CAST(NULL AS DATE) AS day,
+       CAST(NULL AS DOUBLE) AS index, CAST(NULL AS DOUBLE) AS moving_avg
+FROM trends WHERE criterion = 'age' AND variable IS NOT NULL GROUP BY variable
+UNION ALL
+SELECT 'trend', 'M', CAST(NULL AS BIGINT), timestamp, index, moving_avg
+FROM trends WHERE criterion = 'gender' AND variable = 'M'"""
