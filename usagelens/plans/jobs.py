@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.demographics import age_band as age_band_expr
 from usagelens.functions.timezones import PARIS, day_column
-from usagelens.operators import prepare, reports, segments, series
-from usagelens.plans import trends
+from usagelens.operators import activity as activity_ops
+from usagelens.operators import analysis, prepare, quality, reports, segments, series
+from usagelens.plans import ingest, merge, trends
 from usagelens.schemas import RESULT_COLUMNS
-from usagelens.sources import storage
-from usagelens.sources.tables import read_activity, read_categories
+from usagelens.sources import csv as csv_io
+from usagelens.sources import csv_lines, storage
+from usagelens.sources.tables import (
+    BATCH_TABLES,
+    read_activity,
+    read_categories,
+    read_csv_lines,
+    read_deliveries,
+)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +183,185 @@ def series_trend(spark: SparkSession, data_dir: str, criterion: str = "gender",
 
 def sorted_and_latest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return reports.latest_rows(_trends(spark, data_dir, keep_order_columns=True), n)
+
+
+# Lookup and delivery audits
+
+
+def scan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup by its fixed two-column schema, unchanged (repeats kept)."""
+    return read_categories(spark, data_dir)
+
+
+def duplicate_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_category_keys(read_categories(spark, data_dir))
+
+
+def unmatched_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    activity = _activity(spark, data_dir)
+    hourly = prepare.hourly_means(prepare.clean_activity(activity))
+    return quality.unmatched_applications(activity, hourly, read_categories(spark, data_dir))
+
+
+def gender_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.gender_code_audit(_activity(spark, data_dir))
+
+
+def malformed_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.malformed_age_gender(_activity(spark, data_dir))
+
+
+def activity_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_counts(read_deliveries(spark, data_dir))
+
+
+def measure_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [quality.measure_rule_counts(read_activity(spark, data_dir, t, delivered=True), t)
+             for t in BATCH_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(read_deliveries(spark, data_dir))
+
+
+def application_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.application_name_variants(_activity(spark, data_dir))
+
+
+def quarantine_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits both deliveries into a clean table and a quarantine table (with
+    the first failed rule) and returns the stored clean rows."""
+    checked = quality.with_validation(read_deliveries(spark, data_dir).drop("table_name"))
+    target = storage.work_path(spark, "quarantine_activity")
+    storage.publish(checked.where(F.col("reason").isNull()).drop("reason"), f"{target}/clean")
+    storage.publish(checked.where(F.col("reason").isNotNull()), f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/clean")
+
+
+# Deliveries: de-duplication and merges
+
+
+def dedup_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.dedup_rows(read_deliveries(spark, data_dir))
+
+
+def cross_batch_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.cross_batch_redeliveries(read_deliveries(spark, data_dir))
+
+
+def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the first delivery as the activity table, merges the second into
+    it in place (twice, the second merge leaving it unchanged) and returns it."""
+    table = storage.work_path(spark, "activity_upsert")
+    first = read_activity(spark, data_dir, "activity_batch1", delivered=True)
+    second = read_activity(spark, data_dir, "activity_batch2", delivered=True)
+    merge.store_table(first, table)
+    merge.merge_into(spark, table, second, batch_id="activity_batch2")
+    merge.merge_into(spark, table, second, batch_id="activity_batch2")
+    return merge.read_table(spark, table)
+
+
+# Usage by user and application
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.daily_active_users(_activity(spark, data_dir))
+
+
+def top_applications_daily(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return activity_ops.top_applications(_activity(spark, data_dir), k)
+
+
+def notification_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.notification_open_rate(_activity(spark, data_dir))
+
+
+def user_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.user_daily_usage(_activity(spark, data_dir))
+
+
+def user_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_ops.activity_streaks(_activity(spark, data_dir))
+
+
+# Segment analyses
+
+
+def daily_means_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.daily_means_all_measures(_enriched(spark, data_dir))
+
+
+def weekly_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.weekly_segment_means(_enriched(spark, data_dir))
+
+
+def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.hour_of_day_profile(join_categories(spark, data_dir))
+
+
+def category_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.category_by_band(_enriched(spark, data_dir))
+
+
+# Series analyses
+
+
+def _band_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    comparisons = segments.compare_segments(_enriched(spark, data_dir), age_grain="band")
+    return analysis.band_grain_series(comparisons)
+
+
+def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.series_summary(_trends(spark, data_dir))
+
+
+def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.day_over_day_change(_trends(spark, data_dir))
+
+
+def lag_index_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.lag_calendar(_band_series(spark, data_dir))
+
+
+def usage_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    return analysis.usage_anomalies(_band_series(spark, data_dir), threshold)
+
+
+def exponential_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.3) -> DataFrame:
+    return analysis.exponential_smoothing(_band_series(spark, data_dir), alpha)
+
+
+def forecast_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.forecast_segment_trend(_band_series(spark, data_dir))
+
+
+# CSV exports
+
+
+def scan_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines read leniently: every data line kept, bad cells NULL."""
+    return csv_lines.parse_lenient(read_csv_lines(spark, data_dir))
+
+
+def ingest_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the export lines into a typed activity table, quarantining bad
+    lines with a reason and recording line counts; returns the stored good rows."""
+    target = storage.work_path(spark, "ingest_activity_csv")
+    ingest.ingest_lines(read_csv_lines(spark, data_dir), target)
+    return spark.read.parquet(f"{target}/activity")
+
+
+def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports written back as CSV files and read with inferred types."""
+    files = storage.work_path(spark, "scan_csv_inferred")
+    ingest.write_export_files(read_csv_lines(spark, data_dir), files)
+    return csv_io.read_csv_inferred(spark, files, recursiveFileLookup="true")
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the appended activity as CSV with a header and reads it back
+    with the fixed schema."""
+    target = storage.work_path(spark, "sink_csv")
+    csv_io.write_activity_csv(_activity(spark, data_dir), target)
+    return csv_io.read_round_trip_csv(spark, target)

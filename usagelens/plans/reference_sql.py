@@ -226,3 +226,294 @@ FROM trends WHERE criterion = 'age' AND variable IS NOT NULL GROUP BY variable
 UNION ALL
 SELECT 'trend', 'M', CAST(NULL AS BIGINT), timestamp, index, moving_avg
 FROM trends WHERE criterion = 'gender' AND variable = 'M'"""
+
+DELIVERED = """
+delivered AS (
+    SELECT 'activity_batch1' AS table_name, * FROM activity_batch1
+    UNION ALL
+    SELECT 'activity_batch2' AS table_name, * FROM activity_batch2
+)"""
+
+DELIVERED_COLUMN_NAMES = (
+    "timestamp", "user_id", "age_gender", "application", "time_spent", "times_opened",
+    "notifications_received", "times_opened_after_notification", "received_at",
+)
+
+WELL_FORMED = "coalesce(regexp_full_match(age_gender, '[0-9]{1,3}-[MFHmfh]'), false)"
+
+SCAN_CATEGORIES = "SELECT application, category FROM app_categories"
+
+DUPLICATE_CATEGORY_KEYS = """
+SELECT application, count(*) AS listings, count(DISTINCT category) AS categories
+FROM app_categories GROUP BY application HAVING count(*) > 1"""
+
+UNMATCHED_APPLICATIONS = "WITH " + HOURLY_CTE + """,
+row_counts AS (SELECT application, count(*) AS rows FROM activity GROUP BY application),
+hourly_counts AS (SELECT application, count(*) AS hourly_rows FROM hourly GROUP BY application)
+SELECT r.application, r.rows, coalesce(h.hourly_rows, 0) AS hourly_rows
+FROM row_counts r LEFT JOIN hourly_counts h
+     ON r.application IS NOT DISTINCT FROM h.application
+WHERE r.application IS NULL
+   OR r.application NOT IN (SELECT application FROM app_categories)"""
+
+GENDER_CODE_AUDIT = "WITH " + SPLIT_CTE + """
+SELECT gender AS raw_gender,
+       CASE gender WHEN 'm' THEN 'M' WHEN 'H' THEN 'M' WHEN 'f' THEN 'F' ELSE gender END
+           AS gender,
+       count(*) AS rows
+FROM split GROUP BY gender"""
+
+MALFORMED_AGE_GENDER = "WITH " + ACTIVITY_CTE + """
+SELECT age_gender, count(*) AS rows,
+       TRY_CAST(NULLIF(regexp_extract(string_split(age_gender, '-')[1],
+                '^\\s*\\+?([0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS INTEGER) AS age,
+       CASE string_split(age_gender, '-')[2] WHEN 'm' THEN 'M' WHEN 'H' THEN 'M'
+            WHEN 'f' THEN 'F' ELSE string_split(age_gender, '-')[2] END AS gender
+FROM activity WHERE NOT """ + WELL_FORMED + """
+GROUP BY age_gender"""
+
+ACTIVITY_QUALITY_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) - count({c}) AS nulls FROM {t}"
+    for t in ("activity_batch1", "activity_batch2") for c in DELIVERED_COLUMN_NAMES)
+
+RULE_CONDITIONS = (
+    ("time_spent_negative", "time_spent < 0"),
+    ("time_spent_over_hour", "time_spent > 3600"),
+    ("opened_negative",
+     "times_opened < 0 OR notifications_received < 0 OR times_opened_after_notification < 0"),
+    ("after_exceeds_opened", "times_opened_after_notification > times_opened"),
+    ("after_exceeds_notifications",
+     "times_opened_after_notification > notifications_received"),
+)
+
+MEASURE_RULE_VIOLATIONS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, "
+    f"CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT) AS rows FROM {t}"
+    for t in ("activity_batch1", "activity_batch2") for r, cond in RULE_CONDITIONS)
+
+LATE_ARRIVALS = "WITH " + DELIVERED + """
+SELECT table_name, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day,
+       count(*) AS rows, count(*) FILTER (WHERE delay > 24) AS late_rows,
+       max(delay) AS max_delay_hours
+FROM (SELECT table_name, timestamp,
+             CAST(epoch_us(received_at) - epoch_us(timestamp) AS DOUBLE) / 3600000000.0
+                 AS delay
+      FROM delivered WHERE timestamp IS NOT NULL)
+GROUP BY 1, 2"""
+
+APPLICATION_NAME_VARIANTS = "WITH " + ACTIVITY_CTE + """,
+spellings AS (
+    SELECT application, lower(nfc_normalize(trim(application))) AS canonical,
+           count(*) AS rows
+    FROM activity WHERE application IS NOT NULL GROUP BY application
+)
+SELECT application, canonical, rows FROM spellings
+WHERE canonical IN (SELECT canonical FROM spellings GROUP BY canonical
+                    HAVING count(*) >= 2)"""
+
+QUARANTINE_CLEAN_ROWS = "WITH " + DELIVERED + """
+SELECT timestamp, user_id, age_gender, application, time_spent, times_opened,
+       notifications_received, times_opened_after_notification, received_at
+FROM delivered
+WHERE timestamp IS NOT NULL AND epoch_us(timestamp) % 3600000000 = 0
+  AND user_id IS NOT NULL AND """ + WELL_FORMED + """
+  AND application IS NOT NULL
+  AND (time_spent IS NULL OR time_spent BETWEEN 0 AND 3600)
+  AND (times_opened IS NULL OR times_opened >= 0)
+  AND (notifications_received IS NULL OR notifications_received >= 0)
+  AND (times_opened_after_notification IS NULL OR times_opened_after_notification >= 0)
+  AND NOT coalesce(times_opened_after_notification > times_opened, false)
+  AND NOT coalesce(times_opened_after_notification > notifications_received, false)"""
+
+DEDUP_ACTIVITY = "WITH " + DELIVERED + """
+SELECT DISTINCT timestamp, user_id, age_gender, application, time_spent, times_opened,
+       notifications_received, times_opened_after_notification, received_at
+FROM delivered"""
+
+CROSS_BATCH_REDELIVERIES = "WITH " + DELIVERED + """
+SELECT timestamp, user_id, application,
+       count(*) FILTER (WHERE table_name = 'activity_batch1') AS rows_batch1,
+       count(*) FILTER (WHERE table_name = 'activity_batch2') AS rows_batch2,
+       count(DISTINCT time_spent) AS time_spent_values,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM delivered
+WHERE timestamp IS NOT NULL AND user_id IS NOT NULL AND application IS NOT NULL
+GROUP BY timestamp, user_id, application
+HAVING rows_batch1 > 0 AND rows_batch2 > 0"""
+
+NINE = ", ".join(DELIVERED_COLUMN_NAMES)
+
+ACTIVITY_UPSERT = "WITH " + DELIVERED + """,
+ranked AS (SELECT CASE table_name WHEN 'activity_batch2' THEN 1 ELSE 0 END AS p, *
+           FROM delivered),
+keyed AS (SELECT * FROM ranked
+          WHERE timestamp IS NOT NULL AND user_id IS NOT NULL AND application IS NOT NULL),
+latest AS (SELECT timestamp, user_id, application, max(received_at) AS r
+           FROM keyed GROUP BY 1, 2, 3),
+at_latest AS (SELECT k.* FROM keyed k JOIN latest l USING (timestamp, user_id, application)
+              WHERE k.received_at = l.r),
+best_source AS (SELECT timestamp, user_id, application, max(p) AS mp
+                FROM at_latest GROUP BY 1, 2, 3)
+SELECT DISTINCT """ + ", ".join(f"a.{c}" for c in DELIVERED_COLUMN_NAMES) + """
+FROM at_latest a JOIN best_source b USING (timestamp, user_id, application)
+WHERE a.p = b.mp
+UNION
+SELECT DISTINCT """ + NINE + """ FROM ranked
+WHERE timestamp IS NULL OR user_id IS NULL OR application IS NULL"""
+
+DAILY_ACTIVE_USERS = "WITH " + ACTIVITY_CTE + """
+SELECT CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, application,
+       count(DISTINCT user_id) AS users, count(*) AS rows
+FROM activity WHERE timestamp IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 1, 2"""
+
+TOP_APPLICATIONS_DAILY = "WITH " + ACTIVITY_CTE + """,
+totals AS (
+    SELECT CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, application,
+           CAST(sum(time_spent) AS BIGINT) AS total_time_spent
+    FROM activity
+    WHERE timestamp IS NOT NULL AND application IS NOT NULL AND time_spent IS NOT NULL
+    GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY day
+                                      ORDER BY total_time_spent DESC, application) AS INTEGER)
+              AS rank
+    FROM totals
+)
+SELECT day, rank, application, total_time_spent FROM ranked WHERE rank <= 5"""
+
+NOTIFICATION_OPEN_RATE = "WITH " + ACTIVITY_CTE + """
+SELECT day, application, notifications, opens_after,
+       CASE WHEN notifications <> 0 THEN CAST(opens_after AS DOUBLE) / notifications END
+           AS open_rate
+FROM (
+    SELECT CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, application,
+           CAST(sum(notifications_received) AS BIGINT) AS notifications,
+           CAST(sum(times_opened_after_notification) AS BIGINT) AS opens_after
+    FROM activity
+    WHERE timestamp IS NOT NULL AND notifications_received IS NOT NULL
+      AND times_opened_after_notification IS NOT NULL
+    GROUP BY 1, 2
+)"""
+
+USER_DAILY_USAGE = "WITH " + ACTIVITY_CTE + """
+SELECT user_id, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day,
+       CAST(sum(time_spent) AS BIGINT) AS total_time_spent,
+       count(DISTINCT application) AS applications, count(*) AS rows
+FROM activity WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2"""
+
+USER_ACTIVITY_STREAKS = "WITH " + ACTIVITY_CTE + """,
+hours AS (
+    SELECT user_id, epoch_us(timestamp) // 3600000000 AS hn, count(*) AS rows
+    FROM activity WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+    GROUP BY 1, 2
+),
+islands AS (
+    SELECT *, hn - row_number() OVER (PARTITION BY user_id ORDER BY hn) AS island FROM hours
+)
+SELECT user_id, to_timestamp(min(hn) * 3600) AS streak_start,
+       to_timestamp(max(hn) * 3600) AS streak_end,
+       count(*) AS hours, CAST(sum(rows) AS BIGINT) AS rows
+FROM islands GROUP BY user_id, island"""
+
+DAILY_MEANS_ALL_MEASURES = "WITH " + ENRICHED_CTE + """
+SELECT day AS timestamp, dimension, variable,
+       avg(mean_time_spent) AS mean_time_spent, avg(mean_times_opened) AS mean_times_opened,
+       avg(mean_notifications_received) AS mean_notifications_received,
+       avg(mean_times_opened_after_notifications) AS mean_times_opened_after_notifications
+FROM (
+    SELECT day, 'age' AS dimension, """ + BAND_SQL.format(a="age") + """ AS variable, *
+           EXCLUDE (day) FROM enriched
+    UNION ALL
+    SELECT day, 'gender', gender, * EXCLUDE (day) FROM enriched
+    UNION ALL
+    SELECT day, 'category', category, * EXCLUDE (day) FROM enriched
+)
+GROUP BY 1, 2, 3"""
+
+WEEKLY_SEGMENT_MEANS = "WITH " + ENRICHED_CTE + """
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, dimension, variable,
+       avg(mean_time_spent) AS value, count(DISTINCT day) AS days
+FROM (
+    SELECT day, 'age' AS dimension, """ + BAND_SQL.format(a="age") + """ AS variable,
+           mean_time_spent FROM enriched
+    UNION ALL
+    SELECT day, 'gender', gender, mean_time_spent FROM enriched
+    UNION ALL
+    SELECT day, 'category', category, mean_time_spent FROM enriched
+)
+WHERE day IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+HOUR_OF_DAY_PROFILE = "WITH " + ENRICHED_CTE + """
+SELECT CAST(hour(timezone('Europe/Paris', timestamp)) AS INTEGER) AS local_hour, category,
+       avg(mean_time_spent) AS value, count(*) AS hourly_rows
+FROM joined WHERE timestamp IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_BY_BAND = "WITH " + ENRICHED_CTE + """
+SELECT day, category, """ + BAND_SQL.format(a="age") + """ AS band,
+       avg(mean_time_spent) AS value, count(*) AS hourly_rows
+FROM enriched GROUP BY 1, 2, 3"""
+
+SERIES_SUMMARY = "WITH " + TRENDS_CTE + """
+SELECT criterion, variable, count(*) AS rows, count(DISTINCT timestamp) AS days,
+       min(timestamp) AS first_day, max(timestamp) AS last_day,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM trends GROUP BY criterion, variable"""
+
+DAY_OVER_DAY_CHANGE = "WITH " + TRENDS_CTE + """
+SELECT timestamp, criterion, variable, value, index, moving_avg,
+       value - index AS change,
+       CASE WHEN index <> 0 THEN 100.0 * value / index END AS index_100
+FROM trends"""
+
+BAND_SERIES_CTE = ENRICHED_CTE + """,
+band_series AS (
+    SELECT day AS timestamp, dimension, variable, avg(mean_time_spent) AS value
+    FROM (
+        SELECT day, 'age' AS dimension, """ + BAND_SQL.format(a="age") + """ AS variable,
+               mean_time_spent FROM enriched
+        UNION ALL
+        SELECT day, 'gender', gender, mean_time_spent FROM enriched
+        UNION ALL
+        SELECT day, 'category', category, mean_time_spent FROM enriched
+    )
+    WHERE day IS NOT NULL
+    GROUP BY 1, 2, 3
+)"""
+
+LAG_INDEX_CALENDAR = "WITH " + BAND_SERIES_CTE + """
+SELECT s.timestamp, s.dimension, s.variable, s.value, p.value AS prev_day_value
+FROM band_series s LEFT JOIN band_series p
+  ON p.dimension = s.dimension AND p.variable IS NOT DISTINCT FROM s.variable
+ AND p.timestamp = s.timestamp - 1"""
+
+USAGE_ANOMALIES = "WITH " + BAND_SERIES_CTE + """,
+scored AS (
+    SELECT *, avg(value) OVER w AS series_mean, stddev_pop(value) OVER w AS series_std
+    FROM band_series WHERE value IS NOT NULL
+    WINDOW w AS (PARTITION BY dimension, variable)
+)
+SELECT timestamp, dimension, variable, value, series_mean, series_std,
+       (value - series_mean) / series_std AS z
+FROM scored
+WHERE series_std <> 0 AND abs((value - series_mean) / series_std) > 3"""
+
+FORECAST_SEGMENT_TREND = "WITH " + BAND_SERIES_CTE + """,
+fitted AS (
+    SELECT dimension, variable,
+           regr_slope(value, t) AS slope, regr_intercept(value, t) AS intercept,
+           max(timestamp) AS last_day, count(*) AS n
+    FROM (SELECT *, CAST(timestamp - DATE '2025-10-01' AS DOUBLE) AS t FROM band_series
+          WHERE value IS NOT NULL
+            AND timestamp BETWEEN DATE '2025-10-01' AND DATE '2025-11-30')
+    GROUP BY dimension, variable
+)
+SELECT dimension, variable, CAST(last_day + CAST(k AS INTEGER) AS DATE) AS timestamp,
+       intercept + slope * CAST((last_day + CAST(k AS INTEGER)) - DATE '2025-10-01' AS DOUBLE) AS forecast,
+       slope
+FROM fitted, range(1, 8) AS r(k)
+WHERE n >= 7"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.schemas import ACTIVITY_SCHEMA, CATEGORIES_SCHEMA
+from usagelens.sources import storage
 
 # Microsecond precision with an explicit offset, so a write/read round trip is exact.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -68,11 +69,19 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str],
 
 
 def write_activity_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as CSV with a header line; reading them back with
+    """Write rows as CSV with a header line, replacing what ``path`` holds
+    (the previous files are moved aside, not deleted); reading them back with
     :func:`read_round_trip_csv` gives the same rows."""
-    df.write.options(**ROUND_TRIP_OPTIONS).mode(mode).csv(path)
+    storage.publish(df, path, mode, fmt="csv", **ROUND_TRIP_OPTIONS)
+
+
+# Marker the reader substitutes for an unquoted empty cell, so that NULL
+# (written unquoted) and the empty string (written as "") read back apart.
+NULL_MARKER = "\u0000null\u0000"
 
 
 def read_round_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_activity_csv(spark, path, multiLine="true", **{
-        k: v for k, v in ROUND_TRIP_OPTIONS.items() if k != "header"})
+    """Read files written by :func:`write_activity_csv` back exactly."""
+    options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k != "header"}
+    return read_activity_csv(spark, path, multiLine="true", nullValue=NULL_MARKER,
+                             **options)

@@ -24,15 +24,16 @@ from pyspark.sql import types as T
 
 from usagelens.schemas import ACTIVITY_SCHEMA
 
-# One cell: a quoted run (with "" for a quote) or an unquoted run without
-# commas, starting the line or following a comma, ending at a comma or the end.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# One cell of a line prefixed with a comma: the comma before it, then a
+# quoted run (with "" for a quote) or an unquoted run without commas, ending
+# at the next comma or the end. Every match consumes its comma, so no match
+# is empty and leading empty cells are counted.
+CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)(?=,|$)'
 
 INT_PATTERN = r"^-?[0-9]+$"
-# 'yyyy-MM-dd HH:mm:ss' (UTC) or 'yyyy-MM-ddTHH:mm:ss' with 'Z' or an offset.
-UTC_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_TIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                    r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+# 'yyyy-MM-dd HH:mm:ss' (UTC) or 'yyyy-MM-ddTHH:mm:ss' with 'Z' or a +hh:mm/-hh:mm offset.
+UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 N_COLUMNS = len(ACTIVITY_SCHEMA.fields)
 
@@ -43,7 +44,7 @@ def _content(line: Column) -> Column:
 
 
 def _cells(content: Column) -> Column:
-    return F.regexp_extract_all(content, F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), content), F.lit(CELL_PATTERN), 1)
 
 
 def _unquote(cell: Column) -> Column:
@@ -57,19 +58,13 @@ def _parse_int(cell: Column) -> Column:
 
 
 def _parse_timestamp(cell: Column) -> Column:
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(cell, pattern, i).try_cast("int")
-
-    def build(pattern: str, zone: Column) -> Column:
-        return F.try_make_timestamp(
-            part(pattern, 1), part(pattern, 2), part(pattern, 3),
-            part(pattern, 4), part(pattern, 5), part(pattern, 6), zone)
-
-    iso_zone = F.regexp_extract(cell, ISO_TIME_PATTERN, 7)
-    return (F.when(cell.rlike(UTC_TIME_PATTERN), build(UTC_TIME_PATTERN, F.lit("UTC")))
-            .when(cell.rlike(ISO_TIME_PATTERN),
-                  build(ISO_TIME_PATTERN,
-                        F.when(iso_zone == "Z", F.lit("UTC")).otherwise(iso_zone))))
+    """Both accepted shapes parsed with an explicit offset, so the session
+    time zone never applies; impossible dates give NULL."""
+    utc = F.try_to_timestamp(F.concat(cell, F.lit("+00:00")),
+                             F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    iso = F.try_to_timestamp(cell, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    return (F.when(cell.rlike(UTC_TIME_PATTERN), utc)
+            .when(cell.rlike(ISO_TIME_PATTERN), iso))
 
 
 def _typed(cell: Column, data_type: T.DataType) -> Column:
@@ -89,15 +84,25 @@ def _split(lines: DataFrame) -> DataFrame:
         _cells(content).alias("_cells"))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are neither headers nor empty, with their cells split."""
-    return _split(lines).where(~F.col("_skipped"))
+def _cell_columns(split: DataFrame) -> DataFrame:
+    """Cells as columns ``_c0``.. ``_c7`` (unquoted, empty as NULL) plus ``_n``."""
+    values = F.transform(F.col("_cells"), lambda c: F.nullif(_unquote(c), F.lit("")))
+    keep = [c for c in split.columns if c != "_cells"]
+    unquoted = split.select(*keep, F.size("_cells").alias("_n"), values.alias("_values"))
+    return unquoted.select(*keep, "_n", *[F.get(F.col("_values"), i).alias(f"_c{i}")
+                                         for i in range(N_COLUMNS)])
+
+
+def _typed_columns(cells: DataFrame) -> DataFrame:
+    """Adds the eight typed export columns next to the raw cells."""
+    typed = [_typed(F.col(f"_c{i}"), f.dataType).alias(f.name)
+             for i, f in enumerate(ACTIVITY_SCHEMA.fields)]
+    return cells.select("*", *typed)
 
 
-def _cell(i: int) -> Column:
-    raw = F.get(F.col("_cells"), i)
-    value = _unquote(raw)
-    return F.when(value != "", value)
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are neither headers nor empty, split and typed."""
+    return _typed_columns(_cell_columns(_split(lines).where(~F.col("_skipped"))))
 
 
 def parse_lenient(lines: DataFrame) -> DataFrame:
@@ -106,28 +111,24 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     Missing trailing cells are NULL, cells past the eighth are dropped, and an
     empty or invalid cell is NULL without affecting the others.
     """
-    cells = _data_lines(lines)
-    return cells.select(
-        "line_id",
-        *[_typed(_cell(i), f.dataType).alias(f.name)
-          for i, f in enumerate(ACTIVITY_SCHEMA.fields)])
+    return _data_lines(lines).select("line_id", *[f.name for f in ACTIVITY_SCHEMA.fields])
 
 
 def _reason() -> Column:
-    # A cell is bad when it is present and non-empty but its typed value is NULL.
-    bad = [F.when(_cell(i).isNotNull() & _typed(_cell(i), f.dataType).isNull(),
+    """Why a typed line is bad, or NULL: a wrong cell count, else the first
+    cell that is present but does not parse as its column's type."""
+    bad = [F.when(F.col(f"_c{i}").isNotNull() & F.col(f.name).isNull(),
                   F.lit(f"invalid {f.name}"))
            for i, f in enumerate(ACTIVITY_SCHEMA.fields)]
-    n = F.size("_cells")
+    n = F.col("_n")
     return F.coalesce(
         F.when(n != N_COLUMNS, F.concat(F.lit("expected 8 cells, found "), n.cast("string"))),
         *bad)
 
 
 def _with_checks(lines: DataFrame) -> DataFrame:
-    typed = [_typed(_cell(i), f.dataType).alias(f.name)
-             for i, f in enumerate(ACTIVITY_SCHEMA.fields)]
-    return _data_lines(lines).select("line_id", "file_name", "line_no", *typed,
+    return _data_lines(lines).select("line_id", "file_name", "line_no", "line",
+                                     *[f.name for f in ACTIVITY_SCHEMA.fields],
                                      _reason().alias("reason"))
 
 
@@ -140,17 +141,16 @@ def parse_strict(lines: DataFrame) -> DataFrame:
 
 def quarantined(lines: DataFrame) -> DataFrame:
     """Bad lines with ``line_id``, ``file_name``, ``line_no``, the raw text and a reason."""
-    return (_data_lines(lines)
-            .select("line_id", "file_name", "line_no", "line", _reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (_with_checks(lines).where(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "line_no", "line", "reason"))
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """One row: lines read, good, bad and skipped (headers and empty lines)."""
-    split = _split(lines)
+    typed = _typed_columns(_cell_columns(_split(lines)))
     verdict = (F.when(F.col("_skipped"), F.lit("skipped"))
                .when(_reason().isNull(), F.lit("good")).otherwise(F.lit("bad")))
-    flags = split.select(verdict.alias("v"))
+    flags = typed.select(verdict.alias("v"))
 
     def n(kind: str) -> Column:
         return F.count(F.when(F.col("v") == kind, 1)).alias(kind)
