@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from usagelens.functions.demographics import age_band as age_band_expr
 from usagelens.functions.timezones import PARIS, day_column
 from usagelens.operators import activity as activity_ops
-from usagelens.operators import analysis, prepare, quality, reports, segments, series
-from usagelens.plans import ingest, merge, trends
+from usagelens.operators import analysis, approx, prepare, quality, reports, segments, series
+from usagelens.plans import incremental, ingest, merge, trends
 from usagelens.schemas import RESULT_COLUMNS
 from usagelens.sources import csv as csv_io
 from usagelens.sources import csv_lines, storage
@@ -365,3 +365,42 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = storage.work_path(spark, "sink_csv")
     csv_io.write_activity_csv(_activity(spark, data_dir), target)
     return csv_io.read_round_trip_csv(spark, target)
+
+
+# Incremental and restartable runs
+
+
+def usage_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the stored result from the first delivery, then brings it up to
+    date with the second from the stored hourly state alone (applying the
+    second twice to show it is only counted once)."""
+    state = incremental.TrendState(spark, storage.work_path(spark, "usage_trends_incremental"))
+    categories = read_categories(spark, data_dir)
+    state.apply(read_activity(spark, data_dir, "activity_batch1"), categories, "activity_batch1")
+    state.apply(read_activity(spark, data_dir, "activity_batch2"), categories, "activity_batch2")
+    state.apply(read_activity(spark, data_dir, "activity_batch2"), categories, "activity_batch2")
+    return state.result()
+
+
+def run_usage_trends(spark: SparkSession, data_dir: str, target: str,
+                     mode: str = "errorifexists") -> DataFrame:
+    """The trend job as a rerunnable step: an incomplete earlier output at
+    ``target`` is replaced, a complete one only with ``mode="overwrite"``;
+    the result is swapped in atomically and read back."""
+    trends.store_trends(_trends(spark, data_dir), target, mode)
+    return trends.read_trends(spark, target)
+
+
+# Approximate aggregates
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_activity(spark, data_dir))
+
+
+def approx_time_spent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_quantiles(_enriched(spark, data_dir))
+
+
+def approx_top_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitters(_activity(spark, data_dir))
