@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from usagelens.functions.demographics import age_band as age_band_expr
 from usagelens.functions.timezones import PARIS, day_column
 from usagelens.operators import activity as activity_ops
-from usagelens.operators import analysis, approx, prepare, quality, reports, segments, series
+from usagelens.operators import (
+    analysis,
+    approx,
+    prepare,
+    profiles,
+    quality,
+    reports,
+    segments,
+    series,
+)
 from usagelens.plans import incremental, ingest, merge, trends
 from usagelens.schemas import RESULT_COLUMNS
 from usagelens.sources import csv as csv_io
@@ -404,3 +413,18 @@ def approx_time_spent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitters(_activity(spark, data_dir))
+
+
+# Usage profiles
+
+
+def user_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Users grouped into ``k`` usage profiles by k-means on their category time shares."""
+    return profiles.usage_clusters(_activity(spark, data_dir), read_categories(spark, data_dir), k)
+
+
+def gender_from_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: harmonised gender, the code predicted from usage, and whether
+    the user was held out of training."""
+    return profiles.gender_predictions(_activity(spark, data_dir),
+                                       read_categories(spark, data_dir))

@@ -517,3 +517,40 @@ SELECT dimension, variable, CAST(last_day + CAST(k AS INTEGER) AS DATE) AS times
        slope
 FROM fitted, range(1, 8) AS r(k)
 WHERE n >= 7"""
+
+# Both deliveries, keeping only rows received at most 25 hours after their timestamp.
+ON_TIME_ACTIVITY_CTE = """
+activity AS (
+    SELECT timestamp, user_id, age_gender, application, time_spent, times_opened,
+           notifications_received, times_opened_after_notification
+    FROM (SELECT * FROM activity_batch1 UNION ALL SELECT * FROM activity_batch2)
+    WHERE timestamp IS NOT NULL
+      AND epoch_us(received_at) - epoch_us(timestamp) <= 25 * 3600000000
+)"""
+
+
+def _on_time(sql: str) -> str:
+    return sql.replace(ACTIVITY_CTE, ON_TIME_ACTIVITY_CTE, 1)
+
+
+ON_TIME_HOURLY_MEANS = _on_time(HOURLY_MEANS)
+ON_TIME_COMPARISONS = _on_time(COMBINE_COMPARISONS)
+ON_TIME_USAGE_TRENDS = _on_time(USAGE_TRENDS)
+
+ON_TIME_HOURLY_ACTIVE_USERS = "WITH " + ON_TIME_ACTIVITY_CTE + """
+SELECT to_timestamp((epoch_us(timestamp) // 3600000000) * 3600) AS window_start,
+       application, count(DISTINCT user_id) AS users, count(*) AS rows
+FROM activity WHERE user_id IS NOT NULL
+GROUP BY 1, 2"""
+
+FIRST_VERSIONS = "WITH " + DELIVERED + """,
+keyed AS (SELECT * FROM delivered
+          WHERE timestamp IS NOT NULL AND user_id IS NOT NULL AND application IS NOT NULL),
+firsts AS (SELECT timestamp, user_id, application, min(received_at) AS r
+           FROM keyed GROUP BY 1, 2, 3)
+SELECT DISTINCT """ + ", ".join(f"k.{c}" for c in DELIVERED_COLUMN_NAMES) + """
+FROM keyed k JOIN firsts f USING (timestamp, user_id, application)
+WHERE k.received_at = f.r
+UNION
+SELECT DISTINCT """ + NINE + """ FROM delivered
+WHERE timestamp IS NULL OR user_id IS NULL OR application IS NULL"""
