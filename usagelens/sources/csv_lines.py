@@ -127,9 +127,18 @@ def _reason() -> Column:
 
 
 def _with_checks(lines: DataFrame) -> DataFrame:
-    return _data_lines(lines).select("line_id", "file_name", "line_no", "line",
-                                     *[f.name for f in ACTIVITY_SCHEMA.fields],
-                                     _reason().alias("reason"))
+    """Typed lines with their verdict.
+
+    The typed values and the reason are produced by a one-row ``explode``, so
+    a later filter on the verdict stays above it instead of being pushed
+    down and re-evaluating every cell's parse inside the condition.
+    """
+    names = [f.name for f in ACTIVITY_SCHEMA.fields]
+    checked = F.struct(*[F.col(n) for n in names], _reason().alias("reason"))
+    return (_data_lines(lines)
+            .select("line_id", "file_name", "line_no", "line",
+                    F.explode(F.array(checked)).alias("_checked"))
+            .select("line_id", "file_name", "line_no", "line", "_checked.*"))
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:

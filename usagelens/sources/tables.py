@@ -21,6 +21,18 @@ from usagelens.schemas import (
 BATCH_TABLES = ("activity_batch1", "activity_batch2")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan yields
+    fewer partitions (a small table stored as one row group is read by one
+    task). Inputs already split into enough partitions are left as they are,
+    so large tables never pay for an extra shuffle."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,7 +56,7 @@ def read_activity(spark: SparkSession, data_dir: str, table: str,
     """One activity delivery: the eight export columns, plus ``received_at``
     when ``delivered``."""
     schema = DELIVERED_ACTIVITY_SCHEMA if delivered else ACTIVITY_SCHEMA
-    return conform(spark.read.parquet(table_path(data_dir, table)), schema)
+    return spread(conform(spark.read.parquet(table_path(data_dir, table)), schema))
 
 
 def read_categories(spark: SparkSession, data_dir: str,
@@ -54,8 +66,8 @@ def read_categories(spark: SparkSession, data_dir: str,
 
 def read_csv_lines(spark: SparkSession, data_dir: str,
                    table: str = "activity_csv_lines") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table)).select(
-        "line_id", "file_name", "line_no", "line")
+    return spread(spark.read.parquet(table_path(data_dir, table)).select(
+        "line_id", "file_name", "line_no", "line"))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str,
