@@ -9,6 +9,7 @@ eight export columns), bad lines with their reason to
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,19 @@ from usagelens.sources import csv_lines, storage
 
 
 def ingest_lines(lines: DataFrame, target: str, mode: str = "errorifexists") -> str:
+    """Parse every line once and write the three outputs from that parse.
+
+    The checked lines are persisted (memory, then disk) for the three writes;
+    a lost block is recomputed from the lines, which gives the same rows.
+    """
     target = target.rstrip("/")
-    storage.publish(csv_lines.parse_strict(lines), f"{target}/activity", mode)
-    storage.publish(csv_lines.quarantined(lines), f"{target}/quarantine", mode)
-    storage.publish(csv_lines.line_counts(lines), f"{target}/counts", mode)
+    checked = csv_lines.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.publish(csv_lines.good_rows(checked), f"{target}/activity", mode)
+        storage.publish(csv_lines.bad_lines(checked), f"{target}/quarantine", mode)
+        storage.publish(csv_lines.counts_of(checked), f"{target}/counts", mode)
+    finally:
+        checked.unpersist()
     return target
 
 

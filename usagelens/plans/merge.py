@@ -1,50 +1,99 @@
 """A stored activity table that deliveries are merged into.
 
-Each merge computes the new table from the stored rows and the incoming
-delivery (latest received version per (timestamp, user_id, application),
-the incoming rows winning ties, distinct rows once), writes it to a staging
-folder and swaps it into place, so readers see either the previous or the new
-table. Applied deliveries are recorded in a log beside the table; merging one
-again is skipped, and would change nothing anyway because the merge is
-idempotent.
+The table is partitioned by the UTC day of ``timestamp`` (``_day``), so every
+version of one (timestamp, user_id, application) key lives in one partition.
+A merge reads only the partitions its delivery touches (the semi-join on
+``_day`` prunes the others at run time), computes their new content (latest
+received version per key, the incoming rows winning ties, distinct rows
+once), writes it to a staging folder and renames each new partition into
+place. The cost of a merge follows the size of the delivery's days, not the
+size of the table.
+
+Applied deliveries are recorded in a log beside the table; merging one again
+is skipped. A merge stopped half way is finished by running it again: the
+merge is idempotent, so partitions already replaced come out the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.operators.activity import latest_versions, upsert
+from usagelens.operators.activity import latest_versions
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, DELIVERED_COLUMNS
 from usagelens.sources import storage
 
+PARTITION = "_day"
 
-def _log_dir(table: str) -> str:
-    return f"{table.rstrip('/')}_merge_log"
 
+def utc_day(ts: str = "timestamp") -> Column:
+    """UTC calendar day of an instant, without the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.to_date(F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400_000_000))))
 
-def store_table(rows: DataFrame, table: str) -> None:
-    """Create the table from a first delivery (merged into an empty table)."""
-    first = latest_versions(rows.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(0)))
-    storage.publish(first, table, mode="errorifexists")
+
+def _log_dir(table: str) -> str:
+    return f"{table.rstrip('/')}_merge_log"
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
+def read_table(spark: SparkSession, table: str, extra: Sequence[str] = ()) -> DataFrame:
+    """The stored rows (nine columns, plus ``extra`` stored columns)."""
     if not storage.is_complete(spark, table):
         return spark.createDataFrame([], DELIVERED_ACTIVITY_SCHEMA)
-    return spark.read.schema(DELIVERED_ACTIVITY_SCHEMA).parquet(table)
+    return spark.read.parquet(table).select(*DELIVERED_COLUMNS, *extra)
 
 
 def applied_batches(spark: SparkSession, table: str) -> list[str]:
     return storage.list_dir(spark, _log_dir(table))
 
 
+def merge_rows(spark: SparkSession, table: str, incoming: DataFrame,
+               priority_col: str, columns: Sequence[str],
+               stored_priority: Column | None = None) -> None:
+    """Merge ``incoming`` (``columns`` plus ``priority_col``) into the touched
+    partitions of ``table``; greater ``priority_col`` wins receipt ties.
+
+    ``stored_priority`` replaces the stored rows' priority when given (the
+    batch merge uses it so that incoming rows beat every stored row)."""
+    keep = list(dict.fromkeys([*columns, priority_col]))
+    incoming = incoming.select(*keep).withColumn(PARTITION, utc_day())
+    touched = incoming.select(PARTITION).distinct()
+    if storage.is_complete(spark, table):
+        stored = spark.read.parquet(table)
+        current = (stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]),
+                               "left_semi")
+                   .select(*keep, PARTITION))
+        if stored_priority is not None:
+            current = current.withColumn(priority_col, stored_priority)
+        rows = current.unionByName(incoming)
+    else:
+        rows = incoming
+    merged = latest_versions(rows, priority_col, (*keep, PARTITION))
+    storage.replace_partitions(merged, table, PARTITION)
+
+
+def store_table(rows: DataFrame, table: str) -> None:
+    """Create the table from a first delivery (merged into an empty table)."""
+    spark = rows.sparkSession
+    if storage.is_complete(spark, table):
+        raise storage.OutputExistsError(f"{table} already holds a table")
+    merge_rows(spark, table, rows.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(0)),
+               "_priority", DELIVERED_COLUMNS)
+
+
 def merge_into(spark: SparkSession, table: str, incoming: DataFrame, batch_id: str) -> bool:
     """Merge ``incoming`` into the stored ``table``; False when ``batch_id``
-    was already applied (the table is left unchanged)."""
+    was already applied (the table is left unchanged). Incoming rows win ties
+    on receipt time against stored rows."""
     if batch_id in applied_batches(spark, table):
         return False
-    merged = upsert(read_table(spark, table), incoming.select(*DELIVERED_COLUMNS))
-    storage.publish(merged, table, mode="overwrite")
+    if storage.is_complete(spark, table):
+        merge_rows(spark, table,
+                   incoming.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(1)),
+                   "_priority", DELIVERED_COLUMNS, stored_priority=F.lit(0))
+    else:
+        store_table(incoming, table)
     storage.write_text(spark, f"{_log_dir(table)}/{batch_id}", batch_id)
     return True

@@ -126,42 +126,55 @@ def _reason() -> Column:
         *bad)
 
 
-def _with_checks(lines: DataFrame) -> DataFrame:
-    """Typed lines with their verdict.
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed values and verdict: ``_skipped`` for headers
+    and empty lines, else ``reason`` (NULL for a good line).
 
     The typed values and the reason are produced by a one-row ``explode``, so
     a later filter on the verdict stays above it instead of being pushed
     down and re-evaluating every cell's parse inside the condition.
     """
     names = [f.name for f in ACTIVITY_SCHEMA.fields]
-    checked = F.struct(*[F.col(n) for n in names], _reason().alias("reason"))
-    return (_data_lines(lines)
-            .select("line_id", "file_name", "line_no", "line",
-                    F.explode(F.array(checked)).alias("_checked"))
-            .select("line_id", "file_name", "line_no", "line", "_checked.*"))
+    reason = F.when(~F.col("_skipped"), _reason())
+    checked = F.struct(*[F.col(n) for n in names], reason.alias("reason"))
+    typed = _typed_columns(_cell_columns(_split(lines)))
+    return (typed.select("line_id", "file_name", "line_no", "line", "_skipped",
+                         F.explode(F.array(checked)).alias("_checked"))
+            .select("line_id", "file_name", "line_no", "line", "_skipped", "_checked.*"))
 
 
-def parse_strict(lines: DataFrame) -> DataFrame:
-    """Good lines only: exactly eight cells, every non-empty cell valid."""
-    checked = _with_checks(lines)
-    return checked.where(F.col("reason").isNull()).select(
-        "line_id", *[f.name for f in ACTIVITY_SCHEMA.fields])
+def good_rows(checked: DataFrame) -> DataFrame:
+    return (checked.where(~F.col("_skipped") & F.col("reason").isNull())
+            .select("line_id", *[f.name for f in ACTIVITY_SCHEMA.fields]))
 
 
-def quarantined(lines: DataFrame) -> DataFrame:
-    """Bad lines with ``line_id``, ``file_name``, ``line_no``, the raw text and a reason."""
-    return (_with_checks(lines).where(F.col("reason").isNotNull())
+def bad_lines(checked: DataFrame) -> DataFrame:
+    return (checked.where(~F.col("_skipped") & F.col("reason").isNotNull())
             .select("line_id", "file_name", "line_no", "line", "reason"))
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
+def counts_of(checked: DataFrame) -> DataFrame:
     """One row: lines read, good, bad and skipped (headers and empty lines)."""
-    typed = _typed_columns(_cell_columns(_split(lines)))
     verdict = (F.when(F.col("_skipped"), F.lit("skipped"))
-               .when(_reason().isNull(), F.lit("good")).otherwise(F.lit("bad")))
-    flags = typed.select(verdict.alias("v"))
+               .when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    flags = checked.select(verdict.alias("v"))
 
     def n(kind: str) -> Column:
         return F.count(F.when(F.col("v") == kind, 1)).alias(kind)
 
     return flags.agg(F.count(F.lit(1)).alias("read"), n("good"), n("bad"), n("skipped"))
+
+
+def parse_strict(lines: DataFrame) -> DataFrame:
+    """Good lines only: exactly eight cells, every non-empty cell valid."""
+    return good_rows(checked_lines(lines))
+
+
+def quarantined(lines: DataFrame) -> DataFrame:
+    """Bad lines with ``line_id``, ``file_name``, ``line_no``, the raw text and a reason."""
+    return bad_lines(checked_lines(lines))
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """One row: lines read, good, bad and skipped (headers and empty lines)."""
+    return counts_of(checked_lines(lines))

@@ -142,3 +142,29 @@ def publish(df: DataFrame, target: str, mode: str = "errorifexists",
         rename(spark, target, f"{target}.{kind}-{run_id}")
     rename(spark, staging, target)
     return target
+
+
+def replace_partitions(df: DataFrame, table: str, partition_col: str) -> list[str]:
+    """Replace the partitions of ``table`` that ``df`` has rows for.
+
+    ``df`` holds the complete new content of those partitions. It is written
+    to a staging folder partitioned by ``partition_col``; each staged
+    partition folder is then renamed into the table, the folder it replaces
+    being moved aside. Partitions ``df`` has no rows for are not touched.
+    Returns the replaced partition folder names.
+    """
+    spark = df.sparkSession
+    table = table.rstrip("/")
+    run_id = uuid.uuid4().hex[:12]
+    staging = f"{table}.staging-{run_id}"
+    # Rebalance: adaptive execution groups each partition's rows into few
+    # files and still splits a partition that holds a large share of the rows.
+    df.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staging)
+    names = [n for n in list_dir(spark, staging) if n.startswith(f"{partition_col}=")]
+    for name in names:
+        if exists(spark, f"{table}/{name}"):
+            rename(spark, f"{table}/{name}", f"{table}.replaced-{run_id}/{name}")
+        rename(spark, f"{staging}/{name}", f"{table}/{name}")
+    if not is_complete(spark, table):
+        write_text(spark, f"{table}/{SUCCESS_MARKER}", "")
+    return names

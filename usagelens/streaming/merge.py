@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.operators.activity import latest_versions
 from usagelens.plans import merge as stored_merge
 from usagelens.schemas import DELIVERED_COLUMNS
 from usagelens.sources import storage
@@ -92,8 +91,10 @@ def first_versions(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_upsert(arriving: DataFrame, table: str, state_dir: str) -> None:
     """Merge arriving rows into the stored ``table`` after each micro-batch.
 
-    The stored table keeps the delivery name of each row (``table_name``) so
-    that ties on receipt time are settled by delivery in later batches too.
+    Only the day partitions a micro-batch touches are rewritten. The stored
+    table keeps each row's delivery name (``table_name``) so that ties on
+    receipt time are settled by delivery (the later name wins) in later
+    micro-batches too.
     """
     root = state_dir.rstrip("/")
 
@@ -102,12 +103,7 @@ def run_upsert(arriving: DataFrame, table: str, state_dir: str) -> None:
         marker = f"batch-{batch_id}"
         if marker in stored_merge.applied_batches(spark, table):
             return
-        current = read_upserted(spark, table, with_delivery=True)
-        rows = batch.select(*DELIVERED_COLUMNS, "table_name")
-        if current is not None:
-            rows = current.unionByName(rows)
-        merged = latest_versions(rows, "table_name", (*DELIVERED_COLUMNS, "table_name"))
-        storage.publish(merged, table, mode="overwrite")
+        stored_merge.merge_rows(spark, table, batch, "table_name", DELIVERED_COLUMNS)
         storage.write_text(spark, f"{table.rstrip('/')}_merge_log/{marker}", marker)
 
     (arriving.writeStream.foreachBatch(on_batch)
@@ -115,9 +111,7 @@ def run_upsert(arriving: DataFrame, table: str, state_dir: str) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def read_upserted(spark: SparkSession, table: str,
-                  with_delivery: bool = False) -> DataFrame | None:
+def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
     if not storage.is_complete(spark, table):
         return None
-    df = spark.read.parquet(table)
-    return df if with_delivery else df.select(*DELIVERED_COLUMNS)
+    return stored_merge.read_table(spark, table)
