@@ -180,3 +180,33 @@ def test_trend_plan_stays_on_the_jvm_and_spreads_the_window(spark, small_dir):
     trend_plan = jobs.combine_comparisons(spark, small_dir)._jdf.queryExecution()
     text = trend_plan.executedPlan().toString()
     assert "Expand" in text and "BroadcastHashJoin" in text
+
+
+def test_ascending_preview_and_latest_rows(spark, small_dir):
+    from usagelens.operators.reports import latest_rows, sorted_ascending
+    from usagelens.plans import jobs
+    result = jobs.moving_average(spark, small_dir)
+    preview = sorted_ascending(result.withColumnRenamed("variable", "gender")).collect()
+    keys = [(r.timestamp is not None, r.timestamp, r.gender is not None, r.gender or "")
+            for r in preview]
+    assert keys == sorted(keys)
+    ordered = jobs._trends(spark, small_dir, keep_order_columns=True)
+    latest = latest_rows(ordered, 20).collect()
+    assert len(latest) == 20
+    last_day = max(r.timestamp for r in result.collect() if r.timestamp is not None)
+    assert all(r.timestamp == last_day for r in latest[:1])
+
+
+def test_exponential_smoothing_matches_the_recursion(spark, small_dir):
+    from usagelens.plans import jobs
+    rows = jobs.exponential_smoothing(spark, small_dir, alpha=0.3).collect()
+    series = {}
+    for r in rows:
+        series.setdefault((r.dimension, r.variable), []).append(r)
+    assert len(rows) == jobs.lag_index_calendar(spark, small_dir).count()
+    for items in series.values():
+        level = None
+        for r in sorted(items, key=lambda x: x.timestamp):
+            if r.value is not None:
+                level = r.value if level is None else 0.3 * r.value + 0.7 * level
+            assert (level is None and r.smoothed is None) or abs(r.smoothed - level) < 1e-9

@@ -65,6 +65,8 @@ CASES = [
     (jobs.usage_anomalies, sql.USAGE_ANOMALIES),
     (jobs.forecast_segment_trend, sql.FORECAST_SEGMENT_TREND),
     (jobs.sink_csv, sql.UNION_SHARDS),
+    (jobs.category_time_share, sql.CATEGORY_TIME_SHARE),
+    (jobs.user_retention, sql.USER_RETENTION),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import PARIS, local_date, utc_hour_start
+from usagelens.operators.prepare import join_categories
 from usagelens.schemas import DELIVERED_COLUMNS
 
 MERGE_KEY = ("timestamp", "user_id", "application")
@@ -155,3 +156,47 @@ def activity_streaks(activity: DataFrame) -> DataFrame:
         F.min("hour").alias("streak_start"), F.max("hour").alias("streak_end"),
         F.count(F.lit(1)).alias("hours"), F.sum("_rows").cast("long").alias("rows"),
     ).drop("_island")
+
+
+def category_time_share(activity: DataFrame, categories: DataFrame,
+                        zone: str = PARIS) -> DataFrame:
+    """Share of each local day's time spent that falls to each category.
+
+    Categories are attached as in the trend job (exact application match, a
+    repeated lookup key counting its rows once per listing, NULL for no
+    match), so the shares of one day always sum to 1. Sums combine map-side;
+    the day totals come from a window over the aggregated rows, which hold
+    one row per day and category.
+    """
+    rows = with_day(activity.where(F.col("timestamp").isNotNull()
+                                   & F.col("time_spent").isNotNull()), zone)
+    joined = join_categories(rows.select("application", "day", "time_spent"), categories)
+    sums = joined.groupBy("day", "category").agg(
+        F.sum("time_spent").cast("long").alias("time_spent"))
+    day_total = F.sum("time_spent").over(Window.partitionBy("day"))
+    share = F.when(day_total != 0, F.col("time_spent") / day_total)
+    return sums.select("day", "category", "time_spent", share.alias("share"))
+
+
+def user_retention(activity: DataFrame, zone: str = PARIS) -> DataFrame:
+    """Per local day: active users, and how many of them are active again the
+    next day and seven days later.
+
+    Active (user, day) pairs are made distinct first, so each join matches at
+    most one row per pair and a very active user costs no more than one row
+    per day.
+    """
+    active = (with_day(activity.where(F.col("timestamp").isNotNull()
+                                      & F.col("user_id").isNotNull()), zone)
+              .select("user_id", "day").distinct())
+
+    def returned(days: int, name: str) -> DataFrame:
+        return active.select("user_id", F.date_sub("day", days).alias("day"),
+                             F.lit(1).alias(name))
+
+    out = (active.join(returned(1, "_next_day"), ["user_id", "day"], "left")
+           .join(returned(7, "_next_week"), ["user_id", "day"], "left"))
+    return out.groupBy("day").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("_next_day").alias("active_next_day"),
+        F.count("_next_week").alias("active_after_week"))

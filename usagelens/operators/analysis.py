@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.demographics import age_band
 from usagelens.functions.timezones import PARIS, local_hour, week_start
-from usagelens.operators.segments import _dimension_name, segment_groups
+from usagelens.operators.segments import dimension_name, segment_groups
 from usagelens.operators.series import (
     linear_trend_forecast,
     previous_day_value,
@@ -30,7 +30,7 @@ def daily_means_all_measures(enriched: DataFrame) -> DataFrame:
     mean of each of the four hourly means."""
     means = [F.avg(c).alias(c) for c in MEAN_COLUMNS.values()]
     g = segment_groups(enriched, means, age_grain="band")
-    return g.select("timestamp", _dimension_name(F.col("_dim")).alias("dimension"),
+    return g.select("timestamp", dimension_name(F.col("_dim")).alias("dimension"),
                     "variable", *MEAN_COLUMNS.values())
 
 
@@ -43,7 +43,7 @@ def weekly_segment_means(enriched: DataFrame) -> DataFrame:
     g = segment_groups(rows, [F.avg("mean_time_spent").alias("value"),
                               F.countDistinct("_day").alias("days")],
                        age_grain="band", time_key="week_start")
-    return g.select("week_start", _dimension_name(F.col("_dim")).alias("dimension"),
+    return g.select("week_start", dimension_name(F.col("_dim")).alias("dimension"),
                     "variable", "value", "days")
 
 
@@ -87,7 +87,7 @@ def band_grain_series(comparisons: DataFrame) -> DataFrame:
     """Band-grain comparison rows as ``timestamp, dimension, variable, value``
     (non-NULL days only)."""
     return (comparisons.where(F.col("timestamp").isNotNull())
-            .select("timestamp", _dimension_name(F.col("_dim")).alias("dimension"),
+            .select("timestamp", dimension_name(F.col("_dim")).alias("dimension"),
                     "variable", "value"))
 
 

@@ -27,7 +27,7 @@ DIMENSION_ORDER = {name: i for i, name in enumerate(DIMENSIONS)}
 COMPARISON_COLUMNS = ("timestamp", "criterion", "variable", "value")
 
 
-def _dimension_name(dim: Column) -> Column:
+def dimension_name(dim: Column) -> Column:
     return (F.when(dim == 0, F.lit("age")).when(dim == 1, F.lit("gender"))
             .when(dim == 2, F.lit("category")))
 
@@ -78,7 +78,7 @@ def compare_segments(enriched: DataFrame, value_col: str = "mean_time_spent",
     ``criterion`` is the dimension name, or NULL when the segment is NULL.
     """
     g = segment_groups(enriched, [F.avg(value_col).alias("value")], age_grain, bands, above)
-    criterion = F.when(F.col("variable").isNotNull(), _dimension_name(F.col("_dim")))
+    criterion = F.when(F.col("variable").isNotNull(), dimension_name(F.col("_dim")))
     return g.select("timestamp", criterion.alias("criterion"), "variable", "value",
                     "_dim", "_age")
 
@@ -86,7 +86,7 @@ def compare_segments(enriched: DataFrame, value_col: str = "mean_time_spent",
 def with_dimension(comparisons: DataFrame) -> DataFrame:
     """Comparisons with the readable ``dimension`` and ``exact_age`` columns."""
     return comparisons.select(
-        "timestamp", _dimension_name(F.col("_dim")).alias("dimension"),
+        "timestamp", dimension_name(F.col("_dim")).alias("dimension"),
         F.col("_age").alias("exact_age"), "criterion", "variable", "value")
 
 

@@ -428,3 +428,17 @@ def gender_from_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     the user was held out of training."""
     return profiles.gender_predictions(_activity(spark, data_dir),
                                        read_categories(spark, data_dir))
+
+
+# Further usage views
+
+
+def category_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of time spent per application category."""
+    return activity_ops.category_time_share(_activity(spark, data_dir),
+                                            read_categories(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users and how many return the next day and a week later."""
+    return activity_ops.user_retention(_activity(spark, data_dir))

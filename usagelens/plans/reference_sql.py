@@ -554,3 +554,29 @@ WHERE k.received_at = f.r
 UNION
 SELECT DISTINCT """ + NINE + """ FROM delivered
 WHERE timestamp IS NULL OR user_id IS NULL OR application IS NULL"""
+
+CATEGORY_TIME_SHARE = "WITH " + ACTIVITY_CTE + """,
+sums AS (
+    SELECT CAST(timezone('Europe/Paris', a.timestamp) AS DATE) AS day, c.category,
+           CAST(sum(a.time_spent) AS BIGINT) AS time_spent
+    FROM activity a LEFT JOIN app_categories c ON a.application = c.application
+    WHERE a.timestamp IS NOT NULL AND a.time_spent IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT day, category, time_spent,
+       CASE WHEN sum(time_spent) OVER (PARTITION BY day) <> 0
+            THEN CAST(time_spent AS DOUBLE) / sum(time_spent) OVER (PARTITION BY day) END
+           AS share
+FROM sums"""
+
+USER_RETENTION = "WITH " + ACTIVITY_CTE + """,
+active AS (
+    SELECT DISTINCT user_id, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day
+    FROM activity WHERE timestamp IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT a.day, count(*) AS users,
+       count(n.user_id) AS active_next_day, count(w.user_id) AS active_after_week
+FROM active a
+LEFT JOIN active n ON n.user_id = a.user_id AND n.day = a.day + 1
+LEFT JOIN active w ON w.user_id = a.user_id AND w.day = a.day + 7
+GROUP BY a.day"""
