@@ -40,4 +40,4 @@ def assert_same(got: Counter, want: Counter) -> None:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())}; "
-                             f"only in Spark: {extra}; only in reference: {missing}")
+                             f"only in Spark: {extra}; only in DuckDB: {missing}")

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB
+"""Every job with a DuckDB SQL statement gives the same rows as DuckDB
 running that statement over the same tables, on the small tables and on the
 odd copy (nulls, repeated rows, repeated keys)."""
 
@@ -8,7 +8,7 @@ import pytest
 
 from helpers import assert_same, bag, duck, spark_rows
 from usagelens.plans import jobs
-from usagelens.plans import reference_sql as sql
+from usagelens.plans import duckdb_sql as sql
 
 CASES = [
     (jobs.usage_trends, sql.USAGE_TRENDS),
@@ -72,7 +72,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, statement):
+def test_job_matches_duckdb_sql(spark, data_root, folder, job, statement):
     data_dir = f"{data_root}/{folder}"
     got = spark_rows(job(spark, data_dir))
     want = bag(duck(data_dir).execute(statement).fetchall())

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the project's tables
+"""SQL statements, in DuckDB's dialect, stating what each job returns, over the project's tables
 registered as views under their own names.
 
 Each constant states what a job returns in plain SQL, independently of the
