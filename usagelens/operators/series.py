@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,10 +77,17 @@ def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     partition, so broadcasting it is bounded by the partition count).
     """
     shared_dir(df.sparkSession)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.select(
-        "*", F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    # The range partitioner samples its input and the checkpoint then runs it,
+    # so the input is kept (memory, then disk) to be computed only once; a lost
+    # block is recomputed from the same deterministic plan.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = staged.repartitionByRange(*order).sortWithinPartitions(*order)
+        tagged = ordered.select(
+            "*", F.spark_partition_id().alias("_pid"),
+            F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    finally:
+        staged.unpersist()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -22,15 +22,21 @@ BATCH_TABLES = ("activity_batch1", "activity_batch2")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan yields
-    fewer partitions (a small table stored as one row group is read by one
-    task). Inputs already split into enough partitions are left as they are,
-    so large tables never pay for an extra shuffle."""
+    """Spread ``df`` over the session's parallelism when its scan yields fewer
+    partitions (a small table stored as one row group is read by one task).
+    Inputs already split into enough partitions are left as they are, so
+    large tables never pay for an extra shuffle.
+
+    Rows are hashed on their scan position (``monotonically_increasing_id``),
+    which a rerun of the same scan reproduces, so a retried task gets the same
+    rows; unlike round-robin this needs no sort of the input, and unlike a
+    hash of the values it also spreads repeated identical rows.
+    """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def table_path(data_dir: str, name: str) -> str:
