@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from helpers import bag
+from helpers import assert_same, bag
 from usagelens.operators.activity import first_versions, upsert
 from usagelens.plans import incremental, jobs, merge, trends
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA
@@ -101,5 +101,5 @@ def test_incremental_result_equals_the_full_job(spark, small_dir, scratch):
     assert state.apply(part_b, categories, "b")
     assert not state.apply(part_b, categories, "b")
     want = bag(jobs.moving_average(spark, small_dir).collect())
-    assert bag(state.result().collect()) == want
+    assert_same(bag(state.result().collect()), want)
     assert state.applied() == ["a", "b"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import bag
+from helpers import assert_same, bag
 from usagelens.operators.activity import first_versions
 from usagelens.operators.prepare import clean_activity, hourly_means
 from usagelens.plans import jobs, trends as batch_trends
@@ -51,9 +51,9 @@ def test_streaming_trends_equal_batch_over_on_time_rows(spark, small_dir, scratc
     _run_twice(rows, "received_at", scratch, run)
     job = holder["job"]
     on = rows.where(on_time()).select(*ACTIVITY_COLUMNS)
-    assert bag(job.hourly().collect()) == bag(hourly_means(clean_activity(on)).collect())
+    assert_same(bag(job.hourly().collect()), bag(hourly_means(clean_activity(on)).collect()))
     want = batch_trends.usage_trends(on, categories)
-    assert bag(job.result().collect()) == bag(want.collect())
+    assert_same(bag(job.result().collect()), bag(want.collect()))
     assert job.late_rows().count() == rows.where(~on_time()).count()
 
 
