@@ -74,3 +74,18 @@ def test_local_hour_and_week_start(spark):
     starts = [r.w for r in days.select(week_start(F.col("d")).alias("w")).collect()]
     assert starts == [dt.date(2025, 10, 13), dt.date(2025, 10, 20), dt.date(2025, 10, 20),
                       dt.date(2025, 10, 20), dt.date(2025, 10, 27)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Kiritimati"])
+def test_utc_date_ignores_session_zone(spark, zone):
+    from usagelens.functions.timezones import utc_date
+    rows = [(dt.datetime(2025, 10, 1, 0, 0, tzinfo=UTC), dt.date(2025, 10, 1)),
+            (dt.datetime(2025, 10, 1, 23, 59, 59, tzinfo=UTC), dt.date(2025, 10, 1)),
+            (dt.datetime(1969, 12, 31, 23, 0, tzinfo=UTC), dt.date(1969, 12, 31))]
+    df = spark.createDataFrame(rows, "timestamp timestamp, expected date")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = df.select(utc_date(F.col("timestamp")).alias("d"), "expected").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r.d == r.expected for r in got)

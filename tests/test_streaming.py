@@ -95,4 +95,10 @@ def test_streaming_hourly_active_users(spark, small_dir, scratch):
         F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("rows"))
     assert bag(got.collect()) == bag(want.collect())
     closed = trends.hourly_active_users(spark, state, closed_only=True)
-    assert 0 < closed.count() <= got.count()
+    closed_rows = closed.collect()
+    assert closed_rows
+    # Each closed hour is emitted once, with its final counts.
+    keys = [(r.window_start, r.application) for r in closed_rows]
+    assert len(keys) == len(set(keys))
+    final = {(r.window_start, r.application): (r.users, r.rows) for r in got.collect()}
+    assert all(final[(r.window_start, r.application)] == (r.users, r.rows) for r in closed_rows)

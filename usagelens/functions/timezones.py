@@ -59,6 +59,11 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant, session-independent."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def column_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 

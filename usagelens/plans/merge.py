@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.functions.timezones import utc_date
 from usagelens.operators.activity import latest_versions
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, DELIVERED_COLUMNS
 from usagelens.sources import storage
@@ -30,8 +31,7 @@ PARTITION = "_day"
 
 def utc_day(ts: str = "timestamp") -> Column:
     """UTC calendar day of an instant, without the session time zone."""
-    micros = F.unix_micros(ts)
-    return F.to_date(F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400_000_000))))
+    return utc_date(F.col(ts))
 
 
 def _log_dir(table: str) -> str:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.functions.timezones import utc_date
 from usagelens.plans import merge as stored_merge
 from usagelens.schemas import DELIVERED_COLUMNS
 from usagelens.sources import storage
@@ -35,9 +36,7 @@ def _key_present():
 
 
 def _utc_day():
-    return F.to_date(F.timestamp_micros(F.unix_micros("timestamp")
-                                        - F.pmod(F.unix_micros("timestamp"),
-                                                 F.lit(86_400_000_000))))
+    return utc_date(F.col("timestamp"))
 
 
 def run_first_versions(arriving: DataFrame, state_dir: str) -> None:

@@ -21,10 +21,10 @@ the on-time rows, whatever the micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.functions.timezones import PARIS, day_column, utc_hour_start
+from usagelens.functions.timezones import PARIS, day_column, utc_date, utc_hour_start
 from usagelens.operators.prepare import HOURLY_KEYS, clean_activity, hourly_means, join_categories
 from usagelens.operators.segments import compare_segments
 from usagelens.plans.trends import read_trends, store_trends, trends_from_comparisons
@@ -124,14 +124,22 @@ class StreamingTrends:
         return self.spark.read.parquet(self.path("late"))
 
 
+def _closing_after(lateness_hours: float) -> Column:
+    """When an hour can no longer change: its end plus the allowed lateness."""
+    return F.timestamp_add("MICROSECOND", F.lit(int((lateness_hours + 1) * 3_600_000_000)),
+                           F.col("window_start"))
+
+
 def run_hourly_active_users(spark: SparkSession, arriving: DataFrame, state_dir: str,
                             lateness_hours: float = ALLOWED_LATENESS_HOURS) -> None:
     """Distinct active users per UTC hour and application over arriving rows.
 
     The state store keeps one row count per (hour, application, user); each
-    micro-batch's updated counts go to a change log, and a closed-hours log
-    records, per batch, the hours that can no longer change because every
-    later on-time row must have arrived after them.
+    micro-batch's updated counts go to a change log partitioned by UTC day.
+    Arrivals come in receipt order, so once a batch has seen a receipt time
+    past an hour's end plus the allowed lateness, no on-time row can still
+    change that hour: the batch then emits the hour's final counts, once, to
+    the closed-hours log.
     """
     root = state_dir.rstrip("/")
     rule = on_time(lateness_hours)
@@ -144,11 +152,32 @@ def run_hourly_active_users(spark: SparkSession, arriving: DataFrame, state_dir:
                        "application", "user_id", "received_at")
                .groupBy("window_start", "application", "user_id")
                .agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("seen_until")))
+    closes = _closing_after(lateness_hours)
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(updated.drop("seen_until"), f"{root}/user_hour_changes", batch_id)
-        horizon = updated.agg(F.max("seen_until").alias("seen_until"))
-        changelog.write_batch(horizon, f"{root}/progress", batch_id)
+        spark_ = updated.sparkSession
+        changes_root, progress_root = f"{root}/user_hour_changes", f"{root}/progress"
+        changelog.write_batch(updated.drop("seen_until").withColumn(
+            "_day", utc_date(F.col("window_start"))), changes_root, batch_id, ["_day"])
+        changelog.write_batch(updated.agg(F.max("seen_until").alias("seen_until")),
+                              progress_root, batch_id)
+        progress = changelog.read_all(spark_, progress_root)
+        marks = progress.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("seen_until"))).alias("before"),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("seen_until"))).alias("now"),
+        ).first()
+        if marks["now"] is None:
+            return
+        before = marks["before"]
+        closing = closes <= F.lit(marks["now"])
+        if before is not None:
+            closing = closing & (closes > F.lit(before))
+        changes = changelog.read_all(spark_, changes_root)
+        per_user = changelog.latest_by_key(changes.drop("_day").where(closing),
+                                           ["window_start", "application", "user_id"])
+        closed = per_user.groupBy("window_start", "application").agg(
+            F.count(F.lit(1)).alias("users"), F.sum("rows").cast("long").alias("rows"))
+        changelog.write_batch(closed, f"{root}/closed_hours", batch_id)
 
     updates = (counted.writeStream.outputMode("update").foreachBatch(on_batch)
                .option("checkpointLocation", f"{root}/checkpoints/users")
@@ -157,24 +186,18 @@ def run_hourly_active_users(spark: SparkSession, arriving: DataFrame, state_dir:
     updates.awaitTermination()
 
 
-def hourly_active_users(spark: SparkSession, state_dir: str, closed_only: bool = False,
-                        lateness_hours: float = ALLOWED_LATENESS_HOURS) -> DataFrame:
-    """Users and rows per (window_start, application) from the change log.
+def hourly_active_users(spark: SparkSession, state_dir: str,
+                        closed_only: bool = False) -> DataFrame:
+    """Users and rows per (window_start, application).
 
-    With ``closed_only``, only hours that can no longer change are returned:
-    those ending more than the allowed lateness before the latest arrival
-    processed.
+    By default from the change log, covering every on-time row seen so far;
+    with ``closed_only``, the hours emitted once they could no longer change.
     """
     root = state_dir.rstrip("/")
-    changes = changelog.read_all(spark, f"{root}/user_hour_changes")
+    if closed_only:
+        closed = changelog.read_all(spark, f"{root}/closed_hours")
+        return closed.select("window_start", "application", "users", "rows")
+    changes = changelog.read_all(spark, f"{root}/user_hour_changes").drop("_day")
     per_user = changelog.latest_by_key(changes, ["window_start", "application", "user_id"])
-    out = per_user.groupBy("window_start", "application").agg(
+    return per_user.groupBy("window_start", "application").agg(
         F.count(F.lit(1)).alias("users"), F.sum("rows").cast("long").alias("rows"))
-    if closed_only:
-        progress = changelog.read_all(spark, f"{root}/progress")
-        seen_until = progress.agg(F.max("seen_until")).first()[0]
-        closes = F.timestamp_add("MICROSECOND",
-                                 F.lit(int((lateness_hours + 1) * 3_600_000_000)),
-                                 F.col("window_start"))
-        out = out.where(closes < F.lit(seen_until)) if seen_until else out.limit(0)
-    return out
