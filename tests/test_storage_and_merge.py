@@ -103,3 +103,15 @@ def test_incremental_result_equals_the_full_job(spark, small_dir, scratch):
     want = bag(jobs.moving_average(spark, small_dir).collect())
     assert_same(bag(state.result().collect()), want)
     assert state.applied() == ["a", "b"]
+
+
+def test_quarantine_splits_every_row_once(spark, small_dir, scratch):
+    from usagelens.operators import quality
+    from usagelens.sources.tables import read_deliveries
+    rows = read_deliveries(spark, small_dir).drop("table_name")
+    quality.store_validated(quality.with_validation(rows), f"{scratch}/q")
+    clean = quality.clean_table(spark, f"{scratch}/q")
+    bad = quality.quarantine_table(spark, f"{scratch}/q")
+    assert clean.count() + bad.count() == rows.count()
+    assert bad.where("reason IS NULL").count() == 0
+    assert clean.columns == rows.columns

@@ -21,6 +21,7 @@ from usagelens.functions.demographics import (
 )
 from usagelens.functions.timezones import PARIS, local_date
 from usagelens.schemas import DELIVERED_COLUMNS
+from usagelens.sources import storage
 
 # Measure rules: name -> condition under which a row breaks it. A rule is only
 # checked when the values it involves are not NULL (NULL comparisons are NULL).
@@ -162,3 +163,21 @@ def validation_failure(well_formed_age_gender: Column | None = None) -> Column:
 
 def with_validation(delivered: DataFrame) -> DataFrame:
     return delivered.withColumn("reason", validation_failure())
+
+
+def store_validated(checked: DataFrame, target: str) -> str:
+    """Write validated rows once, as one dataset partitioned by verdict:
+    ``verdict=clean`` holds the rows for the trend job, ``verdict=quarantine``
+    the others with the rule they failed. One scan of the input feeds both."""
+    verdict = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return storage.publish(checked.withColumn("verdict", verdict), target,
+                           partition_by=["verdict"])
+
+
+def clean_table(spark, target: str) -> DataFrame:
+    rows = spark.read.parquet(target).where(F.col("verdict") == "clean")
+    return rows.drop("verdict", "reason")
+
+
+def quarantine_table(spark, target: str) -> DataFrame:
+    return spark.read.parquet(target).where(F.col("verdict") == "quarantine").drop("verdict")

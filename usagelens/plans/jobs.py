@@ -240,12 +240,11 @@ def application_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits both deliveries into a clean table and a quarantine table (with
-    the first failed rule) and returns the stored clean rows."""
-    checked = quality.with_validation(read_deliveries(spark, data_dir).drop("table_name"))
+    the first failed rule) in one pass, and returns the stored clean rows."""
     target = storage.work_path(spark, "quarantine_activity")
-    storage.publish(checked.where(F.col("reason").isNull()).drop("reason"), f"{target}/clean")
-    storage.publish(checked.where(F.col("reason").isNotNull()), f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    checked = quality.with_validation(read_deliveries(spark, data_dir).drop("table_name"))
+    quality.store_validated(checked, target)
+    return quality.clean_table(spark, target)
 
 
 # Deliveries: de-duplication and merges

@@ -115,8 +115,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def publish(df: DataFrame, target: str, mode: str = "errorifexists",
-            fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as one unpartitioned dataset at ``target``, atomically.
+            fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> str:
+    """Write ``df`` as one dataset at ``target`` (unpartitioned unless
+    ``partition_by`` names columns), atomically.
 
     ``mode``: ``"errorifexists"`` (default) fails without writing when
     ``target`` holds a complete dataset; ``"overwrite"`` replaces it. A folder
@@ -136,7 +137,10 @@ def publish(df: DataFrame, target: str, mode: str = "errorifexists",
         raise OutputExistsError(f"{target} already holds a dataset")
     run_id = uuid.uuid4().hex[:12]
     staging = f"{target}.staging-{run_id}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(staging)
+    writer = df.write.format(fmt).options(**options).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(staging)
     if present:
         kind = "replaced" if complete else "incomplete"
         rename(spark, target, f"{target}.{kind}-{run_id}")
