@@ -102,3 +102,12 @@ def test_streaming_hourly_active_users(spark, small_dir, scratch):
     assert len(keys) == len(set(keys))
     final = {(r.window_start, r.application): (r.users, r.rows) for r in got.collect()}
     assert all(final[(r.window_start, r.application)] == (r.users, r.rows) for r in closed_rows)
+
+
+def test_streaming_dedup_with_a_redelivery_horizon(spark, small_dir, scratch):
+    rows = read_deliveries(spark, small_dir)
+    state = _run_twice(rows, "received_at", scratch,
+                       lambda landing, st: merge.run_first_versions(
+                           activity_stream(spark, landing), st, redelivery_horizon="30 days"))
+    got = merge.first_versions(spark, state)
+    assert bag(got.collect()) == bag(first_versions(rows).collect())

@@ -39,8 +39,16 @@ def _utc_day():
     return utc_date(F.col("timestamp"))
 
 
-def run_first_versions(arriving: DataFrame, state_dir: str) -> None:
-    """Pass each key's first received rows through to ``<state_dir>/rows``."""
+def run_first_versions(arriving: DataFrame, state_dir: str,
+                       redelivery_horizon: str | None = None) -> None:
+    """Pass each key's first received rows through to ``<state_dir>/rows``.
+
+    By default every distinct row ever passed stays in the state store, which
+    is exact but grows with the stream. ``redelivery_horizon`` (for example
+    ``"10 days"``) bounds it: exact repeats are then only recognised within
+    that span of receipt time (``dropDuplicatesWithinWatermark``), which is
+    exact as long as no copy arrives later than the horizon after the first.
+    """
     root = state_dir.rstrip("/")
     rows_root, seen_root = f"{root}/rows", f"{root}/first_seen"
 
@@ -76,8 +84,13 @@ def run_first_versions(arriving: DataFrame, state_dir: str) -> None:
         finally:
             batch.unpersist()
 
-    (arriving.select(*DELIVERED_COLUMNS).dropDuplicates(list(DELIVERED_COLUMNS))
-     .writeStream.foreachBatch(on_batch)
+    rows = arriving.select(*DELIVERED_COLUMNS)
+    if redelivery_horizon:
+        rows = (rows.withWatermark("received_at", redelivery_horizon)
+                .dropDuplicatesWithinWatermark(list(DELIVERED_COLUMNS)))
+    else:
+        rows = rows.dropDuplicates(list(DELIVERED_COLUMNS))
+    (rows.writeStream.foreachBatch(on_batch)
      .option("checkpointLocation", f"{root}/checkpoints/rows")
      .trigger(availableNow=True).start().awaitTermination())
 
