@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,50 +99,54 @@ class TrendState:
 
     def apply(self, activity: DataFrame, categories: DataFrame, batch_id: str) -> bool:
         """Fold one batch of raw activity into the state and republish the
-        result. Returns False when ``batch_id`` was already applied."""
+        result. Returns False when ``batch_id`` was already applied.
+
+        The batch's raw rows are read once: their hourly partials are kept
+        (memory, then disk) while the merged hourly state is written, and the
+        comparisons of the touched days are computed from that written state.
+        """
         applied = self.applied()
         if batch_id in applied:
             if not storage.is_complete(self.spark, self.result_path):
                 self._publish_result()
             return False
-        new = hourly_partials(activity)
-        old = self._read("hourly")
-        merged = new if old is None else merge_partials(old, new)
-
-        with_day = merged.withColumn("_day", day_column(merged, "timestamp", self.zone))
-        touched = (new.select(day_column(new, "timestamp", self.zone).alias("_day"))
-                   .distinct())
-        on_touched = with_day["_day"].eqNullSafe(touched["_day"])
-        affected = with_day.join(touched, on_touched, "left_semi").drop("_day")
-        enriched = join_categories(means_from_partials(affected), categories)
-        fresh = compare_segments(enriched.withColumn(
-            "timestamp", day_column(enriched, "timestamp", self.zone)))
-
-        stored = self._read("comparisons")
-        if stored is not None:
-            kept = stored.join(touched, stored["timestamp"].eqNullSafe(touched["_day"]),
-                               "left_anti")
-            comparisons = kept.unionByName(fresh)
-        else:
-            comparisons = fresh
-        batches = self.spark.createDataFrame([(b,) for b in applied + [batch_id]],
-                                             "batch_id string")
-        self._write_snapshot(merged, comparisons, batches)
+        new = hourly_partials(activity).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            run_id = uuid.uuid4().hex[:12]
+            staging = f"{self.snapshot}.staging-{run_id}"
+            old = self._read("hourly")
+            merged = new if old is None else merge_partials(old, new)
+            merged.write.parquet(f"{staging}/hourly")
+
+            hourly = self.spark.read.parquet(f"{staging}/hourly")
+            touched = (new.select(day_column(new, "timestamp", self.zone).alias("_day"))
+                       .distinct())
+            with_day = hourly.withColumn("_day", day_column(hourly, "timestamp", self.zone))
+            affected = (with_day.join(touched, with_day["_day"].eqNullSafe(touched["_day"]),
+                                      "left_semi").drop("_day"))
+            enriched = join_categories(means_from_partials(affected), categories)
+            fresh = compare_segments(enriched.withColumn(
+                "timestamp", day_column(enriched, "timestamp", self.zone)))
+            stored = self._read("comparisons")
+            if stored is not None:
+                kept = stored.join(touched, stored["timestamp"].eqNullSafe(touched["_day"]),
+                                   "left_anti")
+                comparisons = kept.unionByName(fresh)
+            else:
+                comparisons = fresh
+            comparisons.write.parquet(f"{staging}/comparisons")
+            batches = self.spark.createDataFrame([(b,) for b in applied + [batch_id]],
+                                                 "batch_id string")
+            batches.coalesce(1).write.parquet(f"{staging}/batches")
+            storage.write_text(self.spark, f"{staging}/{storage.SUCCESS_MARKER}", "")
+            if storage.exists(self.spark, self.snapshot):
+                storage.rename(self.spark, self.snapshot, f"{self.snapshot}.replaced-{run_id}")
+            storage.rename(self.spark, staging, self.snapshot)
+        finally:
+            new.unpersist()
         self._publish_result()
         return True
 
-    def _write_snapshot(self, hourly: DataFrame, comparisons: DataFrame,
-                        batches: DataFrame) -> None:
-        run_id = uuid.uuid4().hex[:12]
-        staging = f"{self.snapshot}.staging-{run_id}"
-        hourly.write.parquet(f"{staging}/hourly")
-        comparisons.write.parquet(f"{staging}/comparisons")
-        batches.coalesce(1).write.parquet(f"{staging}/batches")
-        storage.write_text(self.spark, f"{staging}/{storage.SUCCESS_MARKER}", "")
-        if storage.exists(self.spark, self.snapshot):
-            storage.rename(self.spark, self.snapshot, f"{self.snapshot}.replaced-{run_id}")
-        storage.rename(self.spark, staging, self.snapshot)
-
     def _publish_result(self) -> None:
         comparisons = self._read("comparisons")
         store_trends(trends_from_comparisons(comparisons), self.result_path, "overwrite")
