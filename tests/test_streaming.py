@@ -111,3 +111,25 @@ def test_streaming_dedup_with_a_redelivery_horizon(spark, small_dir, scratch):
                            activity_stream(spark, landing), st, redelivery_horizon="30 days"))
     got = merge.first_versions(spark, state)
     assert bag(got.collect()) == bag(first_versions(rows).collect())
+
+
+def test_compacting_the_hourly_log_keeps_the_result_and_later_runs(spark, small_dir, scratch):
+    rows = read_deliveries(spark, small_dir)
+    categories = read_categories(spark, small_dir)
+    landing = f"{scratch}/landing"
+    state = f"{scratch}/state"
+    _stage(rows, landing, range(0, 2), "received_at")
+    job = trends.StreamingTrends(spark, state, categories)
+    job.run(activity_stream(spark, f"{landing}/*/*.parquet"))
+    before = bag(job.hourly().collect())
+    from usagelens.streaming import changelog
+    assert len(changelog.committed_batches(spark, job.path("hourly_changes"))) >= 2
+    job.compact()
+    assert len(changelog.committed_batches(spark, job.path("hourly_changes"))) == 1
+    assert bag(job.hourly().collect()) == before
+    _stage(rows, landing, range(2, PARTS), "received_at")
+    job.run(activity_stream(spark, f"{landing}/*/*.parquet"))
+    on = rows.where(on_time()).select(*ACTIVITY_COLUMNS)
+    assert_same(bag(job.hourly().collect()), bag(hourly_means(clean_activity(on)).collect()))
+    assert_same(bag(job.result().collect()),
+                bag(batch_trends.usage_trends(on, categories).collect()))

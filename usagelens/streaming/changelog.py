@@ -9,6 +9,7 @@ the latest version of each key over all batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +67,41 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    names = [n for n in storage.list_dir(spark, root)
+             if n.startswith("batch_id=") and "." not in n]
+    return sorted(int(n.split("=", 1)[1]) for n in names)
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str],
+            partition_by: Sequence[str] = ()) -> int | None:
+    """Fold every committed batch of a latest-by-key log into its last batch.
+
+    The folded folder keeps the last batch id and holds each key's latest
+    row, so readers resolve the same rows from fewer files, and a replay of
+    the last batch still finds it committed. The last batch's original folder
+    is swapped out first, then the older ones are moved aside; a stop half
+    way leaves older batches whose rows the folded batch already supersedes.
+    Run it between runs of the stream, not while one is writing. Returns the
+    folded batch id, or None when there was nothing to fold.
+    """
+    ids = committed_batches(spark, root)
+    if len(ids) < 2:
+        return None
+    last = ids[-1]
+    root = root.rstrip("/")
+    run_id = uuid.uuid4().hex[:12]
+    folded = latest_by_key(read_all(spark, root), keys)
+    staging = f"{batch_path(root, last)}.compact-{run_id}"
+    writer = folded.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    aside = f"{root}.compacted-{run_id}"
+    storage.rename(spark, batch_path(root, last), f"{aside}/batch_id={last}")
+    storage.rename(spark, staging, batch_path(root, last))
+    for i in ids[:-1]:
+        storage.rename(spark, batch_path(root, i), f"{aside}/batch_id={i}")
+    return last

@@ -102,6 +102,10 @@ class StreamingTrends:
         store_trends(trends_from_comparisons(self.comparisons(keep_order_columns=True)),
                      self.path("result"), "overwrite")
 
+    def compact(self) -> None:
+        """Fold the hourly change log into one batch (run between runs)."""
+        changelog.compact(self.spark, self.path("hourly_changes"), HOURLY_KEYS, ["day"])
+
     def hourly(self) -> DataFrame:
         """Current hourly means over the on-time rows seen so far."""
         changes = changelog.read_all(self.spark, self.path("hourly_changes"))
