@@ -210,3 +210,33 @@ def test_exponential_smoothing_matches_the_recursion(spark, small_dir):
             if r.value is not None:
                 level = r.value if level is None else 0.3 * r.value + 0.7 * level
             assert (level is None and r.smoothed is None) or abs(r.smoothed - level) < 1e-9
+
+
+def test_null_segments_share_one_series_in_dimension_order(spark):
+    # One row with no age, no gender and no category, on two days.
+    def row(d, t):
+        return (dt.datetime(2021, 1, d, 10, tzinfo=UTC), 1, "x", "Unknown", t, 0, 0, 0)
+    activity = spark.createDataFrame([row(1, 10), row(2, 20)], ACTIVITY_SCHEMA)
+    lookup = spark.createDataFrame([("App1", "Category1")], CATEGORIES_SCHEMA)
+    out = usage_trends(activity, lookup, keep_order_columns=True).orderBy(
+        "timestamp", "_dim").collect()
+    assert [(r.criterion, r.variable, r["_dim"]) for r in out] == [(None, None, d) for d in
+                                                                  (0, 1, 2, 0, 1, 2)]
+    assert [r["index"] for r in out] == [None, 10.0, 10.0, 10.0, 20.0, 20.0]
+
+
+def test_same_result_whatever_the_input_order(spark, small_dir):
+    from usagelens.sources.tables import read_activity, read_categories
+    lookup = read_categories(spark, small_dir)
+    a = read_activity(spark, small_dir, "activity_batch1")
+    b = read_activity(spark, small_dir, "activity_batch2")
+    forward = usage_trends(a.union(b), lookup).collect()
+    shuffled = usage_trends(b.union(a).orderBy(F.rand(5)).repartition(5), lookup).collect()
+    def key(r):
+        return tuple((v is None, str(v)) for v in r[:3]) + (r[3] is None, r[3] or 0.0)
+    fa, sa = sorted(forward, key=key), sorted(shuffled, key=key)
+    assert len(fa) == len(sa)
+    for x, y in zip(fa, sa):
+        assert x[:3] == y[:3]
+        for p, q in zip(x[3:], y[3:]):
+            assert (p is None and q is None) or abs(p - q) <= 1e-9 * max(1.0, abs(p))
