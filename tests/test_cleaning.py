@@ -7,7 +7,7 @@ import pytest
 from usagelens.functions.demographics import age_band
 from usagelens.operators.prepare import clean_activity, split_age_gender
 
-# (age_gender, age, raw gender) covering the lenient parsing rules.
+# Made-up age_gender values with the age and raw gender the lenient parsing gives.
 SPLIT_CASES = [
     ("25", 25, None),
     ("25-", 25, ""),
@@ -39,6 +39,7 @@ def test_split_is_lenient_in_both_cast_modes(spark, ansi):
 
 
 def test_cleaning_recodes_gender_and_keeps_columns(spark):
+    # Made-up users and codes.
     rows = [("25-M", 1), ("34-F", 2), ("40-H", 3), ("29-m", 4), ("22-f", 5), ("30-h", 6),
             ("31-M ", 7)]
     df = spark.createDataFrame(rows, "age_gender string, user_id bigint")

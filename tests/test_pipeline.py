@@ -18,6 +18,7 @@ UTC = dt.timezone.utc
 
 
 def test_hourly_means_of_two_groups(spark):
+    # Made-up hourly activity of two segments.
     rows = [("2021-01-01 00:00:00", "M", 25, "App1", 30, 2, 1, 1),
             ("2021-01-01 00:00:00", "M", 25, "App1", 40, 3, 2, 2),
             ("2021-01-01 00:00:00", "F", 30, "App2", 20, 1, 1, 0),
@@ -31,6 +32,7 @@ def test_hourly_means_of_two_groups(spark):
 
 
 def test_left_join_keeps_misses_and_multiplies_repeated_keys(spark):
+    # Made-up applications and categories.
     hourly = spark.createDataFrame([("App1", 30), ("App2", 40), ("App3", 50), (None, 60)],
                                    "application string, time_spent bigint")
     lookup = spark.createDataFrame([("App1", "Category1"), ("App2", "Category2")],
@@ -88,6 +90,7 @@ def test_distributed_moving_average_equals_one_window(spark, block_rows):
 
 
 def _worked_example(spark):
+    """Made-up activity of four users over two days, with a two-row lookup."""
     def ts(d, h):
         return dt.datetime(2021, 1, d, h, tzinfo=UTC)
     first = [(ts(1, 10), 1, "20-M", "App1", 10, 0, 0, 0),

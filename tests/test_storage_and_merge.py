@@ -56,6 +56,7 @@ def _delivered(spark, rows):
 
 
 def test_upsert_keeps_latest_version_and_second_delivery_on_ties(spark):
+    # Made-up deliveries of one hour for three users.
     t, r1, r2 = (dt.datetime(2025, 10, 1, h, tzinfo=UTC) for h in (0, 1, 5))
     stored = _delivered(spark, [(t, 1, "30-M", "A", 10, 1, 1, 1, r1),
                                 (t, 1, "30-M", "A", 10, 1, 1, 1, r1),
@@ -82,6 +83,7 @@ def test_merging_a_delivery_twice_changes_nothing(spark, small_dir, scratch):
 
 
 def test_first_versions_keep_least_receipt(spark):
+    # Made-up redeliveries of one key.
     t, r1, r2 = (dt.datetime(2025, 10, 1, h, tzinfo=UTC) for h in (0, 1, 5))
     rows = _delivered(spark, [(t, 1, "30-M", "A", 10, 1, 1, 1, r2),
                               (t, 1, "30-M", "A", 11, 1, 1, 1, r1),
