@@ -183,6 +183,10 @@ def test_trend_plan_stays_on_the_jvm_and_spreads_the_window(spark, small_dir):
     trend_plan = jobs.combine_comparisons(spark, small_dir)._jdf.queryExecution()
     text = trend_plan.executedPlan().toString()
     assert "Expand" in text and "BroadcastHashJoin" in text
+    # Each delivery is scanned once, reading only the columns the job uses.
+    assert text.count("activity_batch1.parquet") == 1
+    assert text.count("activity_batch2.parquet") == 1
+    assert "received_at" not in text and "times_opened" not in text
 
 
 def test_ascending_preview_and_latest_rows(spark, small_dir):
