@@ -198,8 +198,15 @@ def sorted_and_latest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 
 
 def scan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup by its fixed two-column schema, unchanged (repeats kept)."""
-    return read_categories(spark, data_dir)
+    """The lookup by its fixed two-column schema, unchanged (repeats kept).
+
+    Applications listed more than once, with their row counts, are written
+    beside it as a report, since each extra listing multiplies joined rows.
+    """
+    lookup = read_categories(spark, data_dir)
+    report = storage.work_path(spark, "scan_categories_repeated_keys")
+    storage.publish(quality.duplicate_category_keys(lookup), report)
+    return lookup
 
 
 def duplicate_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
