@@ -91,7 +91,9 @@ def test_first_versions_keep_least_receipt(spark):
     assert {r.time_spent for r in first_versions(rows).collect()} == {11, 12}
 
 
-def test_incremental_result_equals_the_full_job(spark, small_dir, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_result_equals_the_full_job(spark, data_root, folder, scratch):
+    small_dir = f"{data_root}/{folder}"
     categories = read_categories(spark, small_dir)
     b1 = read_activity(spark, small_dir, "activity_batch1")
     b2 = read_activity(spark, small_dir, "activity_batch2")

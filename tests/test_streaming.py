@@ -7,6 +7,7 @@ Its final output must equal the batch job over the on-time rows.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def _run_twice(rows, order_col, scratch, run):
     return f"{scratch}/state"
 
 
-def test_streaming_trends_equal_batch_over_on_time_rows(spark, small_dir, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_trends_equal_batch_over_on_time_rows(spark, data_root, folder, scratch):
+    small_dir = f"{data_root}/{folder}"
     rows = read_deliveries(spark, small_dir)
     categories = read_categories(spark, small_dir)
     holder = {}
