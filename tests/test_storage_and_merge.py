@@ -44,7 +44,7 @@ def test_rerunning_the_trend_job_after_a_stop(spark, small_dir, scratch):
         f.write(b"partial")
     first = bag(jobs.run_usage_trends(spark, small_dir, target, mode="overwrite").collect())
     again = bag(jobs.run_usage_trends(spark, small_dir, target, mode="overwrite").collect())
-    assert first == again
+    assert_same(first, again)
     with pytest.raises(storage.OutputExistsError):
         jobs.run_usage_trends(spark, small_dir, target)
     assert bag(trends.read_trends(spark, target).collect()) == first
