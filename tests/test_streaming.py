@@ -136,3 +136,21 @@ def test_compacting_the_hourly_log_keeps_the_result_and_later_runs(spark, small_
     assert_same(bag(job.hourly().collect()), bag(hourly_means(clean_activity(on)).collect()))
     assert_same(bag(job.result().collect()),
                 bag(batch_trends.usage_trends(on, categories).collect()))
+
+
+def test_streaming_trends_with_compaction_while_running(spark, small_dir, scratch):
+    rows = read_deliveries(spark, small_dir)
+    categories = read_categories(spark, small_dir)
+    holder = {}
+
+    def run(landing, state):
+        job = trends.StreamingTrends(spark, state, categories, compact_every=2)
+        job.run(activity_stream(spark, landing))
+        holder["job"] = job
+    _run_twice(rows, "received_at", scratch, run)
+    job = holder["job"]
+    from usagelens.streaming import changelog
+    assert len(changelog.committed_batches(spark, job.path("hourly_changes"))) <= 2
+    on = rows.where(on_time()).select(*ACTIVITY_COLUMNS)
+    assert_same(bag(job.result().collect()),
+                bag(batch_trends.usage_trends(on, categories).collect()))

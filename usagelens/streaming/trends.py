@@ -40,12 +40,13 @@ class StreamingTrends:
 
     ``state_dir`` holds the checkpoints, the change logs, the late-row table
     and the published result; rerunning :meth:`run` on the same ``state_dir``
-    resumes where the previous run stopped.
+    resumes where the previous run stopped. With ``compact_every`` the hourly
+    change log is folded every that many micro-batches.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, categories: DataFrame,
                  zone: str = PARIS, lateness_hours: float = ALLOWED_LATENESS_HOURS,
-                 level: str = "trends"):
+                 level: str = "trends", compact_every: int | None = None):
         if level not in LEVELS:
             raise ValueError(f"level must be one of {LEVELS}")
         self.spark = spark
@@ -54,6 +55,7 @@ class StreamingTrends:
         self.zone = zone
         self.lateness_hours = lateness_hours
         self.level = level
+        self.compact_every = compact_every
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -79,6 +81,10 @@ class StreamingTrends:
         updated.persist()
         try:
             changelog.write_batch(updated, self.path("hourly_changes"), batch_id, ["day"])
+            # Micro-batches run one at a time, so folding the log here never
+            # races a writer; a replayed batch still finds its folder committed.
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact()
             if self.level in ("comparisons", "trends"):
                 touched = updated.select("day").distinct()
                 self._recompute_days(touched, batch_id)
