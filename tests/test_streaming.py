@@ -15,6 +15,7 @@ from helpers import assert_same, bag
 from usagelens.operators.activity import first_versions
 from usagelens.operators.prepare import clean_activity, hourly_means
 from usagelens.plans import jobs, trends as batch_trends
+from usagelens.schemas import RESULT_COLUMNS
 from usagelens.schemas import ACTIVITY_COLUMNS
 from usagelens.sources import csv_lines
 from usagelens.sources.tables import read_categories, read_csv_lines, read_deliveries
@@ -24,6 +25,11 @@ from usagelens.streaming.sources import activity_stream, csv_lines_stream, on_ti
 PARTS = 4
 
 
+def combine_comparisons_of(activity, categories):
+    result = batch_trends.usage_trends(activity, categories)
+    return result.select(*RESULT_COLUMNS[:4])
+
+
 def _stage(rows, landing, parts, order_col):
     ranked = rows.withColumn("_part", F.ntile(PARTS).over(Window.orderBy(order_col)))
     for i in parts:
@@ -151,6 +157,9 @@ def test_streaming_trends_with_compaction_while_running(spark, small_dir, scratc
     job = holder["job"]
     from usagelens.streaming import changelog
     assert len(changelog.committed_batches(spark, job.path("hourly_changes"))) <= 2
+    assert len(changelog.committed_batches(spark, job.path("comparison_changes"))) <= 2
     on = rows.where(on_time()).select(*ACTIVITY_COLUMNS)
+    assert_same(bag(job.comparisons().collect()),
+                bag(combine_comparisons_of(on, categories).collect()))
     assert_same(bag(job.result().collect()),
                 bag(batch_trends.usage_trends(on, categories).collect()))

@@ -75,25 +75,23 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names)
 
 
-def compact(spark: SparkSession, root: str, keys: Sequence[str],
-            partition_by: Sequence[str] = ()) -> int | None:
-    """Fold every committed batch of a latest-by-key log into its last batch.
+def latest_groups(changes: DataFrame, group: str) -> DataFrame:
+    """For each value of ``group`` (NULL a value), the rows of the latest batch
+    that wrote that group; the batch id column is dropped."""
+    last = changes.groupBy(F.col(group).alias("_group")).agg(F.max("batch_id").alias("_last"))
+    kept = changes.join(last, F.col(group).eqNullSafe(F.col("_group"))
+                        & (F.col("batch_id") == F.col("_last")))
+    return kept.select(*[c for c in changes.columns if c != "batch_id"])
 
-    The folded folder keeps the last batch id and holds each key's latest
-    row, so readers resolve the same rows from fewer files, and a replay of
-    the last batch still finds it committed. The last batch's original folder
-    is swapped out first, then the older ones are moved aside; a stop half
-    way leaves older batches whose rows the folded batch already supersedes.
-    Run it between runs of the stream, not while one is writing. Returns the
-    folded batch id, or None when there was nothing to fold.
-    """
+
+def _fold(spark: SparkSession, root: str, folded_of, partition_by: Sequence[str]) -> int | None:
     ids = committed_batches(spark, root)
     if len(ids) < 2:
         return None
     last = ids[-1]
     root = root.rstrip("/")
     run_id = uuid.uuid4().hex[:12]
-    folded = latest_by_key(read_all(spark, root), keys)
+    folded = folded_of(read_all(spark, root))
     staging = f"{batch_path(root, last)}.compact-{run_id}"
     writer = folded.write
     if partition_by:
@@ -105,3 +103,25 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str],
     for i in ids[:-1]:
         storage.rename(spark, batch_path(root, i), f"{aside}/batch_id={i}")
     return last
+
+
+def compact_groups(spark: SparkSession, root: str, group: str,
+                   partition_by: Sequence[str] = ()) -> int | None:
+    """Fold a log read group by group (each group from its latest batch, as
+    :func:`latest_groups` reads it) into its last batch, like :func:`compact`."""
+    return _fold(spark, root, lambda changes: latest_groups(changes, group), partition_by)
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str],
+            partition_by: Sequence[str] = ()) -> int | None:
+    """Fold every committed batch of a latest-by-key log into its last batch.
+
+    The folded folder keeps the last batch id and holds each key's latest
+    row, so readers resolve the same rows from fewer files, and a replay of
+    the last batch still finds it committed. The last batch's original folder
+    is swapped out first, then the older ones are moved aside; a stop half
+    way leaves older batches whose rows the folded batch already supersedes.
+    Run it between runs of the stream, not while one is writing. Returns the
+    folded batch id, or None when there was nothing to fold.
+    """
+    return _fold(spark, root, lambda changes: latest_by_key(changes, keys), partition_by)

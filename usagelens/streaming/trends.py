@@ -81,13 +81,13 @@ class StreamingTrends:
         updated.persist()
         try:
             changelog.write_batch(updated, self.path("hourly_changes"), batch_id, ["day"])
-            # Micro-batches run one at a time, so folding the log here never
-            # races a writer; a replayed batch still finds its folder committed.
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self.compact()
             if self.level in ("comparisons", "trends"):
                 touched = updated.select("day").distinct()
                 self._recompute_days(touched, batch_id)
+            # Micro-batches run one at a time, so folding the logs here never
+            # races a writer; a replayed batch still finds its folders committed.
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact()
             if self.level == "trends":
                 self._publish()
         finally:
@@ -109,8 +109,10 @@ class StreamingTrends:
                      self.path("result"), "overwrite")
 
     def compact(self) -> None:
-        """Fold the hourly change log into one batch (run between runs)."""
+        """Fold the hourly and comparison change logs into one batch each."""
         changelog.compact(self.spark, self.path("hourly_changes"), HOURLY_KEYS, ["day"])
+        if changelog.committed_batches(self.spark, self.path("comparison_changes")):
+            changelog.compact_groups(self.spark, self.path("comparison_changes"), "timestamp")
 
     def hourly(self) -> DataFrame:
         """Current hourly means over the on-time rows seen so far."""
@@ -120,11 +122,8 @@ class StreamingTrends:
     def comparisons(self, keep_order_columns: bool = False) -> DataFrame:
         """Current comparison rows: per day, the rows of the last batch that touched it."""
         changes = changelog.read_all(self.spark, self.path("comparison_changes"))
-        last = changes.groupBy(F.col("timestamp").alias("_day")).agg(
-            F.max("batch_id").alias("_last"))
-        current = (changes.join(last, F.col("timestamp").eqNullSafe(F.col("_day"))
-                                & (F.col("batch_id") == F.col("_last")))
-                   .select("timestamp", "criterion", "variable", "value", "_dim", "_age"))
+        current = changelog.latest_groups(changes, "timestamp").select(
+            "timestamp", "criterion", "variable", "value", "_dim", "_age")
         return current if keep_order_columns else current.drop("_dim", "_age")
 
     def result(self) -> DataFrame:
