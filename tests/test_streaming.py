@@ -163,3 +163,17 @@ def test_streaming_trends_with_compaction_while_running(spark, small_dir, scratc
                 bag(combine_comparisons_of(on, categories).collect()))
     assert_same(bag(job.result().collect()),
                 bag(batch_trends.usage_trends(on, categories).collect()))
+
+
+def test_dedup_logs_compacted_between_runs(spark, small_dir, scratch):
+    rows = read_deliveries(spark, small_dir)
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    _stage(rows, landing, range(0, 2), "received_at")
+    merge.run_first_versions(activity_stream(spark, f"{landing}/*/*.parquet"), state)
+    merge.compact_first_versions(spark, state)
+    from usagelens.streaming import changelog
+    assert len(changelog.committed_batches(spark, f"{state}/rows")) == 1
+    _stage(rows, landing, range(2, PARTS), "received_at")
+    merge.run_first_versions(activity_stream(spark, f"{landing}/*/*.parquet"), state)
+    assert bag(merge.first_versions(spark, state).collect()) == bag(
+        first_versions(rows).collect())

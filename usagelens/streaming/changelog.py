@@ -112,6 +112,12 @@ def compact_groups(spark: SparkSession, root: str, group: str,
     return _fold(spark, root, lambda changes: latest_groups(changes, group), partition_by)
 
 
+def compact_append(spark: SparkSession, root: str,
+                   partition_by: Sequence[str] = ()) -> int | None:
+    """Fold an append-only log (every batch's rows all count) into its last batch."""
+    return _fold(spark, root, lambda changes: changes.drop("batch_id"), partition_by)
+
+
 def compact(spark: SparkSession, root: str, keys: Sequence[str],
             partition_by: Sequence[str] = ()) -> int | None:
     """Fold every committed batch of a latest-by-key log into its last batch.

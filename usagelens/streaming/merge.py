@@ -95,6 +95,14 @@ def run_first_versions(arriving: DataFrame, state_dir: str,
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def compact_first_versions(spark: SparkSession, state_dir: str) -> None:
+    """Fold the emitted rows and the first-seen log into one batch each (run
+    between runs of the stream)."""
+    root = state_dir.rstrip("/")
+    changelog.compact_append(spark, f"{root}/rows")
+    changelog.compact_append(spark, f"{root}/first_seen", ["_utc_day"])
+
+
 def first_versions(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = changelog.read_all(spark, f"{state_dir.rstrip('/')}/rows")
     return rows.select(*DELIVERED_COLUMNS)
