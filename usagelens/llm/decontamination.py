@@ -165,3 +165,13 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, span: int = 10
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"), "text_hash")
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that share no passage
+    with ``benchmark``: see ``benchmark_overlap``."""
+    leaked = stored(benchmark_overlap(documents, benchmark, span).where("contaminated").select(
+        F.xxhash64("doc_id", "text_hash").alias("key")).distinct(), "leaked-documents")
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(
+        F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"))
+    return rows.join(leaked, "key", "left_anti").select("document.*")

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,27 +112,36 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> Lan
     return model
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The language of each row of ``documents`` (doc_id, text; other columns
-    are ignored), from its whole text alone.
-
-    Returns ``doc_id``, ``lang_pred`` and ``score`` (0 to 1). A NULL text, one
-    without a letter, and every text if ``model`` is None, is ``und`` with score
-    0. Repeated rows are judged each.
-    """
-    def identify(batch):
-        texts = batch.column("text").to_pylist()
+def language_of(model: LanguageModel | None):
+    """A function of a text column: its ``lang_pred`` and ``score`` (0 to 1)."""
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
         found = [(UNKNOWN, 0.0)] * len(texts)
         readable = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         for start in range(0, len(readable), 200):
             part = readable[start:start + 200]
             for i, result in zip(part, model.predict(np.stack([letter_profile(texts[i]) for i in part]))):
                 found[i] = result
-        return {"doc_id": batch.column("doc_id"), "lang_pred": [f[0] for f in found],
-                "score": [f[1] for f in found]}
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return identify
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The language of each row of ``documents`` (doc_id, text; other columns
+    are ignored), from its whole text alone.
+
+    Returns ``doc_id``, ``lang_pred`` and ``score``. A NULL text, one without a
+    letter, and every text if ``model`` is None, is ``und`` with score 0.
+    Repeated rows are judged each.
+    """
+    return documents.select("doc_id", language_of(model)("text").alias("found")).select(
+        "doc_id", "found.lang_pred", "found.score")
+
 
-    return map_batches(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), identify,
-                       pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())]))
+def in_known_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text has a language."""
+    return documents.where(language_of(model)("text")["lang_pred"] != UNKNOWN)
 
 
 def held_out(doc_id: str = "doc_id"):

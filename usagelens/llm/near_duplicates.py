@@ -23,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.llm.batches import map_batches, stored
@@ -214,8 +214,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (0 for a NULL or
     blank text), ``component_id`` (smallest doc_id of the group), ``kept``
-    (whether doc_id is the component_id) and ``text_hash`` (``xxhash64`` of the
-    text). Texts without words are linked with nothing. Repeated rows and
+    (whether doc_id is the component_id), ``group`` (a number for the group; NULL
+    without words) and ``text_hash`` (``xxhash64`` of the text). Texts without words are linked with nothing. Repeated rows and
     repeated doc_ids are rows like any other. A NULL doc_id counts as larger
     than all others; such a row is kept if its group has no other id.
     """
@@ -239,10 +239,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
     members = narrow.join(groups, F.col("node") == F.col("set_id"), "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("group"))
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = members.join(smallest, "group").select("set_id", "component_id")
-    return (features.drop("sketch").join(found, "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"), "text_hash")
-        .select("doc_id", "n_shingles", "component_id",
-                F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
+    found = members.join(smallest, "group").select("set_id", "component_id", "group")
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return features.drop("sketch").join(found, "set_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"), "group", "text_hash")
+
+
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents``, with all their columns, without near
+    duplicates: of each group of ``near_duplicates``, the row with the smallest
+    doc_id stays. Texts without words stay, once for each doc_id."""
+    found = near_duplicates(documents, words, percent)
+    key = F.xxhash64("doc_id", "text_hash")
+    kept = (found.where("kept").groupBy(F.coalesce("group", key)).agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"))
+        .select(F.xxhash64("first.doc_id", "first.text_hash").alias("key")))
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(
+        F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"))
+    return (rows.join(kept, "key", "left_semi")
+            .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+            .where("repeat = 1").select("document.*"))
