@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -38,18 +39,16 @@ _SYMBOLS = b"#*$%&|<>!{}[]=_"
 
 def text_features(text: str | None) -> set[bytes]:
     """Distinct words of a whole text, and marks of its shape: the shares of
-    capitals and symbols, and how far its vocabulary falls short of its length
-    (the ratio of their logarithms, which hardly depends on the length). Each
-    is given as all the steps that it passes."""
+    capitals, of symbols, and of words that equal the one before them. Each is
+    given as all the steps that it passes."""
     words = alnum_words(text)
     if not words:
         return {b"# no words"}
     raw = text.encode("utf-8", "replace")
-    distinct = set(words)
     steps = {"capitals": 10 * (len(raw) - len(raw.translate(None, _UPPER))) / len(raw),
              "symbols": min(10, 50 * (len(raw) - len(raw.translate(None, _SYMBOLS))) / len(raw)),
-             "repeated": 20 * (1 - np.log(len(distinct) + 1) / np.log(len(words) + 1))}
-    return distinct | {f"# {name} {passed}".encode() for name, step in steps.items()
+             "stuttered": 5 * sum(map(eq, words, words[1:])) / len(words)}
+    return set(words) | {f"# {name} {passed}".encode() for name, step in steps.items()
                        for passed in range(1, int(step) + 1)}
 
 
