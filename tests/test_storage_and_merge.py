@@ -11,7 +11,7 @@ from helpers import assert_same, bag
 from usagelens.operators.activity import first_versions, upsert
 from usagelens.plans import incremental, jobs, merge, trends
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA
-from usagelens.sources import storage
+from usagelens.sources import storage, versions
 from usagelens.sources.tables import read_activity, read_categories
 
 UTC = dt.timezone.utc
@@ -27,12 +27,14 @@ def test_publish_refuses_a_complete_target_and_overwrites_on_request(spark, scra
     assert spark.read.parquet(target).count() == 5
 
 
-def test_publish_replaces_an_incomplete_earlier_output(spark, scratch):
+def test_publish_replaces_an_unfinished_output_only_on_request(spark, scratch):
     target = f"{scratch}/result"
     os.makedirs(target)
     with open(f"{target}/part-00000-left-over.parquet", "wb") as f:
         f.write(b"not a finished file")
-    storage.publish(spark.range(4), target)
+    with pytest.raises(storage.OutputExistsError):
+        storage.publish(spark.range(4), target)
+    storage.publish(spark.range(4), target, mode="overwrite")
     assert storage.is_complete(spark, target)
     assert spark.read.parquet(target).count() == 4
 
@@ -82,6 +84,64 @@ def test_merging_a_delivery_twice_changes_nothing(spark, small_dir, scratch):
     assert bag(merge.read_table(spark, table).collect()) == once
 
 
+def test_null_key_rows_are_stored_once_across_deliveries(spark, scratch):
+    # Made-up rows without a user.
+    t, r = (dt.datetime(2025, 10, 1, h, tzinfo=UTC) for h in (0, 1))
+    rows = _delivered(spark, [(t, None, "30-M", "A", 10, 1, 1, 1, r),
+                              (None, 3, "30-M", "A", 10, 1, 1, 1, r)])
+    table = f"{scratch}/activity"
+    merge.store_table(rows, table)
+    assert merge.merge_into(spark, table, rows, "again")
+    assert merge.merge_into(spark, table, rows, "and again")
+    assert bag(merge.read_table(spark, table).collect()) == bag(rows.collect())
+
+
+def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, small_dir, scratch, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    categories = read_categories(spark, small_dir)
+    first, second = (read_activity(spark, small_dir, t, delivered=True)
+                     for t in ("activity_batch1", "activity_batch2"))
+    table, state = f"{scratch}/activity", incremental.TrendState(spark, f"{scratch}/state")
+    merge.store_table(first, table)
+    state.apply(first, categories, "a")
+    rows, result = bag(merge.read_table(spark, table).collect()), bag(state.result().collect())
+    for step in ("write_days", "commit"):
+        with monkeypatch.context() as patched:
+            patched.setattr(versions, step, stop)
+            with pytest.raises(Stopped):
+                merge.merge_into(spark, table, second, "b")
+            with pytest.raises(Stopped):
+                state.apply(second, categories, "b")
+        assert bag(merge.read_table(spark, table).collect()) == rows
+        assert bag(state.result().collect()) == result
+    assert merge.merge_into(spark, table, second, "b")
+    assert state.apply(second, categories, "b")
+    assert_same(bag(merge.read_table(spark, table).collect()), bag(upsert(first, second).collect()))
+    assert_same(bag(state.result().collect()), bag(jobs.moving_average(spark, small_dir).collect()))
+
+
+def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
+    # Made-up rows of three days.
+    at = lambda day, hour: dt.datetime(2025, 10, day, hour, tzinfo=UTC)
+    table = f"{scratch}/activity"
+    merge.store_table(_delivered(spark, [(at(d, 1), d, "30-M", "A", 10, 1, 1, 1, at(d, 2))
+                                         for d in (1, 2, 3)]), table)
+    read = []
+    original = versions.read_days
+    monkeypatch.setattr(versions, "read_days", lambda s, folders, days=None: (
+        read.append(days), original(s, folders, days))[1])
+    merge.merge_into(spark, table, _delivered(
+        spark, [(at(2, 1), 2, "30-M", "A", 99, 1, 1, 1, at(2, 5))]), "late")
+    assert read == [["_day=2025-10-02"]]
+    assert {(r.user_id, r.time_spent) for r in merge.read_table(spark, table).collect()} == {
+        (1, 10), (2, 99), (3, 10)}
+
+
 def test_first_versions_keep_least_receipt(spark):
     # Made-up redeliveries of one key.
     t, r1, r2 = (dt.datetime(2025, 10, 1, h, tzinfo=UTC) for h in (0, 1, 5))

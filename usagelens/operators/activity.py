@@ -33,28 +33,21 @@ def dedup_rows(delivered: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:
 def latest_versions(rows: DataFrame, priority_col: str = "_priority",
                     columns=DELIVERED_COLUMNS) -> DataFrame:
     """Per merge key without NULLs: the distinct rows with the greatest
-    ``received_at`` and, among those, the greatest ``priority_col`` (an
-    integer from 0 to 15, or any orderable value). Rows with a NULL key
-    column are kept once each.
+    ``received_at`` and, among those, the greatest ``priority_col``. Rows with
+    a NULL key column are kept once each, whatever their priority.
 
     The winner per key comes from an aggregation (partial on the map side, so
     a hot key costs one row per task), then a join back to the rows on the
     full key; adaptive execution splits that join if a key is skewed.
     """
     keyed = rows.where(_key_present())
-    loose = rows.where(~_key_present()).select(*columns).distinct()
-    if isinstance(rows.schema[priority_col].dataType, T.IntegralType):
-        # Receipt time and a small priority (0 to 15) packed into one long, so
-        # the winner is a hash aggregation instead of a sort of every row.
-        rank = (F.coalesce(F.unix_micros("received_at"), F.lit(-(1 << 58))) * 16
-                + F.col(priority_col).cast("long"))
-        best = keyed.groupBy(*MERGE_KEY).agg(F.max(rank).alias("_best"))
-        won = rank == F.col("_best")
-    else:
-        best = keyed.groupBy(*MERGE_KEY).agg(
-            F.max(F.struct("received_at", priority_col)).alias("_best"))
-        won = (F.col("received_at").eqNullSafe(F.col("_best.received_at"))
-               & (F.col(priority_col) == F.col(f"_best.{priority_col}")))
+    values = [c for c in columns if c != priority_col]
+    loose = (rows.where(~_key_present()).groupBy(*values)
+             .agg(F.max(priority_col).alias(priority_col)).select(*columns))
+    best = keyed.groupBy(*MERGE_KEY).agg(
+        F.max(F.struct("received_at", priority_col)).alias("_best"))
+    won = (F.col("received_at").eqNullSafe(F.col("_best.received_at"))
+           & F.col(priority_col).eqNullSafe(F.col(f"_best.{priority_col}")))
     winners = (keyed.join(best, list(MERGE_KEY)).where(won)
                .select(*columns).distinct())
     return winners.unionByName(loose)

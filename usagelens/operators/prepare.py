@@ -4,8 +4,8 @@ Plan shape: the deliveries are scanned once (only the columns a step needs
 reach the scan), cleaning is a narrow projection, the hourly means are one
 hash aggregation with map-side partial aggregation (a hot application or hour
 collapses to one partial row per task before the shuffle), and the category
-lookup joins by broadcast when its size is checked to be small, by a shuffle
-join otherwise.
+lookup joins by broadcast when its size in bytes allows, by a shuffle join
+otherwise.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from usagelens.schemas import ACTIVITY_COLUMNS, MEAN_COLUMNS, MEASURES
 
 HOURLY_KEYS = ("timestamp", "gender", "age", "application")
 
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def union_shards(*deliveries: DataFrame) -> DataFrame:
     """Append deliveries by column position, keeping every row and repeat.
@@ -67,25 +64,17 @@ def hourly_means(cleaned: DataFrame, keys: tuple[str, ...] = HOURLY_KEYS) -> Dat
         *[F.avg(m).alias(MEAN_COLUMNS[m]) for m in MEASURES])
 
 
-def lookup_is_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``lookup`` has at most ``row_limit`` rows (reads at most that many + 1)."""
-    return lookup.limit(row_limit + 1).count() <= row_limit
-
-
 def join_categories(hourly: DataFrame, categories: DataFrame,
-                    broadcast: bool | None = None,
-                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    broadcast: bool = False) -> DataFrame:
     """Left join the category lookup on the exact application string.
 
     Unmatched rows get a NULL category; an application listed twice yields
-    two rows (the lookup is deliberately not de-duplicated). The lookup is
-    broadcast only when its row count is checked to be at most ``row_limit``
-    (or when ``broadcast`` forces the choice); otherwise both sides are
-    shuffled on ``application`` and adaptive execution handles skew.
+    two rows (the lookup is deliberately not de-duplicated). Spark broadcasts
+    the lookup if its bytes are within ``spark.sql.autoBroadcastJoinThreshold``,
+    and shuffles both sides otherwise, adaptive execution handling skew;
+    ``broadcast`` forces the former.
     """
     lookup = categories.select("application", "category")
-    if broadcast is None:
-        broadcast = lookup_is_small(lookup, row_limit)
     right = F.broadcast(lookup) if broadcast else lookup
     joined = hourly.join(right, "application", "left")
     rest = [c for c in hourly.columns if c != "application"]
@@ -107,7 +96,7 @@ def with_local_day(df: DataFrame, zone: str = PARIS, ts_col: str = "timestamp",
 
 
 def enriched_days(activity: DataFrame, categories: DataFrame, zone: str = PARIS,
-                  broadcast: bool | None = None) -> DataFrame:
+                  broadcast: bool = False) -> DataFrame:
     """Hourly means with their category and local day: the input of every comparison."""
     hourly = hourly_means(clean_activity(activity))
     return with_local_day(join_categories(hourly, categories, broadcast), zone)

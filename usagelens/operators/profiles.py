@@ -1,8 +1,7 @@
 """User usage profiles: per-user features, clustering and a gender model.
 
 Features are built with one aggregation per (user, category) and a pivot on
-the category list of the lookup (a dimension table whose size is checked), so
-each user becomes one row of category time shares. Model fitting uses Spark
+the category list of the lookup (a dimension table), so each user becomes one row of category time shares. Model fitting uses Spark
 ML, which trains over the partitioned feature table; nothing is collected
 except the fitted model's coefficients.
 """
@@ -17,15 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.operators.prepare import BROADCAST_ROW_LIMIT, clean_activity, lookup_is_small
+from usagelens.operators.prepare import clean_activity
 
 UNCATEGORISED = "(none)"
 
 
-def category_labels(categories: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> list[str]:
+def category_labels(categories: DataFrame) -> list[str]:
     """Distinct category labels of the lookup, plus the label for no category."""
-    if not lookup_is_small(categories, row_limit):
-        raise ValueError("the category lookup is too large to pivot on")
     labels = sorted(r[0] for r in categories.select("category").distinct().collect()
                     if r[0] is not None)
     return labels + [UNCATEGORISED]
@@ -34,13 +31,12 @@ def category_labels(categories: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT)
 def user_category_features(activity: DataFrame, categories: DataFrame) -> tuple[DataFrame, list[str]]:
     """One row per user: time share per category, log of total time, rows.
 
-    Raw rows are joined to the lookup (broadcast when small), summed per
+    Raw rows are joined to the lookup (broadcast by Spark if its size allows), summed per
     (user, category) with map-side partial aggregation, then pivoted on the
     known labels, so no user's rows are ever gathered in one place.
     """
     labels = category_labels(categories)
     lookup = categories.select("application", "category")
-    lookup = F.broadcast(lookup) if lookup_is_small(lookup) else lookup
     # Pivot on each label's position: labels such as 'games' and 'Games' are
     # distinct categories but would clash as case-insensitive column names.
     position = F.array_position(F.array(*[F.lit(lab) for lab in labels]),

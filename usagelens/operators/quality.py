@@ -80,14 +80,14 @@ def malformed_age_gender(activity: DataFrame) -> DataFrame:
                          harmonise_gender(raw_gender_of("age_gender")).alias("gender"))
 
 
-def column_null_counts(deliveries: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:
-    """Per ``table_name`` and column: row count and NULL count (one pass)."""
+def column_null_counts(delivery: DataFrame, table_name: str,
+                       columns=DELIVERED_COLUMNS) -> DataFrame:
+    """Per column of one delivery: row count and NULL count (one pass). The
+    aggregate has no grouping key, so an empty delivery has its rows too."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns]
-    per_table = deliveries.groupBy("table_name").agg(*aggs)
-    return per_table.unpivot(["table_name", "rows"], list(columns),
-                             "column_name", "nulls").select(
-        "table_name", "column_name", "rows", F.col("nulls").cast("long").alias("nulls"))
+    return delivery.agg(*aggs).unpivot(["rows"], list(columns), "column_name", "nulls").select(
+        F.lit(table_name).alias("table_name"), "column_name", "rows", F.col("nulls").cast("long").alias("nulls"))
 
 
 def measure_rule_counts(delivery: DataFrame, table_name: str) -> DataFrame:

@@ -1,29 +1,26 @@
 """Keeping a stored trend result up to date as new activity batches arrive.
 
-Raw rows are read once, when their batch is applied. What is kept between
-batches is a *snapshot* folder:
-
-``hourly/``
-    Additive partial aggregates per (timestamp, gender, age, application):
-    the sum and the count of each measure. Merging a batch adds its partials,
-    so hourly means are exact (sum / count equals the mean over all raw rows)
-    without rereading earlier batches.
-``comparisons/``
-    The daily comparison rows with their ordering columns. Only the days a
-    batch touches are recomputed, from the merged hourly state of those days.
-``batches/``
-    The ids of the applied batches. Applying one again changes nothing.
-
-A new snapshot is written to a staging folder and swapped in with one rename,
-so the state and its batch log always change together. The result (index and
-moving average over all comparison rows, which are small: days times
-segments) is then republished atomically at ``<state_dir>/result``.
+Raw rows are read once, when their batch is applied. Kept between batches are:
+
+``hourly``
+    Additive partial aggregates per (timestamp, gender, age, application), in a
+    folder for each local day: the sum and the count of each measure. Adding a
+    batch's partials gives exact hourly means (sum / count equals the mean over
+    all raw rows) without rereading earlier batches.
+``comparisons``
+    The daily comparison rows with their ordering columns.
+``result``
+    Index and moving average over all comparison rows, which are few: days
+    times segments.
+
+A batch reads and replaces the hourly state and the comparisons of its own days
+alone. State, result and the ids of the applied batches change together, in one
+step (see :mod:`usagelens.sources.versions`); a run that stops earlier changes
+nothing, and a batch that was applied is skipped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +28,9 @@ from pyspark.sql import functions as F
 from usagelens.functions.timezones import PARIS, day_column
 from usagelens.operators.prepare import HOURLY_KEYS, clean_activity, join_categories
 from usagelens.operators.segments import compare_segments
-from usagelens.plans.trends import read_trends, store_trends, trends_from_comparisons
+from usagelens.plans.trends import read_trends, trends_from_comparisons
 from usagelens.schemas import MEAN_COLUMNS, MEASURES
-from usagelens.sources import storage
+from usagelens.sources import versions
 
 
 def _sum(m: str) -> str:
@@ -71,85 +68,59 @@ def means_from_partials(partials: DataFrame) -> DataFrame:
 
 
 class TrendState:
-    """The snapshot folder of an incrementally maintained trend result."""
+    """The folder of an incrementally maintained trend result."""
 
     def __init__(self, spark: SparkSession, state_dir: str, zone: str = PARIS):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.zone = zone
 
-    @property
-    def snapshot(self) -> str:
-        return f"{self.state_dir}/snapshot"
-
-    @property
-    def result_path(self) -> str:
-        return f"{self.state_dir}/result"
-
     def applied(self) -> list[str]:
-        if not storage.is_complete(self.spark, self.snapshot):
-            return []
-        rows = self.spark.read.parquet(f"{self.snapshot}/batches").collect()
-        return sorted(r["batch_id"] for r in rows)
+        return versions.latest(self.spark, self.state_dir)[1].get("batches", [])
 
-    def _read(self, name: str) -> DataFrame | None:
-        if not storage.is_complete(self.spark, self.snapshot):
-            return None
-        return self.spark.read.parquet(f"{self.snapshot}/{name}")
+    def _with_day(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(versions.DAY, day_column(df, "timestamp", self.zone))
+
+    def _write(self, df: DataFrame, name: str) -> str:
+        path = versions.new_folder(self.state_dir, name)
+        df.write.parquet(path)
+        return path
 
     def apply(self, activity: DataFrame, categories: DataFrame, batch_id: str) -> bool:
-        """Fold one batch of raw activity into the state and republish the
-        result. Returns False when ``batch_id`` was already applied.
-
-        The batch's raw rows are read once: their hourly partials are kept
-        (memory, then disk) while the merged hourly state is written, and the
-        comparisons of the touched days are computed from that written state.
-        """
-        applied = self.applied()
-        if batch_id in applied:
-            if not storage.is_complete(self.spark, self.result_path):
-                self._publish_result()
+        """Fold one batch of raw activity into the state and the result.
+        Returns False when ``batch_id`` was already applied."""
+        number, old = versions.latest(self.spark, self.state_dir)
+        if batch_id in old.get("batches", []):
             return False
-        new = hourly_partials(activity).persist(StorageLevel.MEMORY_AND_DISK)
+        new = self._with_day(hourly_partials(activity)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            run_id = uuid.uuid4().hex[:12]
-            staging = f"{self.snapshot}.staging-{run_id}"
-            old = self._read("hourly")
-            merged = new if old is None else merge_partials(old, new)
-            merged.write.parquet(f"{staging}/hourly")
-
-            hourly = self.spark.read.parquet(f"{staging}/hourly")
-            touched = (new.select(day_column(new, "timestamp", self.zone).alias("_day"))
-                       .distinct())
-            with_day = hourly.withColumn("_day", day_column(hourly, "timestamp", self.zone))
-            affected = (with_day.join(touched, with_day["_day"].eqNullSafe(touched["_day"]),
-                                      "left_semi").drop("_day"))
-            enriched = join_categories(means_from_partials(affected), categories)
-            fresh = compare_segments(enriched.withColumn(
-                "timestamp", day_column(enriched, "timestamp", self.zone)))
-            stored = self._read("comparisons")
-            if stored is not None:
-                kept = stored.join(touched, stored["timestamp"].eqNullSafe(touched["_day"]),
-                                   "left_anti")
-                comparisons = kept.unionByName(fresh)
-            else:
-                comparisons = fresh
-            comparisons.write.parquet(f"{staging}/comparisons")
-            batches = self.spark.createDataFrame([(b,) for b in applied + [batch_id]],
-                                                 "batch_id string")
-            batches.coalesce(1).write.parquet(f"{staging}/batches")
-            storage.write_text(self.spark, f"{staging}/{storage.SUCCESS_MARKER}", "")
-            if storage.exists(self.spark, self.snapshot):
-                storage.rename(self.spark, self.snapshot, f"{self.snapshot}.replaced-{run_id}")
-            storage.rename(self.spark, staging, self.snapshot)
+            days = versions.days_of(new)
+            earlier = versions.read_days(self.spark, old.get("hourly", {}), days)
+            merged = new.drop(versions.DAY) if earlier is None else merge_partials(
+                earlier, new.drop(versions.DAY))
+            written = versions.write_days(self._with_day(merged), self.state_dir, "hourly")
         finally:
             new.unpersist()
-        self._publish_result()
+        comparisons = None
+        if old:
+            comparisons = (self.spark.read.parquet(old["comparisons"])
+                           .withColumn(versions.DAY, F.col("timestamp"))
+                           .where(versions.outside(days)).drop(versions.DAY))
+        hourly = versions.read_days(self.spark, written)
+        if hourly is None and comparisons is None:
+            hourly = merged
+        if hourly is not None:
+            enriched = join_categories(means_from_partials(hourly), categories)
+            fresh = compare_segments(enriched.withColumn(
+                "timestamp", day_column(enriched, "timestamp", self.zone)))
+            comparisons = fresh if comparisons is None else comparisons.unionByName(fresh)
+        path = self._write(comparisons, "comparisons")
+        result = trends_from_comparisons(self.spark.read.parquet(path))
+        versions.commit(self.spark, self.state_dir, number + 1, {
+            "hourly": old.get("hourly", {}) | written, "comparisons": path,
+            "result": self._write(result, "result"), "batches": old.get("batches", []) + [batch_id]})
         return True
 
-    def _publish_result(self) -> None:
-        comparisons = self._read("comparisons")
-        store_trends(trends_from_comparisons(comparisons), self.result_path, "overwrite")
-
     def result(self) -> DataFrame:
-        return read_trends(self.spark, self.result_path)
+        """The result after the newest applied batch."""
+        return read_trends(self.spark, versions.latest(self.spark, self.state_dir)[1]["result"])

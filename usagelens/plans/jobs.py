@@ -228,7 +228,9 @@ def malformed_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_null_counts(read_deliveries(spark, data_dir))
+    parts = [quality.column_null_counts(read_activity(spark, data_dir, t, delivered=True), t)
+             for t in BATCH_TABLES]
+    return parts[0].unionByName(parts[1])
 
 
 def measure_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,9 +401,10 @@ def usage_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_usage_trends(spark: SparkSession, data_dir: str, target: str,
                      mode: str = "errorifexists") -> DataFrame:
-    """The trend job as a rerunnable step: an incomplete earlier output at
-    ``target`` is replaced, a complete one only with ``mode="overwrite"``;
-    the result is swapped in atomically and read back."""
+    """The trend job as a rerunnable step. An existing ``target`` is refused
+    before anything is computed, or replaced with ``mode="overwrite"``; the
+    finished result is moved into place and read back."""
+    storage.check_target(spark, target, mode)
     trends.store_trends(_trends(spark, data_dir), target, mode)
     return trends.read_trends(spark, target)
 

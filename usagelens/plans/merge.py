@@ -1,32 +1,27 @@
 """A stored activity table that deliveries are merged into.
 
-The table is partitioned by the UTC day of ``timestamp`` (``_day``), so every
-version of one (timestamp, user_id, application) key lives in one partition.
-A merge reads only the partitions its delivery touches (the semi-join on
-``_day`` prunes the others at run time), computes their new content (latest
-received version per key, the incoming rows winning ties, distinct rows
-once), writes it to a staging folder and renames each new partition into
-place. The cost of a merge follows the size of the delivery's days, not the
-size of the table.
-
-Applied deliveries are recorded in a log beside the table; merging one again
-is skipped. A merge stopped half way is finished by running it again: the
-merge is idempotent, so partitions already replaced come out the same.
+The table keeps the rows of each UTC day of ``timestamp`` in a folder of its
+own, so every version of one (timestamp, user_id, application) key lies in one
+place. A merge finds the days of its delivery, reads the stored rows of those
+days alone, and writes their new content: the latest received version per key,
+the incoming rows winning ties, distinct rows once. The new days and the
+delivery's id become part of the table in one step (see
+:mod:`usagelens.sources.versions`), so a merge that stops changes nothing, and a
+delivery that was merged is skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import utc_date
 from usagelens.operators.activity import latest_versions
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, DELIVERED_COLUMNS
-from usagelens.sources import storage
-
-PARTITION = "_day"
+from usagelens.sources import storage, versions
 
 
 def utc_day(ts: str = "timestamp") -> Column:
@@ -34,51 +29,56 @@ def utc_day(ts: str = "timestamp") -> Column:
     return utc_date(F.col(ts))
 
 
-def _log_dir(table: str) -> str:
-    return f"{table.rstrip('/')}_merge_log"
-
-
 def read_table(spark: SparkSession, table: str, extra: Sequence[str] = ()) -> DataFrame:
     """The stored rows (nine columns, plus ``extra`` stored columns)."""
-    if not storage.is_complete(spark, table):
+    _, content = versions.latest(spark, table)
+    rows = versions.read_days(spark, content.get("days", {}))
+    if rows is None:
         return spark.createDataFrame([], DELIVERED_ACTIVITY_SCHEMA)
-    return spark.read.parquet(table).select(*DELIVERED_COLUMNS, *extra)
+    return rows.select(*DELIVERED_COLUMNS, *extra)
 
 
 def applied_batches(spark: SparkSession, table: str) -> list[str]:
-    return storage.list_dir(spark, _log_dir(table))
+    return versions.latest(spark, table)[1].get("batches", [])
 
 
-def merge_rows(spark: SparkSession, table: str, incoming: DataFrame,
-               priority_col: str, columns: Sequence[str],
-               stored_priority: Column | None = None) -> None:
-    """Merge ``incoming`` (``columns`` plus ``priority_col``) into the touched
-    partitions of ``table``; greater ``priority_col`` wins receipt ties.
+def merge_rows(spark: SparkSession, table: str, incoming: DataFrame, priority_col: str,
+               columns: Sequence[str], batch_id: str | None = None,
+               stored_priority: Column | None = None) -> bool:
+    """Merge ``incoming`` (``columns`` plus ``priority_col``) into the days of
+    ``table`` that it touches; greater ``priority_col`` wins receipt ties.
+    False, and no change, if ``batch_id`` was merged before.
 
     ``stored_priority`` replaces the stored rows' priority when given (the
     batch merge uses it so that incoming rows beat every stored row)."""
+    number, content = versions.latest(spark, table)
+    folders, batches = content.get("days", {}), content.get("batches", [])
+    if batch_id in batches:
+        return False
     keep = list(dict.fromkeys([*columns, priority_col]))
-    incoming = incoming.select(*keep).withColumn(PARTITION, utc_day())
-    touched = incoming.select(PARTITION).distinct()
-    if storage.is_complete(spark, table):
-        stored = spark.read.parquet(table)
-        current = (stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]),
-                               "left_semi")
-                   .select(*keep, PARTITION))
-        if stored_priority is not None:
-            current = current.withColumn(priority_col, stored_priority)
-        rows = current.unionByName(incoming)
-    else:
-        rows = incoming
-    merged = latest_versions(rows, priority_col, (*keep, PARTITION))
-    storage.replace_partitions(merged, table, PARTITION)
+    incoming = incoming.select(*keep).withColumn(versions.DAY, utc_day()).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = incoming.select(*keep)
+        stored = versions.read_days(spark, folders, versions.days_of(incoming))
+        if stored is not None:
+            stored = stored.select(*keep)
+            if stored_priority is not None:
+                stored = stored.withColumn(priority_col, stored_priority)
+            rows = stored.unionByName(rows)
+        merged = latest_versions(rows, priority_col, keep).withColumn(versions.DAY, utc_day())
+        folders = folders | versions.write_days(merged, table, "rows")
+    finally:
+        incoming.unpersist()
+    versions.commit(spark, table, number + 1, {
+        "days": folders, "batches": batches + [batch_id] * (batch_id is not None)})
+    return True
 
 
 def store_table(rows: DataFrame, table: str) -> None:
     """Create the table from a first delivery (merged into an empty table)."""
     spark = rows.sparkSession
-    if storage.is_complete(spark, table):
-        raise storage.OutputExistsError(f"{table} already holds a table")
+    storage.check_target(spark, table)
     merge_rows(spark, table, rows.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(0)),
                "_priority", DELIVERED_COLUMNS)
 
@@ -87,13 +87,5 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, batch_id: s
     """Merge ``incoming`` into the stored ``table``; False when ``batch_id``
     was already applied (the table is left unchanged). Incoming rows win ties
     on receipt time against stored rows."""
-    if batch_id in applied_batches(spark, table):
-        return False
-    if storage.is_complete(spark, table):
-        merge_rows(spark, table,
-                   incoming.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(1)),
-                   "_priority", DELIVERED_COLUMNS, stored_priority=F.lit(0))
-    else:
-        store_table(incoming, table)
-    storage.write_text(spark, f"{_log_dir(table)}/{batch_id}", batch_id)
-    return True
+    return merge_rows(spark, table, incoming.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(1)),
+                      "_priority", DELIVERED_COLUMNS, batch_id, stored_priority=F.lit(0))

@@ -31,7 +31,7 @@ from usagelens.sources import storage
 
 
 def trend_comparisons(activity: DataFrame, categories: DataFrame, zone: str = PARIS,
-                      age_grain: str = "exact", broadcast: bool | None = None) -> DataFrame:
+                      age_grain: str = "exact", broadcast: bool = False) -> DataFrame:
     """Comparison rows with their ordering columns ``_dim`` and ``_age``."""
     return compare_segments(enriched_days(activity, categories, zone, broadcast),
                             age_grain=age_grain)
@@ -48,7 +48,7 @@ def trends_from_comparisons(comparisons: DataFrame, smoothing: str = "global",
 
 def usage_trends(activity: DataFrame, categories: DataFrame, zone: str = PARIS,
                  age_grain: str = "exact", smoothing: str = "global",
-                 broadcast: bool | None = None,
+                 broadcast: bool = False,
                  keep_order_columns: bool = False) -> DataFrame:
     """The trend result: ``timestamp, criterion, variable, value, index, moving_avg``."""
     comparisons = trend_comparisons(activity, categories, zone, age_grain, broadcast)
@@ -63,8 +63,7 @@ def usage_trends_from_deliveries(deliveries: list[DataFrame], categories: DataFr
 def store_trends(result: DataFrame, target: str, mode: str = "errorifexists") -> str:
     """Store the result as one unpartitioned Parquet dataset, atomically.
 
-    Fails without writing when ``target`` holds a complete result, unless
-    ``mode="overwrite"``; an incomplete folder left by a stopped run is replaced.
+    Fails without writing when ``target`` exists, unless ``mode="overwrite"``.
     """
     return storage.publish(result.select(*RESULT_COLUMNS), target, mode)
 

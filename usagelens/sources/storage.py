@@ -114,61 +114,35 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def check_target(spark: SparkSession, target: str, mode: str = "errorifexists") -> None:
+    """Raise OutputExistsError if ``target`` exists and ``mode`` isn't ``overwrite``."""
+    if mode.lower() not in ("errorifexists", "error", "overwrite"):
+        raise ValueError(f"unsupported mode {mode!r}")
+    if mode.lower() != "overwrite" and exists(spark, target):
+        raise OutputExistsError(f"{target} already exists")
+
+
 def publish(df: DataFrame, target: str, mode: str = "errorifexists",
             fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> str:
     """Write ``df`` as one dataset at ``target`` (unpartitioned unless
-    ``partition_by`` names columns), atomically.
+    ``partition_by`` names columns); readers never see a part of it.
 
     ``mode``: ``"errorifexists"`` (default) fails without writing when
-    ``target`` holds a complete dataset; ``"overwrite"`` replaces it. A folder
-    left incomplete by an interrupted run is always replaced. The replaced
-    folder is kept beside the target as ``<target>.replaced-<id>`` (or
-    ``.incomplete-<id>``) rather than deleted, so nothing is lost if a reader
-    still holds it open.
+    ``target`` exists, finished or not; ``"overwrite"`` replaces it. The
+    replaced folder is kept beside the target as ``<target>.replaced-<id>``.
+    Two renames replace a folder, so for a moment there is none; datasets that
+    change while others read them belong in :mod:`usagelens.sources.versions`.
     """
     spark = df.sparkSession
     target = target.rstrip("/")
-    mode = mode.lower()
-    if mode not in ("errorifexists", "error", "overwrite"):
-        raise ValueError(f"unsupported mode {mode!r}")
-    present = exists(spark, target)
-    complete = present and is_complete(spark, target)
-    if complete and mode != "overwrite":
-        raise OutputExistsError(f"{target} already holds a dataset")
+    check_target(spark, target, mode)
     run_id = uuid.uuid4().hex[:12]
     staging = f"{target}.staging-{run_id}"
     writer = df.write.format(fmt).options(**options).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    if present:
-        kind = "replaced" if complete else "incomplete"
-        rename(spark, target, f"{target}.{kind}-{run_id}")
+    if exists(spark, target):
+        rename(spark, target, f"{target}.replaced-{run_id}")
     rename(spark, staging, target)
     return target
-
-
-def replace_partitions(df: DataFrame, table: str, partition_col: str) -> list[str]:
-    """Replace the partitions of ``table`` that ``df`` has rows for.
-
-    ``df`` holds the complete new content of those partitions. It is written
-    to a staging folder partitioned by ``partition_col``; each staged
-    partition folder is then renamed into the table, the folder it replaces
-    being moved aside. Partitions ``df`` has no rows for are not touched.
-    Returns the replaced partition folder names.
-    """
-    spark = df.sparkSession
-    table = table.rstrip("/")
-    run_id = uuid.uuid4().hex[:12]
-    staging = f"{table}.staging-{run_id}"
-    # Rebalance: adaptive execution groups each partition's rows into few
-    # files and still splits a partition that holds a large share of the rows.
-    df.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staging)
-    names = [n for n in list_dir(spark, staging) if n.startswith(f"{partition_col}=")]
-    for name in names:
-        if exists(spark, f"{table}/{name}"):
-            rename(spark, f"{table}/{name}", f"{table}.replaced-{run_id}/{name}")
-        rename(spark, f"{staging}/{name}", f"{table}/{name}")
-    if not is_complete(spark, table):
-        write_text(spark, f"{table}/{SUCCESS_MARKER}", "")
-    return names

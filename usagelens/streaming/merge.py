@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from usagelens.functions.timezones import utc_date
 from usagelens.plans import merge as stored_merge
 from usagelens.schemas import DELIVERED_COLUMNS
-from usagelens.sources import storage
 from usagelens.streaming import changelog
 
 KEY = ("timestamp", "user_id", "application")
@@ -120,18 +119,13 @@ def run_upsert(arriving: DataFrame, table: str, state_dir: str) -> None:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"batch-{batch_id}"
-        if marker in stored_merge.applied_batches(spark, table):
-            return
-        stored_merge.merge_rows(spark, table, batch, "table_name", DELIVERED_COLUMNS)
-        storage.write_text(spark, f"{table.rstrip('/')}_merge_log/{marker}", marker)
+        stored_merge.merge_rows(spark, table, batch, "table_name", DELIVERED_COLUMNS,
+                                f"batch-{batch_id}")
 
     (arriving.writeStream.foreachBatch(on_batch)
      .option("checkpointLocation", f"{root}/checkpoints/upsert")
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
-    if not storage.is_complete(spark, table):
-        return None
+def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     return stored_merge.read_table(spark, table)
