@@ -160,6 +160,16 @@ def test_made_up_lines_give_the_expected_verdicts(spark):
     assert parsed[11].timestamp is None and parsed[11].user_id is None
 
 
+def test_quoted_cells_may_have_any_length(spark):
+    # Made-up line with a very long quoted application name.
+    name = 'a, ""b"" ' * 25_000
+    lines = spark.createDataFrame(
+        [(1, "f", 2, f'2025-10-03 14:00:00,7,34-F,"{name}",10,1,0,0')],
+        "line_id bigint, file_name string, line_no int, line string")
+    for parsed in (csv_lines.parse_lenient(lines), csv_lines.parse_strict(lines)):
+        assert parsed.first()["application"] == name.replace('""', '"')
+
+
 def test_ingest_writes_activity_quarantine_and_counts(spark, scratch):
     lines = _odd_lines(spark)
     ingest.ingest_lines(lines, f"{scratch}/out")
@@ -178,10 +188,10 @@ def test_csv_files_bind_columns_by_position(spark, scratch):
         [(None, "y"), (3, None), (4, "w")], key=str)
     cats = f"{scratch}/cats.csv"
     with open(cats, "w") as f:
-        f.write("app,cat\nApp1,Category1\nApp2,Category2\n")
+        f.write("name,kind\nChess,games\nMaps,\nRadio,music\n")
     got = csv_io.read_categories_csv(spark, cats)
     assert got.columns == ["application", "category"]
-    assert sorted(map(tuple, got.collect())) == [("App1", "Category1"), ("App2", "Category2")]
+    assert sorted(map(tuple, got.collect())) == [("Chess", "games"), ("Maps", None), ("Radio", "music")]
 
 
 def test_activity_csv_round_trip_is_exact(spark, scratch):

@@ -17,45 +17,44 @@ from usagelens.schemas import ACTIVITY_SCHEMA, CATEGORIES_SCHEMA, RESULT_COLUMNS
 UTC = dt.timezone.utc
 
 
-def test_hourly_means_of_two_groups(spark):
-    # Made-up hourly activity of two segments.
-    rows = [("2021-01-01 00:00:00", "M", 25, "App1", 30, 2, 1, 1),
-            ("2021-01-01 00:00:00", "M", 25, "App1", 40, 3, 2, 2),
-            ("2021-01-01 00:00:00", "F", 30, "App2", 20, 1, 1, 0),
-            ("2021-01-01 00:00:00", "F", 30, "App2", 25, 2, 1, 1)]
+def test_hourly_means_skip_nulls_and_keep_null_keys(spark):
+    # Made-up activity: one hour of a podcast player, reported three times.
+    rows = [("2025-11-03 07:00:00", "F", 61, "Podcasts", 900, 4, None, 0),
+            ("2025-11-03 07:00:00", "F", 61, "Podcasts", 300, 1, None, 0),
+            ("2025-11-03 07:00:00", "F", 61, "Podcasts", None, 7, None, 3),
+            ("2025-11-03 07:00:00", None, 61, "Podcasts", 12, 2, 8, 2)]
     df = spark.createDataFrame(rows, "timestamp string, gender string, age bigint, "
                                "application string, time_spent bigint, times_opened bigint, "
                                "notifications_received bigint, "
                                "times_opened_after_notification bigint")
-    got = {(r.gender, r.age): tuple(r[4:]) for r in hourly_means(df).collect()}
-    assert got == {("M", 25): (35.0, 2.5, 1.5, 1.5), ("F", 30): (22.5, 1.5, 1.0, 0.5)}
+    got = {r.gender: tuple(r[4:]) for r in hourly_means(df).collect()}
+    assert got == {"F": (600.0, 4.0, None, 1.0), None: (12.0, 2.0, 8.0, 2.0)}
 
 
 def test_left_join_keeps_misses_and_multiplies_repeated_keys(spark):
-    # Made-up applications and categories.
-    hourly = spark.createDataFrame([("App1", 30), ("App2", 40), ("App3", 50), (None, 60)],
+    # Made-up applications and categories; "maps" differs from "Maps".
+    hourly = spark.createDataFrame([("Maps", 5), ("maps", 6), (None, 7)],
                                    "application string, time_spent bigint")
-    lookup = spark.createDataFrame([("App1", "Category1"), ("App2", "Category2")],
-                                   CATEGORIES_SCHEMA)
-    got = sorted(join_categories(hourly, lookup).collect(), key=lambda r: r.time_spent)
-    assert [(r.application, r.category) for r in got] == [
-        ("App1", "Category1"), ("App2", "Category2"), ("App3", None), (None, None)]
-    doubled = lookup.union(spark.createDataFrame([("App1", "Other")], CATEGORIES_SCHEMA))
-    assert join_categories(hourly, doubled).where("application = 'App1'").count() == 2
-    plan = join_categories(hourly, lookup)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    lookup = spark.createDataFrame([("Maps", "travel"), ("Chess", "games")], CATEGORIES_SCHEMA)
+    got = {(r.time_spent, r.category) for r in join_categories(hourly, lookup).collect()}
+    assert got == {(5, "travel"), (6, None), (7, None)}
+    doubled = lookup.union(spark.createDataFrame([("Maps", "tools")], CATEGORIES_SCHEMA))
+    got = sorted((r.time_spent, r.category or "") for r in join_categories(hourly, doubled).collect())
+    assert got == [(5, "tools"), (5, "travel"), (6, ""), (7, "")]
+    plan = join_categories(hourly, lookup, broadcast=True)._jdf.queryExecution().executedPlan()
+    assert "BroadcastHashJoin" in plan.toString()
 
 
 def test_lag_without_tie_columns(spark):
-    rows = [(f"2021-01-0{d}", c, v, val) for c, v, vals in
-            [("Crit1", "Var1", (30.0, 40.0, 50.0)), ("Crit2", "Var2", (60.0, 70.0, 80.0))]
-            for d, val in zip((1, 2, 3), vals)]
+    # Made-up series; the days of the second one have a gap.
+    rows = [("2025-11-03", "gender", "F", 8.5), ("2025-11-04", "gender", "F", 2.0),
+            ("2025-11-01", "age", "44", 7.0), ("2025-11-09", "age", "44", 9.0),
+            ("2025-11-30", "age", "44", 1.0)]
     df = spark.createDataFrame(rows, "timestamp string, criterion string, variable string, "
                                "value double")
-    got = {(r.criterion, r.timestamp): r["index"] for r in lag_index(df).collect()}
-    assert got[("Crit1", "2021-01-01")] is None
-    assert got[("Crit1", "2021-01-03")] == 40.0
-    assert got[("Crit2", "2021-01-02")] == 60.0
+    got = {(r.variable, r.timestamp[-2:]): r["index"] for r in lag_index(df).collect()}
+    assert got == {("F", "03"): None, ("F", "04"): 8.5,
+                   ("44", "01"): None, ("44", "09"): 7.0, ("44", "30"): 9.0}
 
 
 def test_moving_average_frame_and_nulls(spark):

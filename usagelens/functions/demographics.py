@@ -30,7 +30,7 @@ AGE_BANDS = (
 AGE_BAND_ABOVE = "plus de 45 ans"
 
 # A clean ``age_gender`` value: 1 to 3 digits, one hyphen, one known code letter.
-WELL_FORMED_AGE_GENDER = r"^[0-9]{1,3}-[MFHmfh]$"
+WELL_FORMED_AGE_GENDER = r"^[0-9]{1,3}-[MFHmfh]\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -27,20 +27,21 @@ from usagelens.schemas import ACTIVITY_SCHEMA
 # One cell of a line prefixed with a comma: the comma before it, then a
 # quoted run (with "" for a quote) or an unquoted run without commas, ending
 # at the next comma or the end. Every match consumes its comma, so no match
-# is empty and leading empty cells are counted.
-CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# is empty and leading empty cells are counted. Possessive quantifiers keep the
+# matcher from descending once per character, so a quoted cell may have any length.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?=,|$)'
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # 'yyyy-MM-dd HH:mm:ss' (UTC) or 'yyyy-MM-ddTHH:mm:ss' with 'Z' or a +hh:mm/-hh:mm offset.
-UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+UTC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 N_COLUMNS = len(ACTIVITY_SCHEMA.fields)
 
 
 def _content(line: Column) -> Column:
     """The line without a final carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _cells(content: Column) -> Column:
