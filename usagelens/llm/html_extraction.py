@@ -35,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Tags that stand for any kind of text; a page may repeat them thousands of times.
-GENERIC = frozenset("""html body p div span section ul ol li dl dt dd table tbody thead tr td th hr center h2 h3 h4
+GENERIC = frozenset("""html body p div span section ul ol li dl dt dd table tbody thead tr td th hr center h1 h2 h3 h4
 h5 h6""".split())
 
 
