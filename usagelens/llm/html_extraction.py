@@ -3,6 +3,8 @@
 Each block element of a page is main text or not. Whether it is depends on what
 it is called (tag, class, id, role), on whether it is all links, and on its
 parent: a tree of binary variables with a potential for each parent and child.
+An element without a telling name mostly is what its parent is; one with a name
+depends on it less, so adverts in an article don't speak against the article.
 Sum-product message passing, once up and once down the tree, gives the exact
 probability of each element. Potentials are counted in labelled pages.
 """
@@ -137,29 +139,31 @@ def names_of(element: Element) -> list[str]:
 
 @dataclass
 class ExtractionModel:
-    """Log-odds of main text for each name, and the chance that a child of an
-    element is main text if the element is (``stays``) or isn't (``starts``)."""
+    """Log-odds of main text for each name, and the chances that a child of an
+    element is main text if the element is and if it isn't: for children without
+    and with telling names."""
 
     names: dict[str, float] = field(default_factory=dict)
-    stays: float = 0.9
-    starts: float = 0.1
+    chances: tuple[tuple[float, float], tuple[float, float]] = ((0.98, 0.02), (0.5, 0.2))
     plain: float = 0.5
     """Log-odds of the whole page; a page without any sign is main text."""
 
     def log_odds(self, elements: list[Element]) -> list[float]:
         """The log-odds of main text of each element, given the whole page."""
-        up = [sum(self.names.get(n, 0.0) for n in names_of(e)) for e in elements]
+        named = [[self.names[n] for n in names_of(e) if n in self.names] for e in elements]
+        up = [sum(found) for found in named]
         up[0] += self.plain
         sent = [0.0] * len(elements)
         for i in range(len(elements) - 1, 0, -1):
+            stays, starts = self.chances[bool(named[i])]
             odds = math.exp(max(-50.0, min(50.0, up[i])))
-            sent[i] = math.log((self.stays * odds + 1 - self.stays) / (self.starts * odds + 1 - self.starts))
+            sent[i] = math.log((stays * odds + 1 - stays) / (starts * odds + 1 - starts))
             up[elements[i].parent] += sent[i]
         belief = up
         for i in range(1, len(elements)):
+            stays, starts = self.chances[bool(named[i])]
             parent = math.exp(max(-50.0, min(50.0, belief[elements[i].parent] - sent[i])))
-            belief[i] += math.log((self.stays * parent + self.starts)
-                                  / ((1 - self.stays) * parent + 1 - self.starts))
+            belief[i] += math.log((stays * parent + starts) / ((1 - stays) * parent + 1 - starts))
         return belief
 
     def main_text(self, html: str | None) -> str:
@@ -170,7 +174,7 @@ class ExtractionModel:
         return "\n".join(text for element, text in page.blocks if odds[element] > 0)
 
 
-def fit_extraction_model(pages: Iterable[str] = PAGES, unseen: float = 0.05) -> ExtractionModel:
+def fit_extraction_model(pages: Iterable[str] = PAGES, unseen: float = 0.01) -> ExtractionModel:
     """Count names, parents and children in pages whose main text is marked.
     ``unseen`` is added to each count of a name."""
     seen, size, children = {True: Counter(), False: Counter()}, Counter(), Counter()
@@ -182,12 +186,14 @@ def fit_extraction_model(pages: Iterable[str] = PAGES, unseen: float = 0.05) ->
             seen[labels[-1]].update(names_of(element))
             size[labels[-1]] += 1
             if len(labels) > 1:
-                children[above, labels[-1]] += 1
+                children[bool(names_of(element)), above, labels[-1]] += 1
     share = {label: size[label] + unseen for label in (True, False)}
-    chance = lambda above: (children[above, True] + 1) / (children[above, True] + children[above, False] + 2)
+    chance = lambda named, above: (children[named, above, True] + 0.5) / (
+        children[named, above, True] + children[named, above, False] + 1)
     return ExtractionModel(
         {n: math.log((seen[True][n] + unseen) / share[True] * share[False] / (seen[False][n] + unseen))
-         for n in seen[True] | seen[False]}, chance(True), chance(False))
+         for n in seen[True] | seen[False]},
+        tuple((chance(named, True), chance(named, False)) for named in (False, True)))
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:
