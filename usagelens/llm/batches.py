@@ -14,6 +14,12 @@ ROWS_AT_ONCE = 1000
 """Rows handed to a function at once; bounds the memory of its working arrays."""
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Let the session send Python ``ROWS_AT_ONCE`` rows at a time. Texts are
+    long; the default of 10,000 rows takes hundreds of megabytes on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict],
                 schema: pa.Schema) -> DataFrame:
     """Replace the rows of ``df`` by what ``function`` makes of them.
@@ -28,6 +34,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict],
                 yield pa.RecordBatch.from_pydict(
                     function(batch.slice(start, ROWS_AT_ONCE)), schema=schema)
 
+    limit_arrow_batches(df.sparkSession)
     return df.mapInArrow(run, from_arrow_schema(schema))
 
 

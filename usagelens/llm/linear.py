@@ -28,13 +28,13 @@ def fit_svm(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4,
     """Weights and, last, the bias of a linear support vector machine with
     squared hinge loss; ``sides`` are -1 and 1 and weigh the same in total.
     Accelerated gradient descent from zero, so equal input gives equal output."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
     share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum()))
-    weights = ahead = np.zeros(rows.shape[1], np.float32)
+    weights = ahead = np.zeros(rows.shape[1] + 1, np.float32)
     rate = 1 / (2 * 2 + penalty)
     for step in range(steps):
-        short = np.maximum(0, 1 - sides * (rows @ ahead))
-        slope = penalty * ahead - 2 * (share * sides * short) @ rows
+        short = np.maximum(0, 1 - sides * (rows @ ahead[:-1] + ahead[-1]))
+        pull = (2 * share * sides * short).astype(np.float32)
+        slope = penalty * ahead - np.append(pull @ rows, pull.sum())
         new = (ahead - rate * slope).astype(np.float32)
         ahead, weights = new + step / (step + 3) * (new - weights), new
     return weights

@@ -38,7 +38,7 @@ BANDS = BUCKETS // BAND_ROWS
 NEIGHBOUR = 0.5
 """Least estimated similarity of neighbours. Estimates have a standard
 deviation of 0.03, so this is far below any similarity that links documents."""
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 """Shingles (8 bytes each) that are compared in one group."""
 
 _FIRST = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)

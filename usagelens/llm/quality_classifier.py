@@ -26,7 +26,7 @@ from usagelens.llm.batches import map_batches, stored
 from usagelens.llm.linear import fit_problems
 from usagelens.llm.words import alnum_words
 
-LEXICON = 1_000
+LEXICON = 500
 """Most features that the text model keeps, the most telling ones first."""
 LEAST_DOCUMENTS = 5
 LEAST_EVIDENCE = 2.0

@@ -7,8 +7,9 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_REMEMBERED = 1_000_000
-"""Words whose ids a task remembers; later new words are encoded each time."""
+MAX_REMEMBERED = 250_000
+"""Words whose ids are remembered, mostly the frequent ones, which come first;
+later new words are encoded with each lot of texts."""
 
 
 class WordTokens(dict):
@@ -27,17 +28,19 @@ class WordTokens(dict):
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", behavior="removed"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._rare: dict[bytes, bytes] = {}
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL."""
         split = [t.encode("utf-8", "replace").lower().split() if t else [] for t in texts]
         new = list({word for words in split for word in words if word not in self})
-        known = self if len(self) + len(new) <= MAX_REMEMBERED else dict(self._stay(split))
-        known.update(self._encoded(new))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._rare = self._encoded(new)
+        if len(self) + len(new) <= MAX_REMEMBERED:
+            self.update(self._rare)
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
-    def _stay(self, split):
-        return ((word, self[word]) for words in split for word in words if word in self)
+    def __missing__(self, word: bytes) -> bytes:
+        return self._rare[word]
 
     def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
         plain, ends, other = [], {}, []
