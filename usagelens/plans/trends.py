@@ -12,7 +12,7 @@ over the whole table (``smoothing="global"``) or per series
 (``smoothing="series"``).
 
 Physical plan: one scan per delivery, one shuffle for the hourly means, a
-broadcast join with the size-checked lookup, one shuffle for all three
+join with the lookup (broadcast if its bytes allow), one shuffle for all three
 comparisons, one for the per-series index and a range-partitioned pass for
 the global average. Nothing is cached: each input is read once.
 """
