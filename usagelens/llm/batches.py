@@ -10,14 +10,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from usagelens.sources.storage import work_path
 
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 250
 """Rows handed to a function at once; bounds the memory of its working arrays."""
+BYTES_AT_ONCE = 8 << 20
+"""A batch ends early once its rows have this many bytes; a longer text travels alone."""
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Let the session send Python ``ROWS_AT_ONCE`` rows at a time. Texts are
     long; the default of 10,000 rows takes hundreds of megabytes on both sides."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict],

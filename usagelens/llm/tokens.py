@@ -7,7 +7,7 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_REMEMBERED = 250_000
+MAX_REMEMBERED = 120_000
 """Words whose ids are remembered, mostly the frequent ones, which come first;
 later new words are encoded with each lot of texts."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 100_000
 """Words whose hashes a task remembers before it starts afresh."""
 
 _ALNUM = bytes(
