@@ -19,7 +19,7 @@ the global average. Nothing is cached: each input is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import PARIS
@@ -27,7 +27,7 @@ from usagelens.operators.prepare import enriched_days, union_shards
 from usagelens.operators.segments import compare_segments
 from usagelens.operators.series import lag_index, moving_average
 from usagelens.schemas import RESULT_COLUMNS
-from usagelens.sources import storage
+from usagelens.sources import csv, csv_lines, storage
 
 
 def trend_comparisons(activity: DataFrame, categories: DataFrame, zone: str = PARIS,
@@ -68,6 +68,20 @@ def store_trends(result: DataFrame, target: str, mode: str = "errorifexists") ->
     return storage.publish(result.select(*RESULT_COLUMNS), target, mode)
 
 
+def usage_trends_from_csv(spark: SparkSession, activity_paths: str | list[str],
+                          categories_path: str, target: str,
+                          mode: str = "errorifexists") -> DataFrame:
+    """The whole job on CSV files: activity exports and the category lookup in,
+    the stored result out. An existing ``target`` is refused before anything is
+    computed, unless ``mode="overwrite"``."""
+    if mode != "overwrite" and storage.exists(spark, target):
+        raise storage.OutputExistsError(target)
+    activity = csv_lines.parse_export_lines(csv.read_export_lines(spark, activity_paths))
+    categories = csv.read_round_trip_categories(spark, categories_path)
+    store_trends(usage_trends(activity, categories), target, mode)
+    return read_trends(spark, target)
+
+
 def read_trends(spark, path: str) -> DataFrame:
     """Read a stored result from every Parquet file under ``path``.
 

@@ -60,6 +60,16 @@ def read_categories_csv(spark: SparkSession, paths: str | Sequence[str],
             .csv(_paths(paths)))
 
 
+def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The data lines of activity exports as they stand (``line``), for
+    :mod:`usagelens.sources.csv_lines`. The first line of each file, its header,
+    and blank lines are left out. Large files are still read in parallel."""
+    return (spark.read.schema("line string")
+            .options(**_READ_OPTIONS, sep="\u0001", quote="", lineSep="\n",
+                     recursiveFileLookup="true")
+            .csv(_paths(paths)))
+
+
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str],
                       **options) -> DataFrame:
     """CSV with column types inferred from the data (an extra pass over it).
@@ -85,3 +95,10 @@ def read_round_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k != "header"}
     return read_activity_csv(spark, path, multiLine="true", nullValue=NULL_MARKER,
                              **options)
+
+
+def read_round_trip_categories(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup from a file in which an unquoted empty cell is NULL and a
+    quoted one the empty string."""
+    options = {k: v for k, v in ROUND_TRIP_OPTIONS.items() if k != "header"}
+    return read_categories_csv(spark, path, multiLine="true", nullValue=NULL_MARKER, **options)

@@ -115,6 +115,15 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     return _data_lines(lines).select("line_id", *[f.name for f in ACTIVITY_SCHEMA.fields])
 
 
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """The eight export columns of data lines (``line``) read from files, as
+    lenient as :func:`parse_lenient`."""
+    numbered = lines.select(F.lit(None).cast("long").alias("line_id"),
+                            F.lit(None).cast("string").alias("file_name"),
+                            F.lit(0).alias("line_no"), "line")
+    return parse_lenient(numbered).drop("line_id")
+
+
 def _reason() -> Column:
     """Why a typed line is bad, or NULL: a wrong cell count, else the first
     cell that is present but does not parse as its column's type."""
