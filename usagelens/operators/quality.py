@@ -20,6 +20,7 @@ from usagelens.functions.demographics import (
     raw_gender_of,
 )
 from usagelens.functions.timezones import PARIS, local_date
+from usagelens.operators.prepare import HOURLY_KEYS
 from usagelens.schemas import DELIVERED_COLUMNS
 from usagelens.sources import storage
 
@@ -50,18 +51,13 @@ def duplicate_category_keys(categories: DataFrame) -> DataFrame:
             .where(F.col("listings") > 1))
 
 
-def unmatched_applications(activity: DataFrame, hourly: DataFrame,
-                           categories: DataFrame) -> DataFrame:
+def unmatched_applications(cleaned: DataFrame, categories: DataFrame) -> DataFrame:
     """Application values with no exact match in the lookup, with their
     activity-row and hourly-row counts (NULL never matches)."""
-    listed = categories.select("application").distinct()
-    rows = activity.groupBy("application").agg(F.count(F.lit(1)).alias("rows"))
-    hourly_rows = hourly.groupBy("application").agg(F.count(F.lit(1)).alias("hourly_rows"))
-    unmatched = rows.join(listed, "application", "left_anti")
-    return (unmatched.join(hourly_rows, unmatched["application"].eqNullSafe(
-        hourly_rows["application"]), "left")
-        .select(unmatched["application"], "rows",
-                F.coalesce("hourly_rows", F.lit(0)).cast("long").alias("hourly_rows")))
+    hourly = cleaned.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    counts = hourly.groupBy("application").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("hourly_rows"))
+    return counts.join(categories.select("application").distinct(), "application", "left_anti")
 
 
 def gender_code_audit(activity: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.age_band_counts(_trends(spark, data_dir))
+    return reports.age_band_counts(combine_comparisons(spark, data_dir))
 
 
 def filter_criterion(spark: SparkSession, data_dir: str, criterion: str = "age") -> DataFrame:
@@ -214,9 +214,8 @@ def duplicate_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = _activity(spark, data_dir)
-    hourly = prepare.hourly_means(prepare.clean_activity(activity))
-    return quality.unmatched_applications(activity, hourly, read_categories(spark, data_dir))
+    return quality.unmatched_applications(prepare.clean_activity(_activity(spark, data_dir)),
+                                          read_categories(spark, data_dir))
 
 
 def gender_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +329,7 @@ def _band_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.series_summary(_trends(spark, data_dir))
+    return analysis.series_summary(combine_comparisons(spark, data_dir))
 
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
