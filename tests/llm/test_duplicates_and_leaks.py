@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -49,6 +50,19 @@ def test_groups_are_those_of_all_pairs(documents, odd_documents, block_shingles)
     assert bag(rows) == bag(grouped(odd_documents, 4))
 
 
+def test_near_copies_of_long_texts_are_found(spark):
+    # Made-up pairs whose copies differ in every 45th word; some leave a bucket of the sketch empty.
+    rnd, rows = random.Random(8), []
+    for n in range(1000, 2500, 40):
+        words = [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+        copy = [f"x{i}" if i % 45 == 7 else w for i, w in enumerate(words)]
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(copy))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=4)
+    want = grouped(rows, 4)
+    assert sum(kept for *_, kept in want) == len(rows) // 2
+    assert bag(got.select("doc_id", "n_shingles", "component_id", "kept").collect()) == bag(want)
+
+
 def test_one_row_of_each_group_stays_as_it_was(documents, odd_documents):
     kept = one_of_each_group(documents, words=4)
     assert kept.columns == documents.columns

@@ -4,8 +4,8 @@
    *set* from here on, however many documents have it.
 2. A HyperMinHash sketch of each set: the hash space is cut into 256 buckets;
    a bucket's register holds the leading-zero count and 10 mantissa bits of its
-   smallest hash, 2 bytes in all. An empty bucket borrows the register of a
-   full one, in an order that is fixed for each bucket.
+   smallest hash, 2 bytes in all. Only an empty bucket borrows the register of
+   a full one, in an order that is fixed for each bucket.
 3. Registers are cut into 42 bands of 6. Sets that agree in a band are linked
    with the band's smallest set if the similarity estimated from their
    registers, corrected for chance collisions, is at least ``NEIGHBOUR``.
@@ -55,7 +55,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     mantissa = np.minimum((2 * fraction - 1) * 2 ** MANTISSA_BITS, 2 ** MANTISSA_BITS - 1)
     registers = (np.maximum(64 - exponent, 0) * 2 ** MANTISSA_BITS + mantissa).astype(np.uint16)
     if len(full) < BUCKETS:
-        registers = registers[_LENDERS[:, full].argmin(axis=1)]
+        own, registers = registers, registers[_LENDERS[:, full].argmin(axis=1)]
+        registers[full] = own
     return registers
 
 
