@@ -9,8 +9,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import bag
+from usagelens.llm import near_duplicates as module
 from usagelens.llm.components import connected_components
 from usagelens.llm.decontamination import benchmark_overlap, winnow, without_benchmark
 from usagelens.llm.near_duplicates import (
@@ -63,6 +65,26 @@ def test_near_copies_of_long_texts_are_found(spark):
     assert bag(got.select("doc_id", "n_shingles", "component_id", "kept").collect()) == bag(want)
 
 
+def test_no_task_gets_a_large_neighbourhood(spark, monkeypatch):
+    # Made-up copies of two texts that are neighbours of each other, but no near copies.
+    words, rows, largest = [f"w{i}" for i in range(100)], [], []
+    for i in range(300):
+        copy = [f"x{w}" for w in words[:20]] + words[20:] if i % 2 else list(words)
+        copy[30 + i % 65] = f"y{i}"
+        rows.append((i, " ".join(copy)))
+    compare = module._linked
+
+    def watched(dealt, percent):
+        sizes = dealt.groupBy("cell", "block").agg((F.sum(F.length("shingles")) / 8).alias("n"))
+        largest.append(sizes.agg(F.max("n")).first()[0])
+        return compare(dealt, percent)
+
+    monkeypatch.setattr(module, "_linked", watched)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, block_shingles=3000)
+    assert bag(got.select("doc_id", "n_shingles", "component_id", "kept").collect()) == bag(grouped(rows, 4))
+    assert len(largest) == 2 and max(largest) < 3 * 3000
+
+
 def test_one_row_of_each_group_stays_as_it_was(documents, odd_documents):
     kept = one_of_each_group(documents, words=4)
     assert kept.columns == documents.columns

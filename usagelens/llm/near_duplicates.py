@@ -12,10 +12,11 @@
    Connected sets form a neighbourhood. Two sets with similarity 0.8 share
    about 11 bands; that they share none has a probability of 3 in a million.
 4. Within a neighbourhood the full sets are compared, and sets that reach the
-   similarity are linked. Large neighbourhoods are dealt out in blocks; sets
-   that are still outside the neighbourhood's largest group after that are
-   compared with every block, so no link is missed and no task gets an
-   unbounded group.
+   similarity are linked. Large neighbourhoods are dealt out in blocks. A few
+   sets visit every block, which joins the groups of different blocks. Sets that
+   are still outside the neighbourhood's largest group after that are compared
+   with every other block, at most a block of them at a time, so no link is
+   missed and no task gets more than about two blocks.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ NEIGHBOUR = 0.5
 deviation of 0.03, so this is far below any similarity that links documents."""
 BLOCK_SHINGLES = 500_000
 """Shingles (8 bytes each) that are compared in one group."""
+VISITED = 8
+"""Sets of a block for each one that visits it from the rest of its neighbourhood."""
 
 _FIRST = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)
 _LENDERS = np.array([np.random.default_rng(b).permutation(BUCKETS)
@@ -70,9 +73,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray,
     return (equal - chance) / (1 - chance)
 
 
-def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], percent: int, group: np.ndarray,
+          start: int = 0) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets which are linked, directly or
-    through others: 100 * intersection >= ``percent`` * union."""
+    through others: 100 * intersection >= ``percent`` * union. Sets with the same
+    number in ``group`` are connected already. Sets before ``start`` aren't
+    compared with each other."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(np.concatenate(sets), kind="stable")
     owner = np.repeat(np.arange(len(sets)), sizes)[order]
@@ -83,8 +89,8 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     place = np.empty(len(values), np.int64)
     place[order] = np.cumsum(new) - 1
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    group, found = np.arange(len(sets)), []
-    for i in range(len(sets)):
+    group, found = group.copy(), []
+    for i in range(start, len(sets)):
         mine = place[begin[i]:begin[i + 1]]
         mine = mine[count[mine] > 1]
         if not len(mine):
@@ -92,7 +98,7 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         owners = np.concatenate([owner[f:f + c] for f, c in zip(first[mine], count[mine])])
         shared = np.bincount(owners, minlength=len(sets))[:i]
         near = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[:i] - shared))
-        for g in np.unique(group[near]):
+        for g in np.setdiff1d(group[near], group[i]):
             found.append((i, int(near[group[near] == g][0])))
             group[group == g] = group[i]
     return found
@@ -168,43 +174,68 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame
 
 
 def _linked(dealt: DataFrame, percent: int) -> DataFrame:
-    """Compare the full sets that have the same ``hood`` and ``block``."""
+    """Compare the full sets that have the same ``cell`` and ``block``: each one
+    that ``seeks`` links with all that have another ``label``."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(table):
         ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
+        seeks = table.column("seeks").to_numpy()[first]
+        order = np.argsort(seeks, kind="stable")
+        ids, first = ids[order], first[order]
         rows = table.column("shingles").take(pa.array(first)).to_pylist()
-        found = links([np.frombuffer(r, np.uint64) for r in rows], percent)
+        group = np.unique(table.column("label").to_numpy()[first], return_inverse=True)[1]
+        found = links([np.frombuffer(r, np.uint64) for r in rows], percent, group,
+                      np.count_nonzero(~seeks))
         return pa.table({"a": ids[[i for i, _ in found]], "b": ids[[j for _, j in found]]}, schema)
 
-    return dealt.select("cell", "block", "set_id", "shingles").groupBy("cell", "block").applyInArrow(
-        compare, "a bigint, b bigint")
+    return dealt.select("cell", "block", "set_id", "shingles", "label", "seeks").groupBy(
+        "cell", "block").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _links(full: DataFrame, hoods: DataFrame, total: int, percent: int, block: int) -> DataFrame:
     """Links between the sets of each neighbourhood (``hoods``: set_id, hood,
-    blocks). Small neighbourhoods are compared together, ``block`` shingles at
-    a time; a large one has ``blocks`` of its own."""
+    n_shingles, blocks). Small neighbourhoods are compared together, ``block``
+    shingles at a time; a large one has ``blocks`` of its own."""
     cells = max(1, total // block)
     placed = full.join(hoods, "set_id").select(
-        "*", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("hood"), F.lit(cells)))
+        "set_id", "shingles", "blocks",
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("hood"), F.lit(cells)))
         .otherwise(F.col("hood")).alias("cell"),
         F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).alias("block"))
     large = hoods.where("blocks > 1")
     if large.isEmpty():
-        return _linked(placed, percent)
+        return _linked(placed.withColumns({"label": F.col("set_id"), "seeks": F.lit(True)}), percent)
     placed = stored(placed, "shingle-sets")
-    within = stored(_linked(placed, percent), "links")
-    groups = connected_components(within)
-    label = F.coalesce("component", "set_id")
-    labelled = large.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "hood", label.alias("label"))
-    main = (labelled.groupBy("hood", "label").count()
-            .groupBy("hood").agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    strays = labelled.join(main, "hood").where("label != main").select("set_id")
-    everywhere = placed.join(strays, "set_id").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return within.union(_linked(placed.where("blocks > 1").unionByName(everywhere), percent))
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    visits = F.pmod(F.xxhash64("set_id", F.lit(2)), VISITED * F.col("blocks")) == 0
+    within = stored(_linked(placed.withColumns({
+        "block": F.explode(F.when(visits, every_block).otherwise(F.array("block"))),
+        "label": F.col("set_id"), "seeks": F.lit(True)}), percent), "links")
+    labelled = stored(large.join(
+        connected_components(within).withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "hood", "n_shingles", F.coalesce("component", "set_id").alias("label")), "labels")
+    return within.union(_linked(_across_blocks(placed, labelled, block), percent))
+
+
+def _across_blocks(placed: DataFrame, labelled: DataFrame, block: int) -> DataFrame:
+    """Deal out the sets that are outside their neighbourhood's largest group
+    in parties of about ``block`` shingles. Each party meets every block."""
+    largest = F.struct("sets", "label")
+    # A row for each large neighbourhood: far fewer than there are blocks.
+    parties = (labelled.groupBy("hood", "label").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("n"))
+               .groupBy("hood").agg(F.max_by("label", largest).alias("main"),
+                                    (F.sum("n") - F.max_by("n", largest)).alias("outside"))
+               .where("outside > 0")
+               .select("hood", "main", (F.floor(F.col("outside") / block) + 1).alias("parties")))
+    sets = placed.join(labelled.join(F.broadcast(parties), "hood").drop("hood", "n_shingles"), "set_id")
+    hosts = sets.withColumns({"seeks": F.lit(False), "party": F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parties") - 1))})
+    guests = (sets.where("label != main").withColumns({
+        "seeks": F.lit(True), "party": F.pmod(F.xxhash64("set_id", F.lit(3)), F.col("parties")),
+        "home": F.col("block"), "block": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+        .where("block != home").drop("home"))
+    return hosts.unionByName(guests).withColumn("block", F.col("party") * F.col("blocks") + F.col("block"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
@@ -234,7 +265,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
         (F.floor(F.sum("n_shingles") / block_shingles) + 1).alias("blocks"))
     total = hoods.agg(F.sum("n_shingles")).first()[0] or 0
     linked = _links(_full_sets(documents, hoods, words),
-                    hoods.select("set_id", "hood").join(sizes, "hood"),
+                    hoods.select("set_id", "hood", "n_shingles").join(sizes, "hood"),
                     total, percent, block_shingles)
     groups = connected_components(linked)
     members = narrow.join(groups, F.col("node") == F.col("set_id"), "left").select(
