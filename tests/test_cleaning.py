@@ -14,6 +14,12 @@ SPLIT_CASES = [
     ("25-M-x", 25, "M"),
     (" 25 -h", 25, "h"),
     ("25.7-F", 25, "F"),
+    ("25.-F", 25, "F"),
+    (".5-F", 0, "F"),
+    ("+.-F", 0, "F"),
+    ("+-F", None, "F"),
+    ("2 5-F", None, "F"),
+    ("1.2.3-F", None, "F"),
     ("Male 25-34", None, "34"),
     ("-5-M", None, "5"),
     ("99999999999-F", None, "F"),

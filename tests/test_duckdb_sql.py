@@ -67,6 +67,11 @@ CASES = [
     (jobs.sink_csv, sql.UNION_SHARDS),
     (jobs.category_time_share, sql.CATEGORY_TIME_SHARE),
     (jobs.user_retention, sql.USER_RETENTION),
+    (jobs.user_demographics, sql.USER_DEMOGRAPHICS),
+    (jobs.audience_reach, sql.AUDIENCE_REACH),
+    (jobs.user_retention_by_segment, sql.USER_RETENTION_BY_SEGMENT),
+    (jobs.application_affinity, sql.APPLICATION_AFFINITY),
+    (jobs.repair_category_lookup, sql.REPAIRED_CATEGORY_LOOKUP),
 ]
 
 

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading age part of ``age_gender``: ASCII digits with an optional '+', an
-# optional fraction that is dropped (not rounded) and optional blanks around.
-AGE_PATTERN = r"^\s*\+?([0-9]+)(\.[0-9]+)?\s*$"
+# Leading age part of ``age_gender``, blanks around it allowed: an optional '+',
+# then digits, a fraction ('.' and any digits, even none) or both. The group holds
+# the digits and the '.'; it is empty just where the value is no number.
+AGE_PATTERN = r"^\s*\+?([0-9]*\.?)[0-9]*\s*$"
 
 # Raw gender code -> harmonised code, as the cleaning step recodes them.
 # Every other value (including 'h', NULL and blanks) is kept unchanged.
@@ -44,9 +45,9 @@ def age_gender_parts(age_gender: str | Column) -> Column:
 
 def parse_age(part: str | Column) -> Column:
     """Lenient integer age of one piece; NULL when it is not a plain number
-    or does not fit an int."""
-    digits = F.regexp_extract(_col(part), AGE_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    or does not fit an int. The fraction is dropped, so '.5' gives 0."""
+    number = F.regexp_extract(_col(part), AGE_PATTERN, 1)
+    return F.when(number != "", F.concat(F.lit("0"), F.replace(number, F.lit("."), F.lit(""))).try_cast("int"))
 
 
 def age_of(age_gender: str | Column) -> Column:

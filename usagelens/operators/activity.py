@@ -179,27 +179,3 @@ def category_time_share(activity: DataFrame, categories: DataFrame,
     day_total = F.sum("time_spent").over(Window.partitionBy("day"))
     share = F.when(day_total != 0, F.col("time_spent") / day_total)
     return sums.select("day", "category", "time_spent", share.alias("share"))
-
-
-def user_retention(activity: DataFrame, zone: str = PARIS) -> DataFrame:
-    """Per local day: active users, and how many of them are active again the
-    next day and seven days later.
-
-    Active (user, day) pairs are made distinct first, so each join matches at
-    most one row per pair and a very active user costs no more than one row
-    per day.
-    """
-    active = (with_day(activity.where(F.col("timestamp").isNotNull()
-                                      & F.col("user_id").isNotNull()), zone)
-              .select("user_id", "day").distinct())
-
-    def returned(days: int, name: str) -> DataFrame:
-        return active.select("user_id", F.date_sub("day", days).alias("day"),
-                             F.lit(1).alias(name))
-
-    out = (active.join(returned(1, "_next_day"), ["user_id", "day"], "left")
-           .join(returned(7, "_next_week"), ["user_id", "day"], "left"))
-    return out.groupBy("day").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count("_next_day").alias("active_next_day"),
-        F.count("_next_week").alias("active_after_week"))

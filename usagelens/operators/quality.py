@@ -131,6 +131,45 @@ def application_name_variants(activity: DataFrame) -> DataFrame:
     return named.join(shared, "canonical").select("application", "canonical", "rows")
 
 
+def canonical_entries(categories: DataFrame) -> DataFrame:
+    """The lookup's rows with the canonical forms of both columns."""
+    return categories.select("application", "category", canonical_name("application").alias("canonical"),
+                             canonical_name("category").alias("canonical_category"))
+
+
+def repaired_lookup(activity: DataFrame, categories: DataFrame) -> DataFrame:
+    """A lookup with one row, so one category at most, for each application
+    name in ``activity``: ``application``, its ``canonical`` form, ``category``,
+    ``status`` and the number of activity ``rows``.
+
+    Names match lookup entries of the same canonical form. ``status`` is
+    ``matched`` if these agree on one canonical category, ``conflict`` if they
+    name several, ``uncategorised`` if they name none, ``unlisted`` if there are
+    no entries. Categories are compared as a least and a greatest one, so nothing
+    is gathered, however often the lookup repeats itself.
+    """
+    names = (activity.where(F.col("application").isNotNull())
+             .groupBy("application").agg(F.count(F.lit(1)).alias("rows"))
+             .withColumn("canonical", canonical_name("application")))
+    entries = canonical_entries(categories).groupBy("canonical").agg(
+        F.min("canonical_category").alias("least"), F.max("canonical_category").alias("greatest"),
+        F.lit(True).alias("listed"))
+    status = (F.when(F.col("listed").isNull(), "unlisted").when(F.col("least").isNull(), "uncategorised")
+              .when(F.col("least") == F.col("greatest"), "matched").otherwise("conflict"))
+    return names.join(entries, "canonical", "left").select(
+        "application", "canonical", F.when(status == "matched", F.col("least")).alias("category"),
+        status.alias("status"), "rows")
+
+
+def conflicting_entries(categories: DataFrame) -> DataFrame:
+    """Lookup rows, for review, whose canonical application has several categories."""
+    entries = canonical_entries(categories)
+    conflicts = entries.groupBy("canonical").agg(
+        F.min("canonical_category").alias("least"), F.max("canonical_category").alias("greatest")
+    ).where(F.col("least") != F.col("greatest")).select("canonical")
+    return entries.join(conflicts, "canonical").select("canonical", "application", "category")
+
+
 def validation_failure(well_formed_age_gender: Column | None = None) -> Column:
     """The first rule a delivered row fails, in order, or NULL when it is valid."""
     age_gender_ok = (is_well_formed_age_gender("age_gender")

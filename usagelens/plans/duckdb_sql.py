@@ -18,12 +18,17 @@ activity AS (
     FROM activity_batch2
 )"""
 
+# The first piece of age_gender as an age: its digits up to the '.', if it is a number.
+AGE_SQL = """CASE WHEN regexp_full_match(string_split(age_gender, '-')[1],
+                '\\s*\\+?([0-9]+|[0-9]+\\.[0-9]*|\\.[0-9]*)\\s*')
+            THEN TRY_CAST('0' || regexp_extract(string_split(age_gender, '-')[1],
+                '^[^0-9.]*([0-9]*)', 1) AS INTEGER) END"""
+
 SPLIT_CTE = ACTIVITY_CTE + """,
 split AS (
     SELECT timestamp, user_id, application, time_spent, times_opened,
            notifications_received, times_opened_after_notification,
-           TRY_CAST(NULLIF(regexp_extract(string_split(age_gender, '-')[1],
-                    '^\\s*\\+?([0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS INTEGER) AS age,
+           """ + AGE_SQL + """ AS age,
            string_split(age_gender, '-')[2] AS gender
     FROM activity
 )"""
@@ -265,8 +270,7 @@ FROM split GROUP BY gender"""
 
 MALFORMED_AGE_GENDER = "WITH " + ACTIVITY_CTE + """
 SELECT age_gender, count(*) AS rows,
-       TRY_CAST(NULLIF(regexp_extract(string_split(age_gender, '-')[1],
-                '^\\s*\\+?([0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS INTEGER) AS age,
+       """ + AGE_SQL + """ AS age,
        CASE string_split(age_gender, '-')[2] WHEN 'm' THEN 'M' WHEN 'H' THEN 'M'
             WHEN 'f' THEN 'F' ELSE string_split(age_gender, '-')[2] END AS gender
 FROM activity WHERE NOT """ + WELL_FORMED + """
@@ -569,14 +573,93 @@ SELECT day, category, time_spent,
            AS share
 FROM sums"""
 
-USER_RETENTION = "WITH " + ACTIVITY_CTE + """,
+USERS_CTE = CLEANED_CTE + """,
+ages AS (
+    SELECT user_id, age, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, age) AS place
+    FROM cleaned WHERE user_id IS NOT NULL AND age IS NOT NULL GROUP BY user_id, age
+),
+users AS (
+    SELECT c.user_id, any_value(a.age) AS age, """ + BAND_SQL.format(a="any_value(a.age)") + """ AS band,
+           CASE sign(count(*) FILTER (gender = 'M') - count(*) FILTER (gender = 'F'))
+                WHEN 1 THEN 'M' WHEN -1 THEN 'F' END AS gender,
+           count(DISTINCT c.age) AS stated_ages, count(*) AS rows
+    FROM cleaned c LEFT JOIN ages a ON a.user_id = c.user_id AND a.place = 1
+    WHERE c.user_id IS NOT NULL GROUP BY c.user_id
+)"""
+
+USER_DEMOGRAPHICS = "WITH " + USERS_CTE + """
+SELECT user_id, age, band, gender, stated_ages, rows FROM users"""
+
+AUDIENCE_REACH = "WITH " + USERS_CTE + """,
+used AS (
+    SELECT a.user_id, c.category, u.band, u.gender
+    FROM activity a JOIN users u USING (user_id)
+    LEFT JOIN app_categories c ON a.application = c.application
+),
+groups AS (
+    SELECT category, band, gender, grouping(category) = 1 AS all_categories,
+           grouping(band) = 1 AS all_bands, grouping(gender) = 1 AS all_genders,
+           count(DISTINCT user_id) AS users
+    FROM used GROUP BY CUBE (category, band, gender)
+)
+SELECT g.*, s.users AS segment_users, g.users / s.users AS reach
+FROM groups g JOIN groups s ON s.all_categories
+ AND s.all_bands = g.all_bands AND s.band IS NOT DISTINCT FROM g.band
+ AND s.all_genders = g.all_genders AND s.gender IS NOT DISTINCT FROM g.gender"""
+
+ACTIVE_CTE = USERS_CTE + """,
 active AS (
-    SELECT DISTINCT user_id, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day
-    FROM activity WHERE timestamp IS NOT NULL AND user_id IS NOT NULL
+    SELECT DISTINCT user_id, day
+    FROM (SELECT user_id, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day FROM activity)
+    WHERE user_id IS NOT NULL AND day BETWEEN DATE '2025-10-01' AND DATE '2025-11-30'
+),
+returns AS (
+    SELECT a.user_id, a.day, n.user_id AS next_day, w.user_id AS day_7
+    FROM active a
+    LEFT JOIN active n ON n.user_id = a.user_id AND n.day = a.day + 1
+    LEFT JOIN active w ON w.user_id = a.user_id AND w.day = a.day + 7
+)"""
+
+RETURNED = """count(*) AS active_users,
+       CASE WHEN day < DATE '2025-11-30' THEN count(next_day) END AS returned_next_day,
+       CASE WHEN day < DATE '2025-11-24' THEN count(day_7) END AS returned_day_7"""
+
+USER_RETENTION = "WITH " + ACTIVE_CTE + """
+SELECT day, """ + RETURNED + """ FROM returns GROUP BY day"""
+
+USER_RETENTION_BY_SEGMENT = "WITH " + ACTIVE_CTE + """
+SELECT day, band, gender, """ + RETURNED + """
+FROM returns JOIN users USING (user_id) GROUP BY day, band, gender"""
+
+APPLICATION_AFFINITY = "WITH " + ACTIVITY_CTE + """,
+used AS (
+    SELECT DISTINCT user_id, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, application
+    FROM activity
+    WHERE timestamp IS NOT NULL AND user_id IS NOT NULL AND application IS NOT NULL
+),
+alone AS (SELECT application, count(*) AS baskets FROM used GROUP BY application),
+pairs AS (
+    SELECT a.application AS application_a, b.application AS application_b, count(*) AS baskets_both
+    FROM used a JOIN used b ON a.user_id = b.user_id AND a.day = b.day AND a.application < b.application
+    GROUP BY 1, 2
+)
+SELECT application_a, application_b, a.baskets AS baskets_a, b.baskets AS baskets_b, baskets_both,
+       CAST(baskets_both AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT user_id, day FROM used))
+           / (CAST(a.baskets AS DOUBLE) * b.baskets) AS lift
+FROM pairs JOIN alone a ON a.application = application_a JOIN alone b ON b.application = application_b"""
+
+REPAIRED_CATEGORY_LOOKUP = "WITH " + ACTIVITY_CTE + """,
+entries AS (
+    SELECT lower(nfc_normalize(trim(application))) AS canonical,
+           count(DISTINCT lower(nfc_normalize(trim(category)))) AS categories,
+           any_value(lower(nfc_normalize(trim(category)))) AS category
+    FROM app_categories GROUP BY 1
+),
+names AS (
+    SELECT application, lower(nfc_normalize(trim(application))) AS canonical, count(*) AS rows
+    FROM activity WHERE application IS NOT NULL GROUP BY application
 )
-SELECT a.day, count(*) AS users,
-       count(n.user_id) AS active_next_day, count(w.user_id) AS active_after_week
-FROM active a
-LEFT JOIN active n ON n.user_id = a.user_id AND n.day = a.day + 1
-LEFT JOIN active w ON w.user_id = a.user_id AND w.day = a.day + 7
-GROUP BY a.day"""
+SELECT application, canonical, CASE WHEN categories = 1 THEN category END AS category,
+       CASE WHEN categories IS NULL THEN 'unlisted' WHEN categories = 0 THEN 'uncategorised'
+            WHEN categories = 1 THEN 'matched' ELSE 'conflict' END AS status, rows
+FROM names LEFT JOIN entries USING (canonical)"""

@@ -15,8 +15,10 @@ from usagelens.functions.demographics import age_band as age_band_expr
 from usagelens.functions.timezones import PARIS, day_column
 from usagelens.operators import activity as activity_ops
 from usagelens.operators import (
+    affinity,
     analysis,
     approx,
+    audience,
     prepare,
     profiles,
     quality,
@@ -448,5 +450,40 @@ def category_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily active users and how many return the next day and a week later."""
-    return activity_ops.user_retention(_activity(spark, data_dir))
+    """Active users of each day of the study period, and how many are active again
+    the next day and a week later; NULL where that day is after the period."""
+    return audience.returning_users(audience.active_days(_activity(spark, data_dir)))
+
+
+# Users and their segments
+
+
+def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table: one age, age band and gender for each user."""
+    return audience.user_demographics(clean_activity(spark, data_dir))
+
+
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and reach of each category by age band and gender, with subtotals."""
+    return audience.audience_reach(_activity(spark, data_dir), read_categories(spark, data_dir),
+                                   user_demographics(spark, data_dir))
+
+
+def user_retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_retention`` within each age band and gender."""
+    users = user_demographics(spark, data_dir).select("user_id", "band", "gender")
+    days = audience.active_days(_activity(spark, data_dir))
+    return audience.returning_users(days.join(users, "user_id"), ("band", "gender"))
+
+
+def application_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that the same people use on the same day."""
+    return affinity.application_affinity(_activity(spark, data_dir))
+
+
+def repair_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lookup with one row per application name in use. Entries that contradict
+    each other are written to a table of their own, for review."""
+    lookup = read_categories(spark, data_dir)
+    storage.publish(quality.conflicting_entries(lookup), storage.work_path(spark, "category_conflicts"))
+    return quality.repaired_lookup(_activity(spark, data_dir), lookup)

@@ -4,6 +4,8 @@ Inputs are always read with these schemas (never inferred): inference costs a
 full extra pass over the data and gives types that drift between deliveries.
 """
 
+import datetime as dt
+
 from pyspark.sql import types as T
 
 MEASURES = (
@@ -74,3 +76,6 @@ RESULT_COLUMNS = tuple(f.name for f in RESULT_SCHEMA.fields)
 PARSED_LINE_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType())] + ACTIVITY_SCHEMA.fields
 )
+
+# First and last local day that analyses of users cover by default.
+STUDY_PERIOD = (dt.date(2025, 10, 1), dt.date(2025, 11, 30))
