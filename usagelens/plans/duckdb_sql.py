@@ -663,3 +663,11 @@ SELECT application, canonical, CASE WHEN categories = 1 THEN category END AS cat
        CASE WHEN categories IS NULL THEN 'unlisted' WHEN categories = 0 THEN 'uncategorised'
             WHEN categories = 1 THEN 'matched' ELSE 'conflict' END AS status, rows
 FROM names LEFT JOIN entries USING (canonical)"""
+
+# The trend result without users who ever stated an age below 15.
+TRENDS_WITHOUT_CHILDREN = USAGE_TRENDS.replace(ACTIVITY_CTE, ACTIVITY_CTE.replace("activity AS", "everyone AS") + """,
+activity AS (
+    SELECT * FROM everyone
+    WHERE user_id IS NULL OR user_id NOT IN (
+        SELECT user_id FROM everyone WHERE user_id IS NOT NULL AND """ + AGE_SQL + """ < 15)
+)""")

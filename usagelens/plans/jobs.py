@@ -19,6 +19,7 @@ from usagelens.operators import (
     analysis,
     approx,
     audience,
+    inactivity,
     prepare,
     profiles,
     quality,
@@ -26,7 +27,7 @@ from usagelens.operators import (
     segments,
     series,
 )
-from usagelens.plans import incremental, ingest, merge, trends
+from usagelens.plans import erasure, incremental, ingest, merge, trends
 from usagelens.schemas import RESULT_COLUMNS
 from usagelens.sources import csv as csv_io
 from usagelens.sources import csv_lines, storage
@@ -487,3 +488,32 @@ def repair_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = read_categories(spark, data_dir)
     storage.publish(quality.conflicting_entries(lookup), storage.work_path(spark, "category_conflicts"))
     return quality.repaired_lookup(_activity(spark, data_dir), lookup)
+
+
+def user_inactivity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each user stays away in the last week of the study period.
+
+    The share of held-out pairs that the risk orders rightly is written to a table
+    of its own; it is NULL unless there are both inactive and active ones."""
+    histories = inactivity.user_histories(read_deliveries(spark, data_dir))
+    target = storage.work_path(spark, "user_inactivity_risk")
+    storage.publish(inactivity.inactivity_risk(histories), target)
+    risks = spark.read.parquet(target)
+    held_out = risks.where("held_out")
+    both = held_out.select("inactive").distinct().count() == 2
+    share = inactivity.rightly_ordered_share(held_out) if both else None
+    storage.publish(spark.createDataFrame([(share,)], "rightly_ordered_share double"), f"{target}-quality")
+    return risks
+
+
+# Erasure
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Stores both deliveries and the trend result, erases ``users`` (user_id; by
+    default all who ever stated an age below 15) and returns the restated result."""
+    stored = erasure.StoredActivity(spark, storage.work_path(spark, "erase_users"))
+    stored.store({t: read_activity(spark, data_dir, t, delivered=True) for t in BATCH_TABLES},
+                 read_categories(spark, data_dir))
+    stored.erase(stored.users_below(15) if users is None else users)
+    return stored.result()

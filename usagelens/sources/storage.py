@@ -75,6 +75,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all that is in it. For folders that the caller made."""
+    fs, p = _path(spark, path)
+    if not fs.delete(p, True) and fs.exists(p):
+        raise OSError(f"could not remove {path}")
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, p = _path(spark, path)
     if not fs.exists(p):

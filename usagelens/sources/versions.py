@@ -8,6 +8,9 @@ succeed.
 
 Rows of one day lie in a folder of their own, so a run reads and replaces just
 the days that it touches. A commit lists one folder for each day.
+
+Folders that no newest commit names stay until ``remove_superseded``. It removes
+what this process made, and reports what others made.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from usagelens.sources import storage
 DAY = "_day"
 _COMMITS = "_commits"
 _NO_DAY = f"{DAY}=__HIVE_DEFAULT_PARTITION__"
+_made: set[str] = set()
+"""Folders that this process named for itself."""
 
 
 def latest(spark: SparkSession, root: str) -> tuple[int, dict]:
@@ -39,7 +44,41 @@ def commit(spark: SparkSession, root: str, number: int, content: dict) -> None:
 
 
 def new_folder(root: str, name: str) -> str:
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def _named(content: dict | list | str) -> set[str]:
+    """All paths, and other strings, in the content of a commit."""
+    if isinstance(content, str):
+        return {content}
+    return set().union(*map(_named, content.values() if isinstance(content, dict) else content))
+
+
+def remove_superseded(spark: SparkSession, root: str) -> list[str]:
+    """Remove the folders below ``root`` that the newest commit doesn't name, so
+    that no earlier version and no unfinished write remains.
+
+    Only folders that this process made are removed. Returns the others, which
+    the owner of the storage has to remove. No other run may write to ``root``
+    meanwhile, and earlier versions can't be read any more.
+    """
+    named, others = _named(latest(spark, root)[1]), []
+    for name in storage.list_dir(spark, root):
+        folder = f"{root}/{name}"
+        if name == _COMMITS or folder in named:
+            continue
+        days = [f"{folder}/{n}" for n in storage.list_dir(spark, folder) if n.startswith(f"{DAY}=")]
+        superseded = [day for day in days if day not in named]
+        if len(superseded) == len(days):
+            superseded = [folder]
+        if folder in _made:
+            for path in superseded:
+                storage.remove(spark, path)
+        else:
+            others += superseded
+    return others
 
 
 def days_of(df: DataFrame) -> list[str]:
