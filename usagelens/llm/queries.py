@@ -5,6 +5,7 @@ Each function takes the session and the folder, and reads whole tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from usagelens.llm.packing import pack_documents
 from usagelens.llm.quality_classifier import QualityModel, classify_quality, fit_quality_model
 from usagelens.llm.quality_rules import check_quality, language_references
 from usagelens.llm.sharding import shard_documents
+from usagelens.llm.token_alignment import align_tokens
 from usagelens.llm.url_filter import fit_word_model, judge_urls
 from usagelens.sources.tables import table_path
 
@@ -111,3 +113,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     model = quality_model(documents, _table(spark, folder, "labels"))
     return classify_quality(documents, model, *map(F.col, SITE))
+
+
+def _digest(text: str) -> str:
+    return text and hashlib.sha256(text.encode()).hexdigest()
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer correspond on all documents,
+    with a digest of the groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(_table(spark, folder, "documents"), *files, describe=_digest).withColumnRenamed(
+        "groups", "groups_sha256")
