@@ -69,6 +69,7 @@ CASES = [
     (jobs.user_retention, sql.USER_RETENTION),
     (jobs.user_demographics, sql.USER_DEMOGRAPHICS),
     (jobs.audience_reach, sql.AUDIENCE_REACH),
+    (jobs.activity_changes, sql.ACTIVITY_CHANGES),
     (jobs.erase_users, sql.TRENDS_WITHOUT_CHILDREN),
     (jobs.user_retention_by_segment, sql.USER_RETENTION_BY_SEGMENT),
     (jobs.application_affinity, sql.APPLICATION_AFFINITY),

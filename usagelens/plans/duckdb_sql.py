@@ -671,3 +671,16 @@ activity AS (
     WHERE user_id IS NULL OR user_id NOT IN (
         SELECT user_id FROM everyone WHERE user_id IS NOT NULL AND """ + AGE_SQL + """ < 15)
 )""")
+
+# What merging activity_batch2 changes in the stored activity_batch1.
+ACTIVITY_CHANGES = """
+WITH later AS (""" + ACTIVITY_UPSERT + """),
+earlier AS (""" + ACTIVITY_UPSERT.replace("SELECT 'activity_batch2' AS table_name, * FROM activity_batch2",
+                                          "SELECT 'activity_batch2' AS table_name, * FROM activity_batch2 WHERE false") + """)
+SELECT r.*, 'added' AS change, EXISTS (
+    SELECT 1 FROM earlier o WHERE o.timestamp = r.timestamp AND o.user_id = r.user_id AND o.application = r.application)
+FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier) r
+UNION ALL
+SELECT r.*, 'removed' AS change, EXISTS (
+    SELECT 1 FROM later o WHERE o.timestamp = r.timestamp AND o.user_id = r.user_id AND o.application = r.application)
+FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later) r"""

@@ -26,11 +26,12 @@ from usagelens.operators import (
     reports,
     segments,
     series,
+    shifts,
 )
-from usagelens.plans import erasure, incremental, ingest, merge, trends
-from usagelens.schemas import RESULT_COLUMNS
+from usagelens.plans import erasure, incremental, ingest, merge, reach_summaries, trends
+from usagelens.schemas import RESULT_COLUMNS, STUDY_PERIOD
 from usagelens.sources import csv as csv_io
-from usagelens.sources import csv_lines, storage
+from usagelens.sources import csv_lines, storage, versions
 from usagelens.sources.tables import (
     BATCH_TABLES,
     read_activity,
@@ -506,6 +507,37 @@ def user_inactivity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks
 
 
+# Changes
+
+
+def activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the second delivery into the stored first one changes."""
+    table = storage.work_path(spark, "activity_changes")
+    merge.store_table(read_activity(spark, data_dir, "activity_batch1", delivered=True), table)
+    before, _ = versions.latest(spark, table)
+    merge.merge_into(spark, table, read_activity(spark, data_dir, "activity_batch2", delivered=True), "activity_batch2")
+    after, _ = versions.latest(spark, table)
+    return merge.changes(spark, table, before, after)
+
+
+def active_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate users of each category in all ranges of days of the study period,
+    from stored daily summaries to which the deliveries are added in turn."""
+    summaries = reach_summaries.ReachSummaries(spark, storage.work_path(spark, "active_users_any_period"))
+    for table in BATCH_TABLES:
+        summaries.add(read_activity(spark, data_dir, table), read_categories(spark, data_dir))
+    return summaries.users_of(reach_summaries.all_periods(spark, STUDY_PERIOD))
+
+
+def segment_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting levels of each segment's daily time spent, measured without
+    rows whose time spent can't be right."""
+    possible = _activity(spark, data_dir).where("time_spent IS NULL OR time_spent BETWEEN 0 AND 3600")
+    enriched = prepare.enriched_days(possible, read_categories(spark, data_dir))
+    comparisons = segments.compare_segments(enriched, age_grain="band")
+    return shifts.level_shifts(analysis.band_grain_series(comparisons))
+
+
 # Erasure
 
 

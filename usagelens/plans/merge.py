@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import utc_date
-from usagelens.operators.activity import latest_versions
+from usagelens.operators.activity import MERGE_KEY, latest_versions
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, DELIVERED_COLUMNS
 from usagelens.sources import storage, versions
 
@@ -89,3 +89,30 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, batch_id: s
     on receipt time against stored rows."""
     return merge_rows(spark, table, incoming.select(*DELIVERED_COLUMNS).withColumn("_priority", F.lit(1)),
                       "_priority", DELIVERED_COLUMNS, batch_id, stored_priority=F.lit(0))
+
+
+def changes(spark: SparkSession, table: str, earlier: int, later: int) -> DataFrame:
+    """Rows that only one of two commits of ``table`` holds.
+
+    ``change`` is ``added`` or ``removed``; ``replaced`` tells that the other commit
+    has a row with the same (timestamp, user_id, application), none of them NULL.
+    Only days whose folder differs are read: all others are equal.
+    """
+    old, new = (versions.content_of(spark, table, n)["days"] for n in (earlier, later))
+    days = [day for day in old | new if old.get(day) != new.get(day)]
+    sides = []
+    for folders, after in ((old, False), (new, True)):
+        rows = versions.read_days(spark, folders, days)
+        if rows is None:
+            rows = spark.createDataFrame([], DELIVERED_ACTIVITY_SCHEMA)
+        sides.append(rows.select(*DELIVERED_COLUMNS, F.lit(after).alias("after")))
+    rows = sides[0].unionByName(sides[1]).groupBy(*DELIVERED_COLUMNS).agg(
+        F.min("after").alias("_after"), F.max("after").alias("_ever_after"))
+    keyed = F.concat(*[F.col(c).cast("string") for c in MERGE_KEY]).isNotNull()
+    # Rows without a whole key stay apart, so that no group gets them all.
+    versions_of_key = Window.partitionBy(*MERGE_KEY, F.when(~keyed, F.xxhash64(*DELIVERED_COLUMNS)))
+    added = F.col("_after")
+    other = F.when(added, F.min("_after").over(versions_of_key) == F.lit(False)).otherwise(
+        F.max("_ever_after").over(versions_of_key))
+    return (rows.withColumn("replaced", keyed & other).where(F.col("_after") == F.col("_ever_after"))
+            .select(*DELIVERED_COLUMNS, F.when(added, "added").otherwise("removed").alias("change"), "replaced"))

@@ -38,6 +38,11 @@ def latest(spark: SparkSession, root: str) -> tuple[int, dict]:
     return int(names[-1][:-5]), json.loads(storage.read_text(spark, f"{root}/{_COMMITS}/{names[-1]}"))
 
 
+def content_of(spark: SparkSession, root: str, number: int) -> dict:
+    """The content of an earlier commit, whose folders may have been removed since."""
+    return json.loads(storage.read_text(spark, f"{root}/{_COMMITS}/{number:012d}.json"))
+
+
 def commit(spark: SparkSession, root: str, number: int, content: dict) -> None:
     """Make ``content`` the newest commit; fails if ``number`` is taken."""
     storage.write_text(spark, f"{root}/{_COMMITS}/{number:012d}.json", json.dumps(content, sort_keys=True))
