@@ -36,15 +36,15 @@ class RecentResults(dict):
             self.earlier = dict(self)
             self.clear()
             self.marks = bytearray(_MARKS)
-        new = []
-        for key in set(keys).difference(self):
-            if key in self.earlier:
-                self[key] = self.earlier[key]
-            else:
-                new.append(key)
+        unknown = set(keys).difference(self)
+        again = unknown.intersection(self.earlier)
+        self.update(zip(again, map(self.earlier.__getitem__, again)))
+        new = list(unknown - again)
         self.once = dict(zip(new, self.function(new)))
+        marks = self.marks
         for key in new:
             mark = hash(key) % _MARKS
-            if self.marks[mark]:
+            if marks[mark]:
                 self[key] = self.once[key]
-            self.marks[mark] = 1
+            else:
+                marks[mark] = 1

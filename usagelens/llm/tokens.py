@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_REMEMBERED = 120_000
-"""Words whose ids are remembered, mostly the frequent ones, which come first;
-later new words are encoded with each lot of texts."""
+from usagelens.llm.memory import RecentResults
 
+REMEMBERED = 150_000
+"""Words whose ids are remembered, at least; at most twice as many."""
 
-class WordTokens(dict):
+
+class WordTokens:
     """Token ids (little-endian unsigned 32-bit) of words between white space.
 
     For a tokenizer that drops white space and puts text into lower case, the
@@ -22,48 +24,45 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self._whole = Tokenizer.from_file(path)
         self._letters = Tokenizer(self._whole.model)
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", behavior="removed"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._rare: dict[bytes, bytes] = {}
+        self._marks = {mark: _packed(self._whole.encode(chr(mark), add_special_tokens=False).ids) for mark in b".,!"}
+        self._known = RecentResults(self._ids, REMEMBERED)
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL."""
         split = [t.encode("utf-8", "replace").lower().split() if t else [] for t in texts]
-        new = list({word for words in split for word in words if word not in self})
-        self._rare = self._encoded(new)
-        if len(self) + len(new) <= MAX_REMEMBERED:
-            self.update(self._rare)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self._rare[word]
+        self._known.prepare(chain.from_iterable(split))
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
-    def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
-        plain, ends, other = [], {}, []
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. A word of letters with a mark behind it is put
+        together from both, so that it is encoded once for all marks."""
+        out, plain, other = {}, {}, []
         for word in words:
-            text = word.decode()
-            stem, end = (text[:-1], text[-1]) if text[-1] in ".,!" else (text, "")
-            if stem.isalpha() and stem.lower() == stem and unicodedata.is_normalized("NFC", stem):
-                plain.append((word, stem, end))
-                ends.setdefault(end, b"")
-            else:
+            text, mark = word.decode(), word[-1] in self._marks
+            stem = text[:-1] if mark else text
+            if not (stem.isalpha() and stem.lower() == stem and unicodedata.is_normalized("NFC", stem)):
                 other.append((word, text))
-        for end in filter(None, ends):
-            ends[end] = _packed(self._whole.encode(end, add_special_tokens=False).ids)
-        out = {word: _packed(e.ids) for (word, _), e in zip(other, self._whole.encode_batch_fast(
-            [text for _, text in other], add_special_tokens=False))}
-        for i in range(0, len(plain), 256):
-            part = plain[i:i + 256]
-            e = self._letters.encode(" ".join(stem for _, stem, _ in part), add_special_tokens=False)
+            elif mark and (known := self._known.remembered(word[:-1])):
+                out[word] = known + self._marks[word[-1]]
+            else:
+                plain.setdefault(stem, []).append(word)
+        out.update((word, _packed(e.ids)) for (word, _), e in zip(other, self._whole.encode_batch_fast(
+            [text for _, text in other], add_special_tokens=False)))
+        stems = list(plain)
+        for i in range(0, len(stems), 1024):
+            part = stems[i:i + 1024]
+            e = self._letters.encode(" ".join(part), add_special_tokens=False)
             ids = _packed(e.ids)
-            at = np.searchsorted(np.array(e.word_ids), np.arange(len(part) + 1)) * 4
-            for (word, _, end), a, b in zip(part, at.tolist(), at[1:].tolist()):
-                out[word] = ids[a:b] + ends[end]
-        return out
+            at = (np.searchsorted(np.array(e.word_ids), np.arange(len(part) + 1)) * 4).tolist()
+            for stem, a, b in zip(part, at, at[1:]):
+                for word in plain[stem]:
+                    out[word] = ids[a:b] + self._marks.get(word[-1], b"")
+        return [out[word] for word in words]
 
 
 def _packed(ids: list[int]) -> bytes:
