@@ -90,3 +90,14 @@ def test_main_text_of_pages(spark):
     assert got[1].text == "Fish & chips\nOne two three four\nFive\nSix"
     assert (got[2].text, got[3].text, got[4].text) == ("", "", "Plain text\nMore")
     assert got[None].n_chars == len(got[None].text) == 499_999
+
+
+def test_malformed_declarations_end_no_page(spark):
+    # Made-up pages with declarations that no standard knows, or that never end.
+    article = "<body><article><h1>Boats</h1><p>They sail %s home.</p></article></body>"
+    parts = ["<![foo]>", "<![endif]>", "<![if !x]>", "<![>", "<![ [x]>", "<!DOCTYPE [<!x]>", "<!>", "<?x>", "</>"]
+    rows = [(i, "u", article % part) for i, part in enumerate(parts)] + [(99, "u", article % "far" + "<![foo"), (100, "u", "<![foo")]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(df, fit_extraction_model()).collect()}
+    assert all(texts[i] == "Boats\nThey sail home." for i in (0, 1, 2, 3, 4, 6, 7, 8)), texts
+    assert texts[99].startswith("Boats\nThey sail far home.") and len(texts) == len(rows)

@@ -67,6 +67,10 @@ class PageTree(HTMLParser):
         self.close()
         self._end_block()
 
+    def parse_marked_section(self, i, report=1):
+        """Pass over a declaration like ``<![if x]>``, right or wrong, up to the next ``>``."""
+        return self.parse_bogus_comment(i, 0)
+
     def _here(self) -> int:
         return self._open[-1][1] if self._open else 0
 
