@@ -11,6 +11,7 @@ which is nothing beside the tens of thousands that it fills.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.batches import map_batches, stored
-from usagelens.llm.tokens import WordTokens
+from usagelens.llm.tokens import REMEMBERED, WordTokens
 
 END = (0).to_bytes(4, "little")
 
@@ -76,14 +77,14 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, remembered: int) -> DataFrame:
     """The pieces of each document's token ids: see ``pack_documents``."""
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def pieces(batch):
         out = {name: [] for name in schema.names}
-        ids = _tokens(tokenizer).texts(batch.column("text").to_pylist())
+        ids = _tokens(tokenizer, remembered).texts(batch.column("text").to_pylist())
         for doc_id, mine in zip(batch.column("doc_id").to_pylist(), ids):
             mine += END
             for piece, start in enumerate(range(0, len(mine), 4 * capacity)):
@@ -97,18 +98,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFra
                        pieces, schema)
 
 
-_loaded: dict[str, WordTokens] = {}
-
-
-def _tokens(path: str) -> WordTokens:
+@lru_cache(maxsize=1)
+def _tokens(path: str, remembered: int) -> WordTokens:
     """The tokenizer and the words that it knows, kept by the worker process."""
-    if path not in _loaded:
-        _loaded[path] = WordTokens(path)
-    return _loaded[path]
+    return WordTokens(path, remembered)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048,
-                   group_pieces: int = 200_000) -> DataFrame:
+                   group_pieces: int = 200_000, remembered: int = REMEMBERED) -> DataFrame:
     """Pack ``documents`` (doc_id, text; other columns are ignored) into
     sequences of at most ``capacity`` tokens.
 
@@ -118,9 +115,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048,
     0), ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of
     the little-endian unsigned 32-bit ids), ``sequence_id`` and ``offset`` (its
     place in the sequence, without gaps). Repeated rows are packed each;
-    doc_id may be NULL.
+    doc_id may be NULL. A task keeps the ids of up to twice ``remembered`` words;
+    fewer take less memory and more time.
     """
-    pieces = stored(token_pieces(documents, tokenizer, capacity), "pieces")
+    pieces = stored(token_pieces(documents, tokenizer, capacity, remembered), "pieces")
     groups = pieces.count() // group_pieces + 1
 
     def pack(table):

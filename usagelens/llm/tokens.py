@@ -23,14 +23,14 @@ class WordTokens:
     a tokenizer without these, many at a time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         self._whole = Tokenizer.from_file(path)
         self._letters = Tokenizer(self._whole.model)
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", behavior="removed"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self._marks = {mark: _packed(self._whole.encode(chr(mark), add_special_tokens=False).ids) for mark in b".,!"}
-        self._known = RecentResults(self._ids, REMEMBERED)
+        self._known = RecentResults(self._ids, remembered)
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for NULL."""
