@@ -42,8 +42,9 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of at most 2048 tokens."""
-    return pack_documents(docs, tokenizer_file())
+    """Sequences of at most 2048 tokens. Python processes also hold what the stages
+    before remember, so fewer words are remembered here."""
+    return pack_documents(docs, tokenizer_file(), remembered=40_000)
 
 
 STAGES = [
