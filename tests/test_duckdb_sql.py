@@ -74,6 +74,9 @@ CASES = [
     (jobs.user_retention_by_segment, sql.USER_RETENTION_BY_SEGMENT),
     (jobs.application_affinity, sql.APPLICATION_AFFINITY),
     (jobs.repair_category_lookup, sql.REPAIRED_CATEGORY_LOOKUP),
+    (jobs.usage_change_drivers, sql.USAGE_CHANGE_DRIVERS),
+    (jobs.usage_trends_margins, sql.USAGE_TRENDS_MARGINS),
+    (jobs.usage_trends_settling, sql.USAGE_TRENDS_SETTLING),
 ]
 
 

@@ -684,3 +684,81 @@ UNION ALL
 SELECT r.*, 'removed' AS change, EXISTS (
     SELECT 1 FROM later o WHERE o.timestamp = r.timestamp AND o.user_id = r.user_id AND o.application = r.application)
 FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later) r"""
+
+# Weekly segments, each beside the week before.
+USAGE_CHANGE_DRIVERS = "WITH " + ENRICHED_CTE + """,
+hours AS (
+    SELECT CAST(date_trunc('week', day) AS DATE) AS week, category, """ + BAND_SQL.format(a="age") + """ AS band,
+           mean_time_spent AS spent
+    FROM enriched WHERE mean_time_spent BETWEEN 0 AND 3600
+),
+whole AS (SELECT * FROM hours WHERE week >= DATE '2025-10-01' AND week + 6 <= DATE '2025-11-30'),
+weeks AS (SELECT week, avg(spent) AS mean, count(*) AS n FROM whole GROUP BY week),
+segments AS (
+    SELECT week, category, band, avg(spent) AS mean, count(*) / any_value(n) AS share
+    FROM whole JOIN weeks w USING (week) GROUP BY week, category, band
+),
+pairs AS (
+    SELECT coalesce(s.week, p.week + 7) AS week, coalesce(s.category, p.category) AS category,
+           coalesce(s.band, p.band) AS band, coalesce(p.share, 0) AS share_before,
+           coalesce(s.share, 0) AS share, p.mean AS mean_before, s.mean AS mean
+    FROM segments s FULL JOIN segments p ON s.week = p.week + 7
+     AND s.category IS NOT DISTINCT FROM p.category AND s.band IS NOT DISTINCT FROM p.band
+)
+SELECT CAST(p.week AS DATE), category, band, share_before, share, mean_before, p.mean,
+       (share - share_before) * ((coalesce(p.mean, mean_before) + coalesce(mean_before, p.mean)) / 2
+                                 - (w.mean + b.mean) / 2),
+       (coalesce(p.mean, mean_before) - coalesce(mean_before, p.mean)) * (share + share_before) / 2
+FROM pairs p JOIN weeks w ON w.week = p.week JOIN weeks b ON b.week = p.week - 7"""
+
+# Daily band, gender and category values of rows that stand once for each "take".
+TAKES_SQL = """,
+hourly AS (
+    SELECT take, timestamp, gender, age, application, avg(time_spent) AS spent
+    FROM taken GROUP BY ALL
+),
+joined AS (
+    SELECT take, CAST(timezone('Europe/Paris', timestamp) AS DATE) AS day, gender, category,
+           """ + BAND_SQL.format(a="age") + """ AS band, spent
+    FROM hourly LEFT JOIN app_categories USING (application)
+),
+found AS (
+    SELECT take, day, dimension, variable, avg(spent) AS value
+    FROM (SELECT take, day, 'age' AS dimension, band AS variable, spent FROM joined
+          UNION ALL SELECT take, day, 'gender', gender, spent FROM joined
+          UNION ALL SELECT take, day, 'category', category, spent FROM joined)
+    WHERE day IS NOT NULL GROUP BY ALL HAVING value IS NOT NULL
+)"""
+
+# Take 20 has all users; each other one leaves a twentieth of them out.
+USAGE_TRENDS_MARGINS = "WITH " + CLEANED_CTE + """,
+taken AS (
+    SELECT take, c.* FROM cleaned c, range(21) t(take)
+    WHERE (time_spent IS NULL OR time_spent BETWEEN 0 AND 3600)
+      AND (user_id IS NULL OR (user_id % 20 + 20) % 20 <> take)
+)""" + TAKES_SQL + """,
+errors AS (
+    SELECT day, dimension, variable, max(value) FILTER (take = 20) AS value,
+           CASE WHEN count(*) = 21 THEN round(sqrt(19 * var_pop(value) FILTER (take < 20)), 6) END AS std_error
+    FROM found GROUP BY ALL
+)
+SELECT day, dimension, variable, value, std_error, value - 1.96 * std_error, value + 1.96 * std_error
+FROM errors"""
+
+# Take n has the rows received up to n days after their own; take 15 has all.
+USAGE_TRENDS_SETTLING = """WITH cleaned AS (
+    SELECT timestamp, received_at, application, time_spent, """ + AGE_SQL + """ AS age,
+           CASE string_split(age_gender, '-')[2] WHEN 'm' THEN 'M' WHEN 'H' THEN 'M' WHEN 'f' THEN 'F'
+                ELSE string_split(age_gender, '-')[2] END AS gender
+    FROM (SELECT * FROM activity_batch1 UNION ALL SELECT * FROM activity_batch2)
+),
+taken AS (
+    SELECT take, c.* FROM cleaned c, range(16) t(take)
+    WHERE CAST(timezone('Europe/Paris', timestamp) AS DATE) BETWEEN DATE '2025-10-01' AND DATE '2025-11-30'
+      AND (take = 15 OR CAST(timezone('Europe/Paris', received_at) AS DATE)
+                        <= CAST(timezone('Europe/Paris', timestamp) AS DATE) + CAST(take AS INTEGER))
+)""" + TAKES_SQL + """
+SELECT f.day, f.dimension, f.variable, CAST(f.take AS INTEGER), f.value, l.value
+FROM found f JOIN found l ON l.take = 15 AND f.day = l.day AND f.dimension = l.dimension
+ AND f.variable IS NOT DISTINCT FROM l.variable
+WHERE f.take < 15"""

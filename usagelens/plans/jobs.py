@@ -19,10 +19,13 @@ from usagelens.operators import (
     analysis,
     approx,
     audience,
+    drivers,
     inactivity,
+    panel,
     prepare,
     profiles,
     quality,
+    reliability,
     reports,
     segments,
     series,
@@ -38,6 +41,7 @@ from usagelens.sources.tables import (
     read_categories,
     read_csv_lines,
     read_deliveries,
+    table_path,
 )
 
 
@@ -46,6 +50,11 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_activity(spark, data_dir, "activity_batch2"))
 
 
+def _possible_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity without rows whose time spent no hour can have."""
+    return _activity(spark, data_dir).where("time_spent IS NULL OR time_spent BETWEEN 0 AND 3600")
+
+
 def _enriched(spark: SparkSession, data_dir: str, zone: str = PARIS) -> DataFrame:
     return prepare.enriched_days(_activity(spark, data_dir),
                                  read_categories(spark, data_dir), zone)
@@ -529,11 +538,32 @@ def active_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.users_of(reach_summaries.all_periods(spark, STUDY_PERIOD))
 
 
+def usage_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category and age band adds to a week's change of mean time spent."""
+    return drivers.change_drivers(_enriched(spark, data_dir))
+
+
+def usage_trends_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily segment values with a margin of error that allows for users with many rows."""
+    return reliability.margins_of_error(_possible_activity(spark, data_dir), read_categories(spark, data_dir))
+
+
+def usage_trends_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's segment values move while late rows arrive."""
+    return reliability.settling_values(read_deliveries(spark, data_dir), read_categories(spark, data_dir))
+
+
+def panel_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights with which the members of the panel stand for the whole audience."""
+    categories = read_categories(spark, data_dir)
+    members = panel.user_traits(spark.read.parquet(table_path(data_dir, "panel_activity")), categories)
+    return panel.panel_weights(members, panel.user_traits(_activity(spark, data_dir), categories))
+
+
 def segment_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting levels of each segment's daily time spent, measured without
     rows whose time spent can't be right."""
-    possible = _activity(spark, data_dir).where("time_spent IS NULL OR time_spent BETWEEN 0 AND 3600")
-    enriched = prepare.enriched_days(possible, read_categories(spark, data_dir))
+    enriched = prepare.enriched_days(_possible_activity(spark, data_dir), read_categories(spark, data_dir))
     comparisons = segments.compare_segments(enriched, age_grain="band")
     return shifts.level_shifts(analysis.band_grain_series(comparisons))
 
