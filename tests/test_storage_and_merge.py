@@ -10,7 +10,7 @@ import pytest
 from helpers import assert_same, bag
 from usagelens.operators.activity import first_versions, upsert
 from usagelens.plans import incremental, jobs, merge, trends
-from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA
+from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, RESULT_SCHEMA
 from usagelens.sources import storage, versions
 from usagelens.sources.tables import read_activity, read_categories
 
@@ -41,18 +41,34 @@ def test_publish_replaces_an_unfinished_output_only_on_request(spark, scratch):
 
 def test_rerunning_the_trend_job_after_a_stop(spark, small_dir, scratch):
     target = f"{scratch}/trends"
-    os.makedirs(target)
-    with open(f"{target}/part-00000-stopped.parquet", "wb") as f:
+    os.makedirs(f"{target}/result-stopped")
+    with open(f"{target}/result-stopped/part-00000.parquet", "wb") as f:
         f.write(b"partial")
-    first = bag(jobs.run_usage_trends(spark, small_dir, target, mode="overwrite").collect())
+    stored = jobs.run_usage_trends(spark, small_dir, target)
+    first = bag(stored.collect())
     again = bag(jobs.run_usage_trends(spark, small_dir, target, mode="overwrite").collect())
     assert_same(first, again)
+    assert bag(stored.collect()) == first  # who reads the earlier result still can
     with pytest.raises(storage.OutputExistsError):
         jobs.run_usage_trends(spark, small_dir, target)
-    assert bag(trends.read_trends(spark, target).collect()) == first
+    assert bag(trends.current_trends(spark, target).collect()) == again
     assert sum(first.values()) == jobs.combine_comparisons(spark, small_dir).count()
 
 
+def test_a_run_that_stops_leaves_the_stored_result(spark, scratch, monkeypatch):
+    result = spark.createDataFrame([(dt.date(2025, 10, 1), "gender", "F", 1.0, None, None)], RESULT_SCHEMA)
+    trends.replace_trends(result, scratch)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(versions, "commit", stop)
+        trends.replace_trends(result.union(result), scratch, mode="overwrite")
+    assert trends.current_trends(spark, scratch).count() == 1
+    assert trends.replace_trends(result.union(result), scratch, mode="overwrite").count() == 2
+
+
 def _delivered(spark, rows):
     return spark.createDataFrame(rows, DELIVERED_ACTIVITY_SCHEMA)
 

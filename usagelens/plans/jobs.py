@@ -413,12 +413,10 @@ def usage_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_usage_trends(spark: SparkSession, data_dir: str, target: str,
                      mode: str = "errorifexists") -> DataFrame:
-    """The trend job as a rerunnable step. An existing ``target`` is refused
-    before anything is computed, or replaced with ``mode="overwrite"``; the
-    finished result is moved into place and read back."""
-    storage.check_target(spark, target, mode)
-    trends.store_trends(_trends(spark, data_dir), target, mode)
-    return trends.read_trends(spark, target)
+    """The trend job as a rerunnable step. A complete result below ``target`` is
+    refused before anything is computed, or replaced with ``mode="overwrite"``."""
+    trends.current_version(spark, target, mode)
+    return trends.replace_trends(_trends(spark, data_dir), target, mode)
 
 
 # Approximate aggregates

@@ -27,7 +27,7 @@ from usagelens.operators.prepare import enriched_days
 from usagelens.operators.segments import compare_segments
 from usagelens.operators.series import lag_index, moving_average
 from usagelens.schemas import RESULT_COLUMNS
-from usagelens.sources import csv, csv_lines, storage
+from usagelens.sources import csv, csv_lines, storage, versions
 
 
 def trend_comparisons(activity: DataFrame, categories: DataFrame, zone: str = PARIS,
@@ -63,6 +63,35 @@ def store_trends(result: DataFrame, target: str, mode: str = "errorifexists") ->
     return storage.publish(result.select(*RESULT_COLUMNS), target, mode)
 
 
+def replace_trends(result: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the result as the newest version below ``root`` and read it back.
+
+    One small file makes a finished version the current one, so readers always
+    find a complete result, and what a stopped run left is passed over. A
+    complete result is only replaced with ``mode="overwrite"``.
+    """
+    spark = result.sparkSession
+    number = current_version(spark, root, mode)
+    folder = versions.new_folder(root, "result")
+    store_trends(result, folder)
+    versions.commit(spark, root, number + 1, {"result": folder})
+    return current_trends(spark, root)
+
+
+def current_version(spark: SparkSession, root: str, mode: str = "overwrite") -> int:
+    """Number of the newest version below ``root``, 0 if there is none. Raises
+    OutputExistsError if there is one that ``mode`` doesn't allow to replace."""
+    number, _ = versions.latest(spark, root)
+    if number and mode != "overwrite":
+        raise storage.OutputExistsError(root)
+    return number
+
+
+def current_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The newest result that ``replace_trends`` stored."""
+    return read_trends(spark, versions.latest(spark, root)[1]["result"])
+
+
 def usage_trends_from_csv(spark: SparkSession, activity_paths: str | list[str],
                           categories_path: str, target: str,
                           mode: str = "errorifexists") -> DataFrame:

@@ -9,9 +9,13 @@ dropped (``mode="PERMISSIVE"``); pass ``mode="DROPMALFORMED"`` or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.schemas import ACTIVITY_SCHEMA, CATEGORIES_SCHEMA
 from usagelens.sources import storage
@@ -61,13 +65,30 @@ def read_categories_csv(spark: SparkSession, paths: str | Sequence[str],
 
 
 def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The data lines of activity exports as they stand (``line``), for
-    :mod:`usagelens.sources.csv_lines`. The first line of each file, its header,
-    and blank lines are left out. Large files are still read in parallel."""
-    return (spark.read.schema("line string")
-            .options(**_READ_OPTIONS, sep="\u0001", quote="", lineSep="\n",
-                     recursiveFileLookup="true")
-            .csv(_paths(paths)))
+    """The lines of activity exports as they stand (``line``), for
+    :mod:`usagelens.sources.csv_lines`, without the first line of each file, its
+    header. Lines end with ``\\n`` alone. Large files are read in parallel.
+
+    A task reads parts of files from front to back. The first row of a part that
+    begins at a file's first byte is the header, also when it is empty.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(_paths(paths), lineSep="\n")
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            # ``file`` is NULL past a file's first part; a new name begins with the header.
+            runs = pc.run_end_encode(batch.column("file"))
+            keep = np.ones(batch.num_rows, bool)
+            begin = 0
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                keep[begin] = file is None or file == last
+                last, begin = file, end
+            yield batch.select(["line"]).filter(pa.array(keep))
+
+    first_part = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    return lines.select(F.col("value").alias("line"), first_part.alias("file")).mapInArrow(
+        without_headers, "line string")
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str],
