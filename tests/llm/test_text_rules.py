@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
+import time
 from collections import Counter
+from itertools import product
 
-from usagelens.llm.html_extraction import extract_main_text, fit_extraction_model
+import numpy as np
+import pytest
+
+from usagelens.llm.html_extraction import Element, extract_main_text, fit_extraction_model, signs_of
 from usagelens.llm.licenses import scan_licenses
 from usagelens.llm.quality_rules import check_quality, language_references
 from usagelens.llm.queries import URL_RULES
@@ -92,6 +98,47 @@ def test_main_text_of_pages(spark):
     assert got[None].n_chars == len(got[None].text) == 499_999
 
 
+@pytest.mark.parametrize("begin,end", [
+    ("<div>", "</div>"), ("<section>", "</section>"), ('<div class="page">', "</div>"), ("", ""),
+    ("<div><div>", "</div></div>"), ("<table><tr><td>", "</td></tr></table>"), ("<article>", "</article>")])
+def test_articles_in_any_container(begin, end):
+    # A made-up page: menus and a footer around an article with linked headline, paragraph and list.
+    lines = ["Boats", "They sail.", "A source", *["A book"] * 20, "The end."]
+    page = f"""<body><header class="site-header"><a href="/">Home</a><a href="/x">News</a></header>
+    <nav><ul>{'<li><a href="/a">Menu</a>' * 9}</ul></nav>{begin}<h1><a href="/b">Boats</a></h1><p>They sail.</p>
+    <p><a href="/c">A source</a></p><ul>{'<li><a href="/d">A book</a></li>' * 20}</ul><p>The end.</p>{end}
+    <div class="ad">Buy</div><footer><p>Imprint</p></footer></body>"""
+    model = fit_extraction_model()
+    assert model.main_text(page).split("\n") == lines
+    assert model.main_text(page.replace("<body>", "<body><div id=wrap>")).split("\n") == lines
+
+
+def test_chances_of_elements_are_exact():
+    """Message passing against the sum over all ways to label a small page."""
+    random = np.random.default_rng(5)
+    names = ["<article>", "<footer>", "<p>", "<div>", "content", "ad"]
+    model = fit_extraction_model()
+    for n in [1, 2, 4, 7, 9] * 4:
+        page = [Element(-1, [])] + [Element(int(random.integers(i)), [str(random.choice(names))]) for i in range(1, n)]
+        weight = np.zeros((n, 2))
+        for labels in product((False, True), repeat=n):
+            p = math.exp(model.plain * labels[0])
+            for element, label in zip(page, labels):
+                p *= math.exp(label * sum(model.signs.get(s, 0) for s in signs_of(element)))
+                if element.parent >= 0:
+                    main = model.chances[model.kind(element)][not labels[element.parent]]
+                    p *= main if label else 1 - main
+            weight[range(n), np.array(labels, int)] += p
+        assert np.allclose(model.log_odds(page), np.log(weight[:, 1] / weight[:, 0]))
+
+
+@pytest.mark.parametrize("part", ["<b>", "<b><hr>", "<div>", "<i></b>", "<li><b>", "<b><p>x"])
+def test_pages_with_many_unclosed_tags(part):
+    begin = time.monotonic()
+    fit_extraction_model().main_text("<p>x" + part * 50_000)
+    assert time.monotonic() - begin < 20
+
+
 def test_malformed_declarations_end_no_page(spark):
     # Made-up pages with declarations that no standard knows, or that never end.
     article = "<body><article><h1>Boats</h1><p>They sail %s home.</p></article></body>"

@@ -1,8 +1,10 @@
 """Main text of web pages by a graphical model over the document tree.
 
 Each block element of a page is main text or not. Whether it is depends on what
-it is called (tag, class, id, role), on whether it is all links, and on its
-parent: a tree of binary variables with a potential for each parent and child.
+it is called (tag, class, id, role), on what its children are called, on whether
+it is a row of links, and on its parent: a tree of binary variables with a
+potential for each parent and child. A page around an ``article`` isn't main text
+itself; one with nothing but a header and a footer around its paragraphs is.
 An element without a telling name mostly is what its parent is; one with a name
 depends on it less, so adverts in an article don't speak against the article.
 Sum-product message passing, once up and once down the tree, gives the exact
@@ -43,13 +45,16 @@ h5 h6""".split())
 
 @dataclass
 class Element:
-    """A block element: its parent's place (-1: none), names and mark."""
+    """A block element: its parent's place (-1: none), names and mark, how many
+    links begin in it, and how many characters it has in links and in all."""
 
     parent: int
     names: list[str]
     marked: bool | None = None
+    links: int = 0
     linked: int = 0
     letters: int = 0
+    holds: set[str] = field(default_factory=set)
 
 
 class PageTree(HTMLParser):
@@ -60,12 +65,17 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(-1, [])]
         self.blocks: list[tuple[int, str]] = []
-        self._open: list[tuple[str, int]] = []
+        self._open: list[tuple[str, int, int]] = []  # tag, element, and where the innermost block is open
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
         self._hidden = self._links = 0
         self.feed(html)
         self.close()
         self._end_block()
+        for element in self.elements[1:]:
+            self.elements[element.parent].holds.update(f"holds {name}" for name in names_of(element))
+            if element.links == 1 and element.linked == element.letters:
+                self.elements[element.parent].holds.add("holds link")
 
     def parse_marked_section(self, i, report=1):
         """Pass over a declaration like ``<![if x]>``, right or wrong, up to the next ``>``."""
@@ -82,27 +92,28 @@ class PageTree(HTMLParser):
             self._text = []
 
     def _close_from(self, place: int) -> None:
-        for tag, _ in self._open[place:]:
-            self._hidden -= tag in HIDDEN
-            self._links -= tag == "a"
-        if any(tag in BLOCKS for tag, _ in self._open[place:]):
+        closed = [tag for tag, _, _ in self._open[place:]]
+        self._count.subtract(closed)
+        self._hidden -= sum(tag in HIDDEN for tag in closed)
+        self._links -= closed.count("a")
+        if any(tag in BLOCKS for tag in closed):
             self._end_block()
         del self._open[place:]
 
-    def _last(self, tags: Iterable[str], within: frozenset[str]) -> int | None:
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] in tags:
-                return i
-            if self._open[i][0] in within:
-                return None
+    def _last(self, tags: set[str], within: frozenset[str] = frozenset()) -> int | None:
+        if any(self._count[tag] > 0 for tag in tags):
+            for i in range(len(self._open) - 1, -1, -1):
+                if self._open[i][0] in tags:
+                    return i
+                if self._open[i][0] in within:
+                    return None
         return None
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_block()
-            ended = self._last({"p"}, BLOCKS)
-            if ended is not None:
-                self._close_from(ended)
+            if self._open and self._open[self._open[-1][2]][0] == "p":
+                self._close_from(self._open[-1][2])
         if tag in SIBLINGS:
             ended = self._last(SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table")))
             if ended is not None:
@@ -118,12 +129,15 @@ class PageTree(HTMLParser):
             self.elements.append(Element(here, sorted({f"<{tag}>", *words}), True if "data-main" in found
                                          else False if "data-other" in found else None))
             here = len(self.elements) - 1
-        self._open.append((tag, here))
+        block = len(self._open) if tag in BLOCKS or not self._open else self._open[-1][2]
+        self._open.append((tag, here, block))
+        self._count[tag] += 1
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
+        self.elements[here].links += tag == "a"
 
     def handle_endtag(self, tag):
-        ended = self._last({tag}, frozenset())
+        ended = self._last({tag})
         if ended is not None:
             self._close_from(ended)
 
@@ -136,36 +150,47 @@ class PageTree(HTMLParser):
 
 
 def names_of(element: Element) -> list[str]:
+    """What an element is called, without names that any kind of text may have."""
+    return [n for n in element.names if n[1:-1] not in GENERIC]
+
+
+def signs_of(element: Element) -> list[str]:
     """What tells whether an element is main text."""
-    telling = [n for n in element.names if n[1:-1] not in GENERIC]
-    return telling + ["links only"] * (element.letters > 0 and element.linked == element.letters)
+    row = element.links > 1 and element.linked == element.letters
+    return [*names_of(element), *element.holds, *["row of links"] * row]
 
 
 @dataclass
 class ExtractionModel:
-    """Log-odds of main text for each name, and the chances that a child of an
+    """Log-odds of main text for each sign, and the chances that a child of an
     element is main text if the element is and if it isn't: for children without
-    and with telling names."""
+    telling names, with names of main text, and with names of other text."""
 
-    names: dict[str, float] = field(default_factory=dict)
-    chances: tuple[tuple[float, float], tuple[float, float]] = ((0.98, 0.02), (0.5, 0.2))
+    signs: dict[str, float] = field(default_factory=dict)
+    chances: tuple[tuple[float, float], ...] = ((0.98, 0.02), (0.9, 0.9), (0.1, 0.1))
     plain: float = 0.5
     """Log-odds of the whole page; a page without any sign is main text."""
 
+    def kind(self, element: Element) -> int:
+        """Which of the ``chances`` hold for an element. Names that main text and
+        other text have alike tell nothing."""
+        odds = sum(self.signs.get(n, 0.0) for n in names_of(element))
+        return 0 if abs(odds) < 1 else 1 if odds > 0 else 2
+
     def log_odds(self, elements: list[Element]) -> list[float]:
         """The log-odds of main text of each element, given the whole page."""
-        named = [[self.names[n] for n in names_of(e) if n in self.names] for e in elements]
-        up = [sum(found) for found in named]
+        chances = [self.chances[self.kind(e)] for e in elements]
+        up = [sum(self.signs.get(n, 0.0) for n in signs_of(e)) for e in elements]
         up[0] += self.plain
         sent = [0.0] * len(elements)
         for i in range(len(elements) - 1, 0, -1):
-            stays, starts = self.chances[bool(named[i])]
+            stays, starts = chances[i]
             odds = math.exp(max(-50.0, min(50.0, up[i])))
             sent[i] = math.log((stays * odds + 1 - stays) / (starts * odds + 1 - starts))
             up[elements[i].parent] += sent[i]
         belief = up
         for i in range(1, len(elements)):
-            stays, starts = self.chances[bool(named[i])]
+            stays, starts = chances[i]
             parent = math.exp(max(-50.0, min(50.0, belief[elements[i].parent] - sent[i])))
             belief[i] += math.log((stays * parent + starts) / ((1 - stays) * parent + 1 - starts))
         return belief
@@ -179,25 +204,28 @@ class ExtractionModel:
 
 
 def fit_extraction_model(pages: Iterable[str] = PAGES, unseen: float = 0.01) -> ExtractionModel:
-    """Count names, parents and children in pages whose main text is marked.
-    ``unseen`` is added to each count of a name."""
-    seen, size, children = {True: Counter(), False: Counter()}, Counter(), Counter()
+    """Count signs, parents and children in pages whose main text is marked.
+    ``unseen`` is added to each count of a sign."""
+    seen, size, labelled = {True: Counter(), False: Counter()}, Counter(), []
     for html in pages:
         labels: list[bool] = []
         for element in PageTree(html).elements:
             above = labels[element.parent] if labels else False
             labels.append(above if element.marked is None else element.marked)
-            seen[labels[-1]].update(names_of(element))
+            seen[labels[-1]].update(signs_of(element))
             size[labels[-1]] += 1
-            if len(labels) > 1:
-                children[bool(names_of(element)), above, labels[-1]] += 1
+            labelled.append((element, above, labels[-1]))
     share = {label: size[label] + unseen for label in (True, False)}
-    chance = lambda named, above: (children[named, above, True] + 0.5) / (
-        children[named, above, True] + children[named, above, False] + 1)
-    return ExtractionModel(
-        {n: math.log((seen[True][n] + unseen) / share[True] * share[False] / (seen[False][n] + unseen))
-         for n in seen[True] | seen[False]},
-        tuple((chance(named, True), chance(named, False)) for named in (False, True)))
+    signs = {n: math.log((seen[True][n] + unseen) / share[True] * share[False] / (seen[False][n] + unseen))
+             for n in seen[True] | seen[False]}
+    # A child tells of its parent only if it looks like main text: menus and adverts are everywhere.
+    model = ExtractionModel({n: odds for n, odds in signs.items() if signs.get(n.removeprefix("holds "), 1) > 0
+                             or not n.startswith("holds ")})
+    children = Counter((model.kind(e), above, label) for e, above, label in labelled if e.parent >= 0)
+    chance = lambda kind, above: (children[kind, above, True] + 0.5) / (
+        children[kind, above, True] + children[kind, above, False] + 1)
+    model.chances = tuple((chance(kind, True), chance(kind, False)) for kind in range(3))
+    return model
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel) -> DataFrame:

@@ -42,4 +42,19 @@ PAGES = (
     """<body data-other><aside><p>Notice</p></aside><form><p>Log in</p></form><nav><a href="/a">A</a></nav>
     <main data-main><article><h1>A title</h1><p>Text.</p></article></main><dialog class="notice"><p>New</p></dialog>
     <footer><ul><li><a href="/b">Help</a></li></ul></footer></body>""",
+    """<body data-main><header data-other><a href="/">Home</a></header><div><h1><a href="/t">A title</a></h1><p>Text.</p>
+    <p><a href="/u">A source</a></p><ul><li><a href="/v">A source</a></li><li><a href="/w">Another</a></li></ul></div>
+    <footer data-other><p>Imprint</p></footer></body>""",
+    """<body data-main><nav data-other><a href="/a">A</a><a href="/b">B</a></nav><section><h1>A title</h1><p>Text.</p></section>
+    <div data-other><a href="/a">A</a><a href="/b">B</a></div><aside data-other><p>Popular</p></aside><footer data-other>Imprint</footer></body>""",
+    """<body data-main><div class="header" data-other><p>Site name</p></div><h1>A title</h1><p>Text.</p><p>Text.</p>
+    <ol><li><a href="/v">A source</a></li></ol><div class="footer" data-other><p>Imprint</p></div></body>""",
+    """<body data-main><header data-other><p>Our motto</p></header><nav data-other><ul><li><a href="/a">A</a></li></ul></nav>
+    <div class="page wrapper container"><h2>A title</h2><p>Text.</p><div class="ad" data-other>Offer</div><p>Text.</p></div>
+    <div class="sidebar" data-other><p>Popular</p></div><footer data-other><p>Imprint</p></footer></body>""",
+    """<body data-other><div class="page wrapper container"><header><h1>Site name</h1></header><article data-main><h1>A title</h1>
+    <p>Text.</p><p><a href="/u">A source</a></p></article><footer><p>Imprint</p></footer></div></body>""",
+    """<body data-other><div><p>Welcome</p></div><article data-main><h1>A title</h1><p>Text.</p></article>
+    <div><p>Write to us</p></div></body>""",
+    """<body data-other><p>Welcome</p><div class="content" data-main><h1>A title</h1><p>Text.</p></div></body>""",
 )
