@@ -11,6 +11,9 @@
    registers, corrected for chance collisions, is at least ``NEIGHBOUR``.
    Connected sets form a neighbourhood. Two sets with similarity 0.8 share
    about 11 bands; that they share none has a probability of 3 in a million.
+   In large tables, many unlike sets may share a band. Those that aren't like
+   its smallest set meet again where they agree in a second band too, and so on
+   up to ``LEVELS`` bands, so each set meets few others at a time.
 4. Within a neighbourhood the full sets are compared, and sets that reach the
    similarity are linked. Large neighbourhoods are dealt out in blocks. A few
    sets visit every block, which joins the groups of different blocks. Sets that
@@ -36,9 +39,16 @@ BUCKETS = 256
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = BUCKETS // BAND_ROWS
-NEIGHBOUR = 0.5
+NEIGHBOUR = 0.6
 """Least estimated similarity of neighbours. Estimates have a standard
 deviation of 0.03, so this is far below any similarity that links documents."""
+SETTLED = 0.85
+"""Estimated similarity to a band's smallest set from which on every set that is
+linked with one of the two is a neighbour of the other."""
+LEVELS = 4
+"""Bands in which sets have to agree at most to be compared."""
+COMPANIONS = 8
+"""Choices of further bands that are tried for each crowded one."""
 BLOCK_SHINGLES = 500_000
 """Shingles (8 bytes each) that are compared in one group."""
 VISITED = 8
@@ -48,6 +58,8 @@ _FIRST = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)
 _LENDERS = np.array([np.random.default_rng(b).permutation(BUCKETS)
                      for b in range(BUCKETS)]).astype(np.uint8)
 
+_MIXERS = np.random.default_rng(BUCKETS).integers(1 << 63, size=(BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """HyperMinHash registers of a sorted, non-empty set of 64-bit hashes."""
@@ -127,32 +139,64 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(signed(np.array([xxhash.xxh3_64_intdigest(shingles.tobytes())], np.uint64))[0])
 
 
+def band_keys(registers: np.ndarray, level: int) -> np.ndarray:
+    """A key for each choice of companions, row of ``registers`` and band: rows
+    with the same key agree in that band and ``level - 1`` others. The last six
+    bits are the number of the band."""
+    bands = registers[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) + np.uint64(1)
+    mixed = (bands * _MIXERS).sum(axis=2)
+    mixed ^= mixed >> np.uint64(29)
+    steps = range(1, COMPANIONS + 1 if level > 1 else 2)
+    keys = np.stack([sum(np.roll(mixed, -i * step, axis=1) for i in range(level)) * _MIXERS[step, 0] for step in steps])
+    return (keys & ~np.uint64(63) | np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """``(node, component)`` of the sets that have neighbours."""
-    bands = sets.select("set_id", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("sketch", 2 * BAND_ROWS * i + 1, 2 * BAND_ROWS))
-        for i in range(BANDS)])).alias("band"))
-    centres = (bands.groupBy("band").agg(F.min("set_id").alias("centre"),
-                                         F.max("set_id").alias("last"))
+    met = _met(sets.select("set_id", F.explode(F.array(*[
+        F.xxhash64(F.lit(i), F.substring("sketch", 2 * BAND_ROWS * i + 1, 2 * BAND_ROWS)).bitwiseAND(-64) + i
+        for i in range(BANDS)])).alias("key")), sets, 2)
+    near = met.where("near")
+    for level in range(3, LEVELS + 2):
+        crowded = met.where("size(keys) > 0")
+        if crowded.isEmpty():
+            break
+        met = _met(crowded.select(F.col("a").alias("set_id"), F.explode("keys").alias("key")).distinct(), sets, level)
+        near = near.union(met.where("near"))
+    return connected_components(near.select("a", "b"))
+
+
+def _met(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """Compare the sets of each key (``members``: set_id, key) with the smallest
+    of them: ``a``, ``b``, whether they are ``near``, and the ``keys`` of the next
+    ``level`` by which ``a`` has to look for others."""
+    centres = (members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
                .where("centre < last").drop("last"))
-    pairs = bands.join(centres, "band").where("set_id > centre").select("set_id", "centre").distinct()
+    pairs = members.join(centres, "key").where("set_id > centre").groupBy("set_id", "centre").agg(
+        F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bands"))
     one = sets.select("set_id", "n_shingles", "sketch")
     two = sets.select(F.col("set_id").alias("centre"), F.col("n_shingles").alias("centre_shingles"),
                       F.col("sketch").alias("centre_sketch"))
 
-    def near(batch):
+    def compare(batch):
         def registers(column):
             return np.frombuffer(b"".join(batch.column(column).to_pylist()),
                                  np.uint16).reshape(-1, BUCKETS)
-        keep = estimated_similarity(
-            registers("sketch"), registers("centre_sketch"), batch.column("n_shingles").to_numpy(),
-            batch.column("centre_shingles").to_numpy()) >= NEIGHBOUR
-        return {"a": batch.column("set_id").to_numpy()[keep],
-                "b": batch.column("centre").to_numpy()[keep]}
-
-    return connected_components(map_batches(
-        pairs.join(one, "set_id").join(two, "centre"), near,
-        pa.schema([("a", pa.int64()), ("b", pa.int64())])))
+        mine = registers("sketch")
+        likeness = estimated_similarity(
+            mine, registers("centre_sketch"), batch.column("n_shingles").to_numpy(),
+            batch.column("centre_shingles").to_numpy())
+        keys = [[]] * len(mine)
+        if level <= LEVELS:
+            unsettled = np.flatnonzero(likeness < SETTLED)
+            bands = batch.column("bands").to_numpy()[unsettled, None] >> np.arange(BANDS) & 1 == 1
+            for i, own, shared in zip(unsettled, band_keys(mine[unsettled], level).swapaxes(0, 1), bands):
+                keys[i] = own[:, shared].ravel()
+        return {"a": batch.column("set_id"), "b": batch.column("centre"), "near": likeness >= NEIGHBOUR, "keys": keys}
+
+    return stored(map_batches(
+        pairs.join(one, "set_id").join(two, "centre"), compare,
+        pa.schema([("a", pa.int64()), ("b", pa.int64()), ("near", pa.bool_()), ("keys", pa.list_(pa.int64()))])), "met")
 
 
 def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
