@@ -7,6 +7,9 @@ Its final output must equal the batch job over the on-time rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,7 +23,12 @@ from usagelens.schemas import ACTIVITY_COLUMNS
 from usagelens.sources import csv_lines
 from usagelens.sources.tables import read_categories, read_csv_lines, read_deliveries
 from usagelens.streaming import ingest, merge, trends
-from usagelens.streaming.sources import activity_stream, csv_lines_stream, on_time
+from usagelens.streaming.sources import (
+    ARRIVING_ACTIVITY_SCHEMA,
+    activity_stream,
+    csv_lines_stream,
+    on_time,
+)
 
 PARTS = 4
 
@@ -113,6 +121,31 @@ def test_streaming_hourly_active_users(spark, small_dir, scratch):
     assert all(final[(r.window_start, r.application)] == (r.users, r.rows) for r in closed_rows)
 
 
+def _delivered(hour, user, received, application="Mail"):
+    start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    return (start + dt.timedelta(hours=hour), user, "30-M", application, 5, 1, 1, 0,
+            start + dt.timedelta(hours=received), "activity_batch1")
+
+
+def _arrivals(spark, scratch, increments, run):
+    """Run on each increment in turn, every one in several files."""
+    for i, rows in enumerate(increments):
+        spark.createDataFrame(rows, ARRIVING_ACTIVITY_SCHEMA).repartition(3).write.parquet(
+            f"{scratch}/landing/arrival-{i}")
+        run(activity_stream(spark, f"{scratch}/landing/*/*.parquet", None), f"{scratch}/state")
+
+
+def test_first_versions_need_no_memory_of_all_rows(spark, scratch):
+    first, again = _delivered(0, 1, 1), _delivered(0, 1, 30)
+    no_user, other_day = _delivered(0, None, 1), _delivered(48, 1, 49)
+    _arrivals(spark, scratch, [[first, first, no_user], [first, again, no_user, other_day], [other_day]],
+              merge.run_first_versions)
+    got = merge.first_versions(spark, f"{scratch}/state")
+    want = spark.createDataFrame([first, no_user, other_day], ARRIVING_ACTIVITY_SCHEMA).drop("table_name")
+    assert bag(got.collect()) == bag(want.collect())
+    assert not os.path.exists(f"{scratch}/state/checkpoints/rows/state")
+
+
 def test_streaming_dedup_with_a_redelivery_horizon(spark, small_dir, scratch):
     rows = read_deliveries(spark, small_dir)
     state = _run_twice(rows, "received_at", scratch,

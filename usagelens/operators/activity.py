@@ -25,6 +25,17 @@ def _key_present():
             & F.col("application").isNotNull())
 
 
+def gathered_by_key(rows: DataFrame) -> DataFrame:
+    """All rows with the same merge key in one partition, hours in order over the partitions.
+
+    What follows by key, or by whole row, needs no further shuffle if it also
+    groups by ``_apart``, and a write by day makes few files. ``_apart`` is NULL
+    except in rows without a whole key: there it keeps different rows apart.
+    """
+    apart = F.when(~_key_present(), F.xxhash64(*DELIVERED_COLUMNS))
+    return rows.withColumn("_apart", apart).repartitionByRange(*MERGE_KEY, "_apart")
+
+
 def dedup_rows(delivered: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:
     """Each distinct row once (NULL equal to NULL, strings compared exactly)."""
     return delivered.select(*columns).distinct()
@@ -69,6 +80,16 @@ def first_versions(rows: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:
     ``received_at``; NULL-key rows once each."""
     keyed = rows.where(_key_present())
     loose = rows.where(~_key_present()).select(*columns).distinct()
+def first_not_passed(rows: DataFrame) -> DataFrame:
+    """The :func:`first_versions` of ``rows`` without those that equal a row marked
+    as ``_passed``: what remains to be passed on."""
+    of_key = Window.partitionBy(*MERGE_KEY, "_apart")
+    first = gathered_by_key(rows).withColumn("_first", F.min("received_at").over(of_key))
+    return (first.where(~_key_present() | (F.col("received_at") == F.col("_first")))
+            .groupBy(*DELIVERED_COLUMNS, "_apart").agg(F.max("_passed").alias("_passed"))
+            .where(~F.col("_passed")).select(*DELIVERED_COLUMNS))
+
+
     first = keyed.groupBy(*MERGE_KEY).agg(F.min("received_at").alias("_first"))
     kept = (keyed.join(first, list(MERGE_KEY))
             .where(F.col("received_at") == F.col("_first"))

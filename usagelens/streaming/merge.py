@@ -1,14 +1,11 @@
 """Streaming de-duplication and merge of arriving activity.
 
 :func:`run_first_versions` keeps, per (timestamp, user_id, application), the
-rows received first. Exact repeats are removed by a streaming
-``dropDuplicates`` over all nine columns (Spark's state store remembers
-every row passed). Each micro-batch then goes to ``foreachBatch``, which
-looks up the first receipt time of its keys in a first-seen log (partitioned
-by UTC day of the timestamp, so only the days in the batch are read), keeps
-the rows received at that time, and records the keys seen for the first
-time. Rows with a NULL key column only lose their exact repeats. A replayed
-batch rewrites nothing (see :mod:`usagelens.streaming.changelog`).
+rows received first, and each distinct row once. What was passed through is
+stored by UTC day of the timestamp. Each micro-batch is compared with the stored
+rows of its own days, so nothing has to be remembered elsewhere, and the memory
+needed doesn't grow with the stream. A replayed batch rewrites nothing (see
+:mod:`usagelens.streaming.changelog`).
 
 :func:`run_upsert` merges each micro-batch into a stored activity table with
 the same rule as the batch merge (latest receipt wins, the later delivery
@@ -22,84 +19,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import utc_date
+from usagelens.operators.activity import first_not_passed
 from usagelens.plans import merge as stored_merge
 from usagelens.schemas import DELIVERED_COLUMNS
 from usagelens.streaming import changelog
 
-KEY = ("timestamp", "user_id", "application")
-
-
-def _key_present():
-    return (F.col("timestamp").isNotNull() & F.col("user_id").isNotNull()
-            & F.col("application").isNotNull())
-
-
-def _utc_day():
-    return utc_date(F.col("timestamp"))
-
-
 def run_first_versions(arriving: DataFrame, state_dir: str,
                        redelivery_horizon: str | None = None) -> None:
     """Pass each key's first received rows through to ``<state_dir>/rows``.
 
-    By default every distinct row ever passed stays in the state store, which
-    is exact but grows with the stream. ``redelivery_horizon`` (for example
-    ``"10 days"``) bounds it: exact repeats are then only recognised within
-    that span of receipt time (``dropDuplicatesWithinWatermark``), which is
-    exact as long as no copy arrives later than the horizon after the first.
+    With ``redelivery_horizon`` (for example ``"10 days"``) a micro-batch is only
+    compared with rows received at most that long before its own first one. That
+    reads less, and is exact as long as no copy or other version of a row arrives
+    later than the horizon after it.
     """
-    root = state_dir.rstrip("/")
-    rows_root, seen_root = f"{root}/rows", f"{root}/first_seen"
+    rows_root = f"{state_dir.rstrip('/')}/rows"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if changelog.already_written(spark, rows_root, batch_id):
             return
-        batch = batch.withColumn("_utc_day", _utc_day())
-        batch.persist()
-        try:
-            keyed = batch.where(_key_present())
-            firsts = keyed.groupBy("_utc_day", *KEY).agg(
-                F.min("received_at").alias("_batch_first"))
-            seen = changelog.read_all(spark, seen_root)
-            if seen is not None:
-                days = firsts.select("_utc_day").distinct()
-                earlier = (seen.join(days, "_utc_day", "left_semi")
-                           .select("_utc_day", *KEY, "first_received"))
-                firsts = firsts.join(earlier, ["_utc_day", *KEY], "left")
-            else:
-                firsts = firsts.withColumn("first_received", F.lit(None).cast("timestamp"))
-            firsts = firsts.withColumn(
-                "_first", F.coalesce("first_received", "_batch_first"))
-            kept = (keyed.join(firsts, ["_utc_day", *KEY])
-                    .where(F.col("received_at") == F.col("_first"))
-                    .select(*DELIVERED_COLUMNS))
-            loose = batch.where(~_key_present()).select(*DELIVERED_COLUMNS)
-            new_keys = (firsts.where(F.col("first_received").isNull())
-                        .select("_utc_day", *KEY,
-                                F.col("_batch_first").alias("first_received")))
-            changelog.write_batch(new_keys, seen_root, batch_id, ["_utc_day"])
-            changelog.write_batch(kept.unionByName(loose), rows_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    rows = arriving.select(*DELIVERED_COLUMNS)
-    if redelivery_horizon:
-        rows = (rows.withWatermark("received_at", redelivery_horizon)
-                .dropDuplicatesWithinWatermark(list(DELIVERED_COLUMNS)))
-    else:
-        rows = rows.dropDuplicates(list(DELIVERED_COLUMNS))
-    (rows.writeStream.foreachBatch(on_batch)
-     .option("checkpointLocation", f"{root}/checkpoints/rows")
+        rows = batch.select(*DELIVERED_COLUMNS, F.lit(False).alias("_passed"))
+        passed = changelog.read_all(spark, rows_root)
+        if passed is not None:
+            days = batch.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
+                F.unix_micros(F.min("received_at")).alias("since")).collect()
+            passed = passed.where(F.col("_utc_day").isin([d.day for d in days if d.day])
+                                  | (F.col("_utc_day").isNull() & F.lit(any(d.day is None for d in days))))
+            since = min((d.since for d in days if d.since is not None), default=None)
+            if redelivery_horizon and since is not None:
+                passed = passed.where(F.col("received_at") >= F.timestamp_micros(F.lit(since))
+                                      - F.expr(f"INTERVAL {redelivery_horizon}"))
+            rows = rows.unionByName(passed.select(*DELIVERED_COLUMNS, F.lit(True).alias("_passed")))
+        new = first_not_passed(rows).withColumn("_utc_day", utc_date(F.col("timestamp")))
+        changelog.write_batch(new, rows_root, batch_id, ["_utc_day"])
+
+    (arriving.writeStream.foreachBatch(on_batch)
+     .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoints/rows")
      .trigger(availableNow=True).start().awaitTermination())
 
 
 def compact_first_versions(spark: SparkSession, state_dir: str) -> None:
-    """Fold the emitted rows and the first-seen log into one batch each (run
-    between runs of the stream)."""
-    root = state_dir.rstrip("/")
-    changelog.compact_append(spark, f"{root}/rows")
-    changelog.compact_append(spark, f"{root}/first_seen", ["_utc_day"])
+    """Fold the rows passed so far into one batch (run between runs of the stream)."""
+    changelog.compact_append(spark, f"{state_dir.rstrip('/')}/rows", ["_utc_day"])
 
 
 def first_versions(spark: SparkSession, state_dir: str) -> DataFrame:
