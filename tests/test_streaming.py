@@ -146,6 +146,17 @@ def test_first_versions_need_no_memory_of_all_rows(spark, scratch):
     assert not os.path.exists(f"{scratch}/state/checkpoints/rows/state")
 
 
+def test_any_received_row_closes_an_hour(spark, scratch):
+    # The last row is late and has no user, but its receipt shows how far arrivals have come.
+    _arrivals(spark, scratch, [[_delivered(0, 1, 1), _delivered(0, 2, 1)], [_delivered(0, 1, 2)],
+                               [_delivered(0, None, 26)]],
+              lambda arriving, state: trends.run_hourly_active_users(spark, arriving, state))
+    for closed_only in (False, True):
+        got = trends.hourly_active_users(spark, f"{scratch}/state", closed_only).collect()
+        assert [(r.application, r.users, r.rows) for r in got] == [("Mail", 2, 3)]
+    assert not os.path.exists(f"{scratch}/state/checkpoints/users/state")
+
+
 def test_streaming_dedup_with_a_redelivery_horizon(spark, small_dir, scratch):
     rows = read_deliveries(spark, small_dir)
     state = _run_twice(rows, "received_at", scratch,

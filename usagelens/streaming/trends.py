@@ -139,16 +139,21 @@ def _closing_after(lateness_hours: float) -> Column:
                            F.col("window_start"))
 
 
+def _users_per_hour(counts: DataFrame) -> DataFrame:
+    per_user = counts.groupBy("window_start", "application", "user_id").agg(F.sum("rows").alias("rows"))
+    return per_user.groupBy("window_start", "application").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("rows").cast("long").alias("rows"))
+
+
 def run_hourly_active_users(spark: SparkSession, arriving: DataFrame, state_dir: str,
                             lateness_hours: float = ALLOWED_LATENESS_HOURS) -> None:
     """Distinct active users per UTC hour and application over arriving rows.
 
-    The state store keeps one row count per (hour, application, user); each
-    micro-batch's updated counts go to a change log partitioned by UTC day.
-    Arrivals come in receipt order, so once a batch has seen a receipt time
-    past an hour's end plus the allowed lateness, no on-time row can still
-    change that hour: the batch then emits the hour's final counts, once, to
-    the closed-hours log.
+    Each micro-batch's row counts per (hour, application, user) go to a log
+    partitioned by UTC day; counts of several batches add up. Arrivals come in
+    receipt order, so once a row was received past an hour's end plus the allowed
+    lateness, no on-time row can still change that hour: the batch then adds up
+    the hour's counts and writes them, once, to the closed hours.
     """
     root = state_dir.rstrip("/")
     rule = on_time(lateness_hours)
@@ -156,39 +161,31 @@ def run_hourly_active_users(spark: SparkSession, arriving: DataFrame, state_dir:
             .writeStream.format("parquet").option("path", f"{root}/late")
             .option("checkpointLocation", f"{root}/checkpoints/late")
             .trigger(availableNow=True).start())
-    counted = (arriving.where(rule & F.col("user_id").isNotNull())
-               .select(utc_hour_start(F.col("timestamp")).alias("window_start"),
-                       "application", "user_id", "received_at")
-               .groupBy("window_start", "application", "user_id")
-               .agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("seen_until")))
     closes = _closing_after(lateness_hours)
 
-    def on_batch(updated: DataFrame, batch_id: int) -> None:
-        spark_ = updated.sparkSession
-        changes_root, progress_root = f"{root}/user_hour_changes", f"{root}/progress"
-        changelog.write_batch(updated.drop("seen_until").withColumn(
-            "_day", utc_date(F.col("window_start"))), changes_root, batch_id, ["_day"])
-        changelog.write_batch(updated.agg(F.max("seen_until").alias("seen_until")),
-                              progress_root, batch_id)
-        progress = changelog.read_all(spark_, progress_root)
-        marks = progress.agg(
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        counts_root, progress_root = f"{root}/user_hours", f"{root}/progress"
+        counts = (batch.where(rule & F.col("user_id").isNotNull())
+                  .select(utc_hour_start(F.col("timestamp")).alias("window_start"), "application", "user_id")
+                  .repartitionByRange("window_start", "application", "user_id")
+                  .groupBy("window_start", "application", "user_id").agg(F.count(F.lit(1)).alias("rows")))
+        changelog.write_batch(counts.withColumn("_day", utc_date(F.col("window_start"))),
+                              counts_root, batch_id, ["_day"])
+        changelog.write_batch(batch.agg(F.max("received_at").alias("seen_until")), progress_root, batch_id)
+        marks = changelog.read_all(spark_, progress_root).agg(
             F.max(F.when(F.col("batch_id") < batch_id, F.col("seen_until"))).alias("before"),
             F.max(F.when(F.col("batch_id") <= batch_id, F.col("seen_until"))).alias("now"),
         ).first()
         if marks["now"] is None:
             return
-        before = marks["before"]
         closing = closes <= F.lit(marks["now"])
-        if before is not None:
-            closing = closing & (closes > F.lit(before))
-        changes = changelog.read_all(spark_, changes_root)
-        per_user = changelog.latest_by_key(changes.drop("_day").where(closing),
-                                           ["window_start", "application", "user_id"])
-        closed = per_user.groupBy("window_start", "application").agg(
-            F.count(F.lit(1)).alias("users"), F.sum("rows").cast("long").alias("rows"))
-        changelog.write_batch(closed, f"{root}/closed_hours", batch_id)
-
-    updates = (counted.writeStream.outputMode("update").foreachBatch(on_batch)
+        if marks["before"] is not None:
+            closing = closing & (closes > F.lit(marks["before"]))
+        counts = changelog.read_all(spark_, counts_root)
+        changelog.write_batch(_users_per_hour(counts.where(closing)), f"{root}/closed_hours", batch_id)
+
+    updates = (arriving.writeStream.foreachBatch(on_batch)
                .option("checkpointLocation", f"{root}/checkpoints/users")
                .trigger(availableNow=True).start())
     late.awaitTermination()
@@ -199,14 +196,11 @@ def hourly_active_users(spark: SparkSession, state_dir: str,
                         closed_only: bool = False) -> DataFrame:
     """Users and rows per (window_start, application).
 
-    By default from the change log, covering every on-time row seen so far;
-    with ``closed_only``, the hours emitted once they could no longer change.
+    By default covering every on-time row seen so far, also those of hours that
+    are still open; with ``closed_only``, the hours that can no longer change.
     """
     root = state_dir.rstrip("/")
     if closed_only:
         closed = changelog.read_all(spark, f"{root}/closed_hours")
         return closed.select("window_start", "application", "users", "rows")
-    changes = changelog.read_all(spark, f"{root}/user_hour_changes").drop("_day")
-    per_user = changelog.latest_by_key(changes, ["window_start", "application", "user_id"])
-    return per_user.groupBy("window_start", "application").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("rows").cast("long").alias("rows"))
+    return _users_per_hour(changelog.read_all(spark, f"{root}/user_hours"))
