@@ -2,9 +2,9 @@
 per-user and per-application usage.
 
 Hot keys are expected (one application carries a large share of the rows,
-user activity is long-tailed), so per-key work is done with aggregations that
-combine map-side before shuffling, and the few joins back to raw rows are
-equi-joins that adaptive execution can split when a key is skewed.
+user activity is long-tailed), so work by application or user is done with
+aggregations that combine map-side before shuffling. Only the versions of one
+reported (hour, user, application) are gathered in one place.
 """
 
 from __future__ import annotations
@@ -47,21 +47,14 @@ def latest_versions(rows: DataFrame, priority_col: str = "_priority",
     ``received_at`` and, among those, the greatest ``priority_col``. Rows with
     a NULL key column are kept once each, whatever their priority.
 
-    The winner per key comes from an aggregation (partial on the map side, so
-    a hot key costs one row per task), then a join back to the rows on the
-    full key; adaptive execution splits that join if a key is skewed.
+    Rows are shuffled once, by :func:`gathered_by_key`.
     """
-    keyed = rows.where(_key_present())
     values = [c for c in columns if c != priority_col]
-    loose = (rows.where(~_key_present()).groupBy(*values)
-             .agg(F.max(priority_col).alias(priority_col)).select(*columns))
-    best = keyed.groupBy(*MERGE_KEY).agg(
-        F.max(F.struct("received_at", priority_col)).alias("_best"))
-    won = (F.col("received_at").eqNullSafe(F.col("_best.received_at"))
-           & F.col(priority_col).eqNullSafe(F.col(f"_best.{priority_col}")))
-    winners = (keyed.join(best, list(MERGE_KEY)).where(won)
-               .select(*columns).distinct())
-    return winners.unionByName(loose)
+    of_key = Window.partitionBy(*MERGE_KEY, "_apart")
+    version = F.struct("received_at", priority_col)
+    latest = gathered_by_key(rows).withColumn("_latest", F.max(version).over(of_key))
+    return (latest.where(~_key_present() | version.eqNullSafe(F.col("_latest")))
+            .groupBy(*values, "_apart").agg(F.max(priority_col).alias(priority_col)).select(*columns))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:

@@ -41,7 +41,7 @@ class StoredActivity:
         return path
 
     def _write_days(self, rows: DataFrame, name: str) -> dict[str, str]:
-        return versions.write_days(self._with_day(rows.select(*DELIVERED_COLUMNS)), self.root, name)
+        return versions.write_days(versions.gathered(self._with_day(rows.select(*DELIVERED_COLUMNS))), self.root, name)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(versions.DAY, day_column(rows, "timestamp", self.zone))

@@ -98,7 +98,7 @@ class TrendState:
             earlier = versions.read_days(self.spark, old.get("hourly", {}), days)
             merged = new.drop(versions.DAY) if earlier is None else merge_partials(
                 earlier, new.drop(versions.DAY))
-            written = versions.write_days(self._with_day(merged), self.state_dir, "hourly")
+            written = versions.write_days(versions.gathered(self._with_day(merged)), self.state_dir, "hourly")
         finally:
             new.unpersist()
         comparisons = None

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import utc_date
-from usagelens.operators.activity import MERGE_KEY, latest_versions
+from usagelens.operators.activity import MERGE_KEY, gathered_by_key, latest_versions
 from usagelens.schemas import DELIVERED_ACTIVITY_SCHEMA, DELIVERED_COLUMNS
 from usagelens.sources import storage, versions
 
@@ -56,20 +55,19 @@ def merge_rows(spark: SparkSession, table: str, incoming: DataFrame, priority_co
     if batch_id in batches:
         return False
     keep = list(dict.fromkeys([*columns, priority_col]))
-    incoming = incoming.select(*keep).withColumn(versions.DAY, utc_day()).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = incoming.select(*keep)
-        stored = versions.read_days(spark, folders, versions.days_of(incoming))
+    rows = incoming.select(*keep)
+    if folders:
+        days = versions.days_of(incoming.select(utc_day().alias(versions.DAY)))
+        stored = versions.read_days(spark, folders, days)
         if stored is not None:
             stored = stored.select(*keep)
             if stored_priority is not None:
                 stored = stored.withColumn(priority_col, stored_priority)
             rows = stored.unionByName(rows)
-        merged = latest_versions(rows, priority_col, keep).withColumn(versions.DAY, utc_day())
-        folders = folders | versions.write_days(merged, table, "rows")
-    finally:
-        incoming.unpersist()
+    # Files in this order are smaller, and so is what later merges shuffle.
+    merged = latest_versions(rows, priority_col, keep).withColumn(versions.DAY, utc_day()).sortWithinPartitions(
+        versions.DAY, "timestamp", "application", "user_id")
+    folders = folders | versions.write_days(merged, table, "rows")
     versions.commit(spark, table, number + 1, {
         "days": folders, "batches": batches + [batch_id] * (batch_id is not None)})
     return True

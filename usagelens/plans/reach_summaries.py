@@ -49,7 +49,8 @@ class ReachSummaries:
             rows = new.drop(versions.DAY)
             if stored is not None:
                 rows = rows.unionByName(stored).groupBy("day", "category").agg(F.hll_union_agg("users").alias("users"))
-            folders = folders | versions.write_days(rows.withColumn(versions.DAY, F.col("day")), self.root, "users")
+            folders = folders | versions.write_days(
+                versions.gathered(rows.withColumn(versions.DAY, F.col("day"))), self.root, "users")
         finally:
             new.unpersist()
         versions.commit(self.spark, self.root, number + 1, {"days": folders})

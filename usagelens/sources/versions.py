@@ -92,13 +92,19 @@ def days_of(df: DataFrame) -> list[str]:
     return [_NO_DAY if d is None else f"{DAY}={d.isoformat()}" for d in days]
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """``df`` with each ``_day`` in few partitions. Adaptive execution splits a day
+    that holds a large share of all rows."""
+    return df.hint("rebalance", DAY)
+
+
 def write_days(df: DataFrame, root: str, name: str) -> dict[str, str]:
     """Write ``df`` to a folder for each ``_day``; the folders by day.
 
-    Adaptive execution gathers a day's rows in few files, and splits a day
-    that holds a large share of all rows."""
+    Each partition of ``df`` writes a file for every day that it has rows of, so
+    rows that don't lie together by day should go through :func:`gathered` first."""
     folder = new_folder(root, name)
-    df.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)
+    df.write.partitionBy(DAY).parquet(folder)
     return {n: f"{folder}/{n}" for n in storage.list_dir(df.sparkSession, folder) if n.startswith(f"{DAY}=")}
 
 
