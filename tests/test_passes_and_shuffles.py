@@ -38,3 +38,13 @@ def test_latest_versions_take_one_shuffle(spark):
     latest = activity.latest_versions(rows)
     assert _shuffles(latest) == 1
     assert latest.count() == 2
+
+
+def test_changes_take_one_shuffle(spark, scratch):
+    table = f"{scratch}/table"
+    merge.store_table(_delivered(spark, [0, 1]), table)
+    merge.merge_into(spark, table, _delivered(spark, [1, 2], time_spent=6), "second")
+    changes = merge.changes(spark, table, 1, 2)
+    assert _shuffles(changes) == 1
+    assert sorted((r.timestamp.hour, r.change, r.replaced) for r in changes.collect()) == [
+        (1, "added", True), (1, "removed", True), (2, "added", False)]

@@ -104,11 +104,10 @@ def changes(spark: SparkSession, table: str, earlier: int, later: int) -> DataFr
         if rows is None:
             rows = spark.createDataFrame([], DELIVERED_ACTIVITY_SCHEMA)
         sides.append(rows.select(*DELIVERED_COLUMNS, F.lit(after).alias("after")))
-    rows = sides[0].unionByName(sides[1]).groupBy(*DELIVERED_COLUMNS).agg(
+    rows = gathered_by_key(sides[0].unionByName(sides[1])).groupBy(*DELIVERED_COLUMNS, "_apart").agg(
         F.min("after").alias("_after"), F.max("after").alias("_ever_after"))
     keyed = F.concat(*[F.col(c).cast("string") for c in MERGE_KEY]).isNotNull()
-    # Rows without a whole key stay apart, so that no group gets them all.
-    versions_of_key = Window.partitionBy(*MERGE_KEY, F.when(~keyed, F.xxhash64(*DELIVERED_COLUMNS)))
+    versions_of_key = Window.partitionBy(*MERGE_KEY, "_apart")
     added = F.col("_after")
     other = F.when(added, F.min("_after").over(versions_of_key) == F.lit(False)).otherwise(
         F.max("_ever_after").over(versions_of_key))
