@@ -48,3 +48,10 @@ def test_changes_take_one_shuffle(spark, scratch):
     assert _shuffles(changes) == 1
     assert sorted((r.timestamp.hour, r.change, r.replaced) for r in changes.collect()) == [
         (1, "added", True), (1, "removed", True), (2, "added", False)]
+
+
+def test_streaks_take_one_shuffle(spark):
+    streaks = activity.activity_streaks(_delivered(spark, [0, 1, 1, 3]))
+    assert _shuffles(streaks) == 1
+    assert sorted((r.streak_start.hour, r.streak_end.hour, r.hours, r.rows) for r in streaks.collect()) == [
+        (0, 1, 2, 3), (3, 3, 1, 1)]

@@ -73,6 +73,13 @@ def first_versions(rows: DataFrame, columns=DELIVERED_COLUMNS) -> DataFrame:
     ``received_at``; NULL-key rows once each."""
     keyed = rows.where(_key_present())
     loose = rows.where(~_key_present()).select(*columns).distinct()
+    first = keyed.groupBy(*MERGE_KEY).agg(F.min("received_at").alias("_first"))
+    kept = (keyed.join(first, list(MERGE_KEY))
+            .where(F.col("received_at") == F.col("_first"))
+            .select(*columns).distinct())
+    return kept.unionByName(loose)
+
+
 def first_not_passed(rows: DataFrame) -> DataFrame:
     """The :func:`first_versions` of ``rows`` without those that equal a row marked
     as ``_passed``: what remains to be passed on."""
@@ -83,13 +90,6 @@ def first_not_passed(rows: DataFrame) -> DataFrame:
             .where(~F.col("_passed")).select(*DELIVERED_COLUMNS))
 
 
-    first = keyed.groupBy(*MERGE_KEY).agg(F.min("received_at").alias("_first"))
-    kept = (keyed.join(first, list(MERGE_KEY))
-            .where(F.col("received_at") == F.col("_first"))
-            .select(*columns).distinct())
-    return kept.unionByName(loose)
-
-
 def cross_batch_redeliveries(deliveries: DataFrame, first: str = "activity_batch1",
                              second: str = "activity_batch2") -> DataFrame:
     """Keys delivered in both batches: row counts per batch, distinct
@@ -159,20 +159,19 @@ def user_daily_usage(activity: DataFrame, zone: str = PARIS) -> DataFrame:
 def activity_streaks(activity: DataFrame) -> DataFrame:
     """Runs of consecutive UTC hours with activity, per user.
 
-    Rows are first counted per (user, hour), so the gaps-and-islands window
-    sees at most one row per hour of the calendar for any user, however
-    active that user is.
+    Rows are shuffled once, by user, and sorted by hour. Counting them per hour
+    before that would hold nearly all rows of a task in memory, since few share
+    both user and hour.
     """
+    hour_number = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
     hours = (activity.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-             .select("user_id", utc_hour_start(F.col("timestamp")).alias("hour"))
-             .groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("_rows")))
-    hour_number = F.floor(F.unix_micros("hour") / F.lit(3_600_000_000))
-    w = Window.partitionBy("user_id").orderBy("hour")
-    islands = hours.withColumn("_island", hour_number - F.row_number().over(w))
+             .select("user_id", hour_number.alias("_hour")))
+    w = Window.partitionBy("user_id").orderBy("_hour")
+    islands = hours.withColumn("_island", F.col("_hour") - F.dense_rank().over(w))
+    first, last = F.min("_hour"), F.max("_hour")
     return islands.groupBy("user_id", "_island").agg(
-        F.min("hour").alias("streak_start"), F.max("hour").alias("streak_end"),
-        F.count(F.lit(1)).alias("hours"), F.sum("_rows").cast("long").alias("rows"),
-    ).drop("_island")
+        F.timestamp_seconds(first * 3600).alias("streak_start"), F.timestamp_seconds(last * 3600).alias("streak_end"),
+        (last - first + 1).alias("hours"), F.count(F.lit(1)).alias("rows")).drop("_island")
 
 
 def category_time_share(activity: DataFrame, categories: DataFrame,
