@@ -55,3 +55,12 @@ def test_streaks_take_one_shuffle(spark):
     assert _shuffles(streaks) == 1
     assert sorted((r.streak_start.hour, r.streak_end.hour, r.hours, r.rows) for r in streaks.collect()) == [
         (0, 1, 2, 3), (3, 3, 1, 1)]
+
+
+def test_histories_are_computed_once_for_learning(spark):
+    columns = ["user_id", "inactive", *inactivity.FEATURES]
+    users = spark.createDataFrame([(i, i % 3 == 0, *[float(i % 7)] * len(inactivity.FEATURES)) for i in range(60)],
+                                  columns)
+    histories, passed = _counted(users)
+    assert inactivity.inactivity_risk(histories).count() == 60
+    assert passed.value == 60

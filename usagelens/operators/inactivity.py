@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.timezones import PARIS, local_date
 from usagelens.schemas import STUDY_PERIOD
+from usagelens.sources import storage
 
 CUTOFF = dt.date(2025, 11, 24)
 """First of the days for which inactivity is predicted; they end with the study period."""
@@ -52,8 +53,10 @@ def inactivity_risk(histories: DataFrame) -> DataFrame:
 
     A logistic regression learns it from the users whose id isn't divisible by 5;
     the others are held out. Where those seen in learning are all alike, or
-    there are none, every risk is the share of inactive ones, or 0.
+    there are none, every risk is the share of inactive ones, or 0. The histories
+    are stored first, because each step of learning reads them again.
     """
+    histories = storage.stored(histories, "user_histories")
     held_out = F.col("user_id") % 5 == 0
     seen = histories.where(~held_out).withColumn("label", F.col("inactive").cast("double"))
     share, least, greatest = seen.agg(F.avg("label"), F.min("label"), F.max("label")).first()

@@ -153,3 +153,10 @@ def publish(df: DataFrame, target: str, mode: str = "errorifexists",
         rename(spark, target, f"{target}.replaced-{run_id}")
     rename(spark, staging, target)
     return target
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` read back from a new work folder, for a result that
+    several later steps need and that is dear to compute."""
+    spark = df.sparkSession
+    return spark.read.parquet(publish(df, work_path(spark, name)))
