@@ -7,6 +7,7 @@ aggregation, one shuffle), and only its small result is joined or reshaped.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -201,12 +202,19 @@ def with_validation(delivered: DataFrame) -> DataFrame:
 
 
 def store_validated(checked: DataFrame, target: str) -> str:
-    """Write validated rows once, as one dataset partitioned by verdict:
+    """Write validated rows as one dataset partitioned by verdict:
     ``verdict=clean`` holds the rows for the trend job, ``verdict=quarantine``
-    the others with the rule they failed. One scan of the input feeds both."""
-    verdict = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    return storage.publish(checked.withColumn("verdict", verdict), target,
-                           partition_by=["verdict"])
+    the others with the rule they failed.
+
+    Each part is written by its own pass: one pass for both would sort all rows
+    by verdict, in memory that grows with the files read."""
+    spark = checked.sparkSession
+    storage.check_target(spark, target)
+    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
+    for verdict, rows in (("clean", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
+        checked.where(rows).write.parquet(f"{staging}/verdict={verdict}")
+    storage.rename(spark, staging, target)
+    return target
 
 
 def clean_table(spark, target: str) -> DataFrame:
