@@ -64,3 +64,13 @@ def test_histories_are_computed_once_for_learning(spark):
     histories, passed = _counted(users)
     assert inactivity.inactivity_risk(histories).count() == 60
     assert passed.value == 60
+
+
+def test_activity_is_not_read_again_in_each_step_of_learning(spark):
+    hour = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [(hour, i, f"30-{'MF'[i % 2]}", "Mail", i, 1, 1, 0) for i in range(60)]
+    usage, passed = _counted(spark.createDataFrame(rows, ACTIVITY_SCHEMA))
+    categories = spark.createDataFrame([("Mail", "work")], "application string, category string")
+    assert profiles.gender_predictions(usage, categories).count() == 60
+    # Once each for time by category, for totals and for gender codes.
+    assert passed.value <= 3 * 60

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.operators.prepare import clean_activity
+from usagelens.sources import storage
 
 UNCATEGORISED = "(none)"
 
@@ -98,11 +99,15 @@ def gender_predictions(activity: DataFrame, categories: DataFrame,
                        test_share: float = 0.2, reg: float = 0.01) -> DataFrame:
     """Logistic regression of gender on category time shares, trained on
     about ``1 - test_share`` of users and applied to all: ``user_id, gender,
-    prediction, probability_m, held_out``."""
+    prediction, probability_m, held_out``.
+
+    The users' features are stored first: each step of learning reads them again,
+    and would otherwise go through the raw rows each time."""
     features, cols = user_category_features(activity, categories)
     labelled = (features.join(user_gender_labels(activity), "user_id")
                 .withColumn("label", (F.col("gender") == "M").cast("double"))
                 .withColumn("held_out", is_held_out(F.col("user_id"), test_share)))
+    labelled = storage.stored(labelled, "labelled_users")
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
