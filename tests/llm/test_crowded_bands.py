@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from usagelens.llm.near_duplicates import BUCKETS, _neighbourhoods, sketch
+from usagelens.llm.near_duplicates import BUCKETS, _neighbourhoods, _with_centres, sketch
 
 
 def test_near_copies_meet_in_crowded_bands(spark, pages=12_000, copies=300):
@@ -26,3 +26,13 @@ def test_near_copies_meet_in_crowded_bands(spark, pages=12_000, copies=300):
     found = sum(a in groups and groups[a] == groups.get(b) for a, b in pairs)
     assert found >= 0.99 * copies, found
     assert len(groups) < 0.1 * pages, len(groups)
+
+
+def test_sets_find_their_centres_without_a_join(spark):
+    # Keys 64 and 65 are of bands 0 and 1. Sets 3 to 99 share both; sets 2 and 100 share
+    # another key of band 1.
+    members = spark.createDataFrame([(i, key) for i in range(3, 100) for key in (64, 65)] + [(2, 129), (100, 129)],
+                                    "set_id long, key long")
+    pairs = _with_centres(members)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [(i, 3, 0b11) for i in range(4, 100)] + [(100, 2, 0)]

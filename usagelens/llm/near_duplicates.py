@@ -155,25 +155,68 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """``(node, component)`` of the sets that have neighbours."""
     met = _met(sets.select("set_id", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("sketch", 2 * BAND_ROWS * i + 1, 2 * BAND_ROWS)).bitwiseAND(-64) + i
-        for i in range(BANDS)])).alias("key")), sets, 2)
-    near = met.where("near")
-    for level in range(3, LEVELS + 2):
-        crowded = met.where("size(keys) > 0")
+        for i in range(BANDS)])).alias("key")), sets)
+    groups = connected_components(met.where("near").select("a", "b"))
+    for level in range(2, LEVELS + 1):
+        crowded = stored(_crowded(met, groups), "crowded")
         if crowded.isEmpty():
             break
-        met = _met(crowded.select(F.col("a").alias("set_id"), F.explode("keys").alias("key")).distinct(), sets, level)
-        near = near.union(met.where("near"))
-    return connected_components(near.select("a", "b"))
-
-
-def _met(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+        met = _met(_further_keys(crowded, sets, level), sets)
+        groups = connected_components(groups.union(met.where("near").select("a", "b")).toDF("a", "b"))
+    return groups
+
+
+def _crowded(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``set_id`` and the ``bands`` in which it may still find a set of another of
+    the ``groups``. Of those that share a band, most are often in one group: the
+    sets outside it look for all others in the bands ``seeks``."""
+    unsettled = met.where("bands != 0 AND NOT settled").join(groups.withColumnRenamed("node", "a"), "a", "left").select(
+        F.col("a").alias("set_id"), "b", "bands", F.coalesce("component", "a").alias("group"))
+    sizes = unsettled.groupBy("b", "group").agg(F.count("*").alias("sets"), F.bit_or("bands").alias("bands"))
+    main = sizes.groupBy("b").agg(F.max_by("group", F.struct("sets", "group")).alias("main"))
+    outside = sizes.join(main, "b").where("group != main").groupBy("b", "main").agg(F.bit_or("bands").alias("outside"))
+    return (unsettled.join(outside, "b")
+            .select("set_id", F.expr("bands & outside AS bands"), F.expr("group != main AS apart"))
+            .where("bands != 0").groupBy("set_id").agg(
+                F.bit_or("bands").alias("bands"), F.bit_or(F.expr("IF(apart, bands, 0)")).alias("seeks")))
+
+
+def _further_keys(crowded: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """``set_id`` and each ``key`` by which it meets sets that agree in one of its
+    crowded bands and ``level - 1`` others. Keys that no seeking set has are left out."""
+    crowded = crowded.join(sets.select("set_id", "sketch"), "set_id")
+
+    def keys_of(rows, column, sought=None):
+        def keys(batch):
+            registers = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, BUCKETS)
+            shared = batch.column(column).to_numpy()[:, None] >> np.arange(BANDS) & 1 == 1
+            found = [own[:, bands].ravel() for own, bands in zip(band_keys(registers, level).swapaxes(0, 1), shared)]
+            if sought:
+                found = [own[maybe_in(sought.value, own.view(np.uint64))] for own in found]
+            return {"set_id": batch.column("set_id"), "keys": found}
+
+        return map_batches(rows, keys, pa.schema([("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))])).select(
+            "set_id", F.explode("keys").alias("key"))
+
+    sought = membership_bitmap(keys_of(crowded.where("seeks != 0"), "seeks"), F.col("key"))
+    return keys_of(crowded, "bands", sought)
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Pair each set with the smallest set of each of its keys (``members``:
+    set_id, key): ``set_id``, ``centre`` and, as bits, the ``bands`` that they share
+    with further sets."""
+    same_key = Window.partitionBy("key")
+    band = F.expr("shiftleft(1L, CAST(key & 63 AS INT))")
+    return (members.withColumns({"centre": F.min("set_id").over(same_key), "sets": F.count("*").over(same_key)})
+            .where("set_id > centre").groupBy("set_id", "centre")
+            .agg(F.bit_or(F.when(F.col("sets") > 2, band).otherwise(0)).alias("bands")))
+
+
+def _met(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the sets of each key (``members``: set_id, key) with the smallest
-    of them: ``a``, ``b``, whether they are ``near``, and the ``keys`` of the next
-    ``level`` by which ``a`` has to look for others."""
-    centres = (members.groupBy("key").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-               .where("centre < last").drop("last"))
-    pairs = members.join(centres, "key").where("set_id > centre").groupBy("set_id", "centre").agg(
-        F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bands"))
+    of them: ``a``, ``b``, the ``bands`` they share with others, whether they are
+    ``near``, and whether ``a`` is ``settled``: all sets that are linked with it are near ``b``."""
     one = sets.select("set_id", "n_shingles", "sketch")
     two = sets.select(F.col("set_id").alias("centre"), F.col("n_shingles").alias("centre_shingles"),
                       F.col("sketch").alias("centre_sketch"))
@@ -182,21 +225,16 @@ def _met(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
         def registers(column):
             return np.frombuffer(b"".join(batch.column(column).to_pylist()),
                                  np.uint16).reshape(-1, BUCKETS)
-        mine = registers("sketch")
         likeness = estimated_similarity(
-            mine, registers("centre_sketch"), batch.column("n_shingles").to_numpy(),
+            registers("sketch"), registers("centre_sketch"), batch.column("n_shingles").to_numpy(),
             batch.column("centre_shingles").to_numpy())
-        keys = [[]] * len(mine)
-        if level <= LEVELS:
-            unsettled = np.flatnonzero(likeness < SETTLED)
-            bands = batch.column("bands").to_numpy()[unsettled, None] >> np.arange(BANDS) & 1 == 1
-            for i, own, shared in zip(unsettled, band_keys(mine[unsettled], level).swapaxes(0, 1), bands):
-                keys[i] = own[:, shared].ravel()
-        return {"a": batch.column("set_id"), "b": batch.column("centre"), "near": likeness >= NEIGHBOUR, "keys": keys}
+        return {"a": batch.column("set_id"), "b": batch.column("centre"), "bands": batch.column("bands"),
+                "near": likeness >= NEIGHBOUR, "settled": likeness >= SETTLED}
 
     return stored(map_batches(
-        pairs.join(one, "set_id").join(two, "centre"), compare,
-        pa.schema([("a", pa.int64()), ("b", pa.int64()), ("near", pa.bool_()), ("keys", pa.list_(pa.int64()))])), "met")
+        _with_centres(members).join(one, "set_id").join(two, "centre"), compare,
+        pa.schema([("a", pa.int64()), ("b", pa.int64()), ("bands", pa.int64()), ("near", pa.bool_()),
+                   ("settled", pa.bool_())])), "met")
 
 
 def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
